@@ -30,34 +30,39 @@ def _entry_order() -> F.Column:
     return F.struct(F.col("landed_at"), F.col("file_name"), F.col("position"))
 
 
-def last_entries(entries: DataFrame, value_cols: Sequence[str]) -> DataFrame:
-    """The last entry per claim id (by landing, file name, position) with its values.
+def last_entries(entries: DataFrame, value_cols: Sequence[str], keys: Sequence[str] = ("claim_id",)) -> DataFrame:
+    """The last entry per key (by landing, file name, position) with its values.
 
     ``max_by`` over a struct is a partial aggregation, so no claim's entries are ever gathered
     into one list.
     """
     last = F.max_by(F.struct(*[F.col(c) for c in value_cols]), _entry_order()).alias("_last")
-    return (entries.filter(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(last)
-            .select("claim_id", *[F.col(f"_last.{c}").alias(c) for c in value_cols]))
+    return (entries.filter(F.col("claim_id").isNotNull()).groupBy(*keys).agg(last)
+            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols]))
 
 
-def _touch(payments: DataFrame, latest: DataFrame, batch_id: str) -> DataFrame:
-    """Left join the per-claim latest entries onto the payments of ``batch_id``."""
-    marked = latest.withColumnRenamed("claim_id", "_entry_claim_id").withColumn("_matched", F.lit(True))
-    joined = payments.join(marked, (payments["claim_id"] == F.col("_entry_claim_id"))
-                           & (payments["ach_batch_id"] == F.lit(batch_id)), "left")
+def _touch(payments: DataFrame, latest: DataFrame) -> DataFrame:
+    """Left join per-(claim, batch) latest entries onto payments, with a match flag."""
+    marked = (latest.withColumnRenamed("claim_id", "_e_claim").withColumnRenamed("ach_batch_id", "_e_batch")
+              .withColumn("_matched", F.lit(True)))
+    joined = payments.join(marked, (payments["claim_id"] == F.col("_e_claim"))
+                           & (payments["ach_batch_id"] == F.col("_e_batch")), "left")
     return joined.withColumn("_matched", F.coalesce(F.col("_matched"), F.lit(False)))
 
 
-def apply_settlements(payments: DataFrame, confirmations: DataFrame, batch_date: dt.date,
-                      batch_id: str) -> DataFrame:
-    """Payments of ``batch_id`` named in the confirmations of ``batch_date`` become SETTLED.
+def _for_batch(entries: DataFrame, batch_date: dt.date, batch_id: str) -> DataFrame:
+    return (entries.filter(F.col("batch_date") == F.lit(batch_date))
+            .withColumn("ach_batch_id", F.lit(batch_id)))
+
+
+def settle(payments: DataFrame, keyed_confirmations: DataFrame) -> DataFrame:
+    """Apply confirmation entries that carry the ``ach_batch_id`` they answer.
 
-    The settlement date comes from the claim's last entry, even when it is null.
+    A payment whose claim and batch match becomes SETTLED with the settlement date of its last
+    entry, even when null; the reason is unchanged.
     """
-    entries = confirmations.filter(F.col("batch_date") == F.lit(batch_date))
-    latest = last_entries(entries, ["settlement_date"]).withColumnRenamed("settlement_date", "_new_date")
-    t = _touch(payments, latest, batch_id)
+    latest = last_entries(keyed_confirmations, ["settlement_date"], ["claim_id", "ach_batch_id"])
+    t = _touch(payments, latest.withColumnRenamed("settlement_date", "_new_date"))
     m = F.col("_matched")
     return t.select(*[
         F.when(m, F.lit("SETTLED")).otherwise(F.col(c)).alias(c) if c == "payment_status"
@@ -66,15 +71,13 @@ def apply_settlements(payments: DataFrame, confirmations: DataFrame, batch_date:
         for c in PAYMENT_COLUMNS])
 
 
-def apply_rejections(payments: DataFrame, rejections: DataFrame, batch_date: dt.date,
-                     batch_id: str) -> DataFrame:
-    """Payments of ``batch_id`` named in the rejections of ``batch_date`` become REJECTED.
+def reject(payments: DataFrame, keyed_rejections: DataFrame) -> DataFrame:
+    """Apply rejection entries that carry the ``ach_batch_id`` they answer.
 
-    The reason is the code of the claim's last entry (UNKNOWN for none); the settlement date stays.
+    A matching payment becomes REJECTED with the code of its last entry; the settlement date stays.
     """
-    entries = rejections.filter(F.col("batch_date") == F.lit(batch_date))
-    latest = last_entries(entries, ["rejection_code"])
-    t = _touch(payments, latest, batch_id)
+    latest = last_entries(keyed_rejections, ["rejection_code"], ["claim_id", "ach_batch_id"])
+    t = _touch(payments, latest)
     m = F.col("_matched")
     return t.select(*[
         F.when(m, F.lit("REJECTED")).otherwise(F.col(c)).alias(c) if c == "payment_status"
@@ -83,6 +86,18 @@ def apply_rejections(payments: DataFrame, rejections: DataFrame, batch_date: dt.
         for c in PAYMENT_COLUMNS])
 
 
+def apply_settlements(payments: DataFrame, confirmations: DataFrame, batch_date: dt.date,
+                      batch_id: str) -> DataFrame:
+    """Payments of ``batch_id`` named in the confirmations of ``batch_date`` become SETTLED."""
+    return settle(payments, _for_batch(confirmations, batch_date, batch_id))
+
+
+def apply_rejections(payments: DataFrame, rejections: DataFrame, batch_date: dt.date,
+                     batch_id: str) -> DataFrame:
+    """Payments of ``batch_id`` named in the rejections of ``batch_date`` become REJECTED."""
+    return reject(payments, _for_batch(rejections, batch_date, batch_id))
+
+
 def apply_responses(payments: DataFrame, confirmations: DataFrame, rejections: DataFrame,
                     batch_date: dt.date, batch_id: str) -> DataFrame:
     """Settlements then rejections of one batch date, from first deliveries only.
@@ -94,6 +109,12 @@ def apply_responses(payments: DataFrame, confirmations: DataFrame, rejections: D
     return apply_rejections(settled, rejections, batch_date, batch_id)
 
 
+def apply_keyed_responses(payments: DataFrame, keyed_confirmations: DataFrame,
+                          keyed_rejections: DataFrame) -> DataFrame:
+    """Settlements then rejections of many batch dates at once; entries carry their batch id."""
+    return reject(settle(payments, keyed_confirmations), keyed_rejections)
+
+
 def manual_review(rejection_entries: DataFrame, codes: Sequence[str] = MANUAL_REVIEW_CODES) -> DataFrame:
     """Rejection entries whose code needs manual processing."""
     return rejection_entries.filter(F.col("rejection_code").isin(*codes))

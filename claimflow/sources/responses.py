@@ -19,7 +19,7 @@ REJECTION_ENTRY_COLUMNS = ["file_name", "landed_at", "batch_date", "position", "
 
 def folder_date(file_name) -> F.Column:
     """Batch date from a name such as ``confirmations/2025-11-27/ACH_20251127_CONFIRM_00000.json``."""
-    return F.try_to_date(F.split(file_name, "/").getItem(1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.split(file_name, "/").getItem(1), "yyyy-MM-dd")
 
 
 def read_landed_documents(spark: SparkSession, path: str, kind: str) -> DataFrame:

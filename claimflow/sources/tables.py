@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow import schemas
+from claimflow.session import prepare
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -25,6 +26,7 @@ class Tables:
     """The named input tables of one folder, e.g. ``Tables(spark, folder).adjudications``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        prepare(spark)
         self.spark = spark
         self.tables_dir = tables_dir
 
@@ -38,3 +40,18 @@ class Tables:
         if name in schemas.TABLES:
             return self.read(name)
         raise AttributeError(name)
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+    """A file stream of Parquet with ``schema``; ``path`` is a landing folder or one file in a folder.
+
+    For a single file the stream watches its folder and admits only that file name.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
+        reader = reader.option("pathGlobFilter", jpath.getName())
+        path = jpath.getParent().toString()
+    return reader.parquet(path)
