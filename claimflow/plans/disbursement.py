@@ -27,6 +27,7 @@ from claimflow.operators import claims as claim_ops
 from claimflow.operators import disbursement as ops
 from claimflow.operators import monitoring
 from claimflow.plans import NEW_BATCH_DATE
+from claimflow.plans import claims as claim_sql
 from claimflow.session import new_run_dir
 from claimflow.sinks.tables import append_rows, exists, insert_new, stage, write_table
 from claimflow.sinks.text import write_single_text_file
@@ -34,6 +35,82 @@ from claimflow.sources.tables import Tables, read_table
 
 PAYMENTS_PARTITION = "payment_batch_date"
 
+# Reference SQL of the queries below (DuckDB dialect, views named after the tables).
+_PAYABLE = claim_sql.PAYABLE_CLAIMS_SQL
+PROVIDER_DISBURSEMENTS_SQL = (
+    "SELECT provider_npi, arg_min({'r': provider_routing_number, 'a': provider_account_number}, claim_id).r "
+    "AS routing_number, arg_min({'r': provider_routing_number, 'a': provider_account_number}, claim_id).a "
+    "AS account_number, CAST(sum(final_payment_amount_usd) AS DECIMAL(28,2)) AS total_amount, "
+    "list(claim_id ORDER BY claim_id) AS claim_ids, min(claim_id) AS first_claim_id "
+    f"FROM ({_PAYABLE}) GROUP BY provider_npi")
+_CENTS = "CAST(trunc(total_amount * 100) AS BIGINT)"
+ACH_ENTRY_VALIDATION_SQL = " UNION ALL ".join(
+    f"SELECT provider_npi, '{name}' AS problem, total_amount FROM ({PROVIDER_DISBURSEMENTS_SQL}) WHERE {cond}"
+    for name, cond in [("ROUTING_NULL", "routing_number IS NULL"),
+                       ("ROUTING_SHORT", "length(routing_number) < 9"),
+                       ("ACCOUNT_NULL", "account_number IS NULL"),
+                       ("ACCOUNT_LONG", "length(account_number) > 17"),
+                       ("AMOUNT_WIDTH", f"length(CAST({_CENTS} AS VARCHAR)) > 10")])
+_FILE_BATCH = (f"SELECT * FROM ({PROVIDER_DISBURSEMENTS_SQL}) WHERE provider_npi NOT IN "
+               f"(SELECT provider_npi FROM ({ACH_ENTRY_VALIDATION_SQL}))")
+_SEQUENCED = f"SELECT *, row_number() OVER (ORDER BY first_claim_id) AS entry_seq FROM ({_FILE_BATCH})"
+ACH_ENTRY_SEQUENCE_SQL = f"SELECT provider_npi, first_claim_id, entry_seq FROM ({_SEQUENCED})"
+AMOUNT_CENTS_SQL = f"SELECT provider_npi, total_amount, {_CENTS} AS amount_cents FROM ({PROVIDER_DISBURSEMENTS_SQL})"
+_TOTALS = (f"SELECT DATE '2025-11-28' AS batch_date, count(*) AS entry_count, "
+           f"CAST(coalesce(sum({_CENTS}), 0) AS BIGINT) AS total_cents, "
+           f"CAST(coalesce(sum(len(claim_ids)), 0) AS BIGINT) AS claim_count FROM ({_FILE_BATCH})")
+ACH_CONTROL_TOTALS_SQL = _TOTALS
+BATCH_NAMES_SQL = (
+    "SELECT run_id, batch_date, 'ACH_' || strftime(batch_date, '%Y%m%d') || '_' || substr(run_id, 1, 8) "
+    "AS ach_batch_id, 'ach/' || strftime(batch_date, '%Y-%m-%d') || '/INSURER_ACH_' || strftime(batch_date, '%Y%m%d') "
+    "|| '.ach' AS outbound_path, 'confirmations/' || strftime(batch_date, '%Y-%m-%d') || '/ACH_' || "
+    "strftime(batch_date, '%Y%m%d') || '_CONFIRM.json' AS confirmation_path, 'rejections/' || "
+    "strftime(batch_date, '%Y-%m-%d') || '/ACH_' || strftime(batch_date, '%Y%m%d') || '_REJECT.json' "
+    "AS rejection_path FROM batch_runs")
+_FILE_HEADER = ("printf('%-94s', '101 ' || printf('%-10s', '1234567890') || printf('%-23s', 'INSURER HEALTH PLAN') "
+                "|| strftime(batch_date, '%y%m%d') || '00094101')")
+_BATCH_HEADER = ("printf('%-94s', '5220' || printf('%-16s', 'INSURER HEALTH PLAN') || printf('%-10s', '1234567890') "
+                 "|| 'CLMPAY' || strftime(batch_date, '%y%m%d') || '   1' || printf('%-8s', '1234567890') || '0000001')")
+ACH_HEADER_RECORDS_SQL = (f"SELECT batch_date, 'FILE_HEADER' AS record_type, {_FILE_HEADER} AS line "
+                          "FROM (SELECT DISTINCT batch_date FROM batch_runs) UNION ALL "
+                          f"SELECT batch_date, 'BATCH_HEADER', {_BATCH_HEADER} FROM (SELECT DISTINCT batch_date FROM batch_runs)")
+_ENTRY_LINE = (f"'622' || substr(routing_number, 1, 9) || printf('%-17s', account_number) || printf('%010d', {_CENTS}) "
+               "|| printf('%-15s', 'CLAIM PAYMENT') || 'INSURER' || '0' || '12345678' || printf('%07d', entry_seq)")
+ACH_ENTRY_RECORDS_SQL = (f"SELECT provider_npi, entry_seq, 'ENTRY' AS record_type, {_ENTRY_LINE} AS line "
+                         f"FROM ({_SEQUENCED})")
+_BATCH_CONTROL = ("'820000000' || printf('%06d', entry_count) || printf('%012d', total_cents) || repeat('0', 12) "
+                  "|| printf('%-10s', '1234567890') || repeat(' ', 39) || '0000001'")
+_FILE_CONTROL = ("printf('%-94s', '9000001000001' || repeat(' ', 6) || printf('%08d', entry_count) || "
+                 "printf('%012d', total_cents) || repeat('0', 12) || repeat(' ', 39))")
+ACH_CONTROL_RECORDS_SQL = (f"SELECT batch_date, 'BATCH_CONTROL' AS record_type, {_BATCH_CONTROL} AS line "
+                           f"FROM ({_TOTALS}) WHERE entry_count > 0 UNION ALL "
+                           f"SELECT batch_date, 'FILE_CONTROL', {_FILE_CONTROL} FROM ({_TOTALS}) WHERE entry_count > 0")
+ACH_FILE_LINES_SQL = (
+    f"SELECT CAST(1 AS BIGINT) AS line_no, 'FILE_HEADER' AS record_type, {_FILE_HEADER} AS line "
+    f"FROM ({_TOTALS}) WHERE entry_count > 0 UNION ALL "
+    f"SELECT 2, 'BATCH_HEADER', {_BATCH_HEADER} FROM ({_TOTALS}) WHERE entry_count > 0 UNION ALL "
+    f"SELECT entry_seq + 2, 'ENTRY', {_ENTRY_LINE} FROM ({_SEQUENCED}) UNION ALL "
+    f"SELECT entry_count + 3, 'BATCH_CONTROL', {_BATCH_CONTROL} FROM ({_TOTALS}) WHERE entry_count > 0 UNION ALL "
+    f"SELECT entry_count + 4, 'FILE_CONTROL', {_FILE_CONTROL} FROM ({_TOTALS}) WHERE entry_count > 0")
+ACH_FILE_WRITE_SQL = f"SELECT line_no, line FROM ({ACH_FILE_LINES_SQL})"
+_SUBMISSIONS = ("SELECT claim_id, member_id, provider_npi, final_payment_amount_usd, adjudication_decision, "
+                "DATE '2025-11-28' AS payment_batch_date, 'ACH_20251128_schedule' AS ach_batch_id, "
+                "'SUBMITTED' AS payment_status, CAST(NULL AS DATE) AS settlement_date, "
+                "CAST(NULL AS VARCHAR) AS rejection_reason FROM ({src})")
+SUBMISSION_RECORDS_SQL = _SUBMISSIONS.format(src=_PAYABLE)
+PAYMENTS_INSERT_NEW_SQL = (f"SELECT * FROM payments UNION ALL SELECT * FROM ({SUBMISSION_RECORDS_SQL}) "
+                           "WHERE claim_id NOT IN (SELECT claim_id FROM payments)")
+DAILY_PAYMENT_BATCH_SQL = _SUBMISSIONS.format(
+    src=f"SELECT * FROM ({_PAYABLE}) WHERE provider_npi NOT IN (SELECT provider_npi FROM ({ACH_ENTRY_VALIDATION_SQL}))")
+_LOCAL = "timezone('America/New_York', file_submitted_at)"
+CUTOFF_CHECK_SQL = (f"SELECT run_id, batch_date, file_submitted_at, {_LOCAL} AS local_submitted_at, "
+                    f"hour({_LOCAL}) >= 17 AS late FROM batch_runs WHERE file_submitted_at IS NOT NULL")
+PROCESSING_DATE_ROLLOVER_SQL = (
+    "SELECT run_id, batch_date, file_submitted_at, CASE WHEN h < 17 AND isodow(l) <= 5 THEN l "
+    "WHEN isodow(l) = 5 THEN l + 3 WHEN isodow(l) = 6 THEN l + 2 ELSE l + 1 END AS processing_date "
+    f"FROM (SELECT *, CAST({_LOCAL} AS DATE) AS l, hour({_LOCAL}) AS h FROM batch_runs "
+    "WHERE file_submitted_at IS NOT NULL)")
+
 
 def submission_records(claims: DataFrame, d: dt.date, batch_id: str) -> DataFrame:
     """Payable claims shaped as payment records: batch date, batch id, SUBMITTED, no outcome yet."""

@@ -29,6 +29,21 @@ from claimflow.plans import HISTORY_START, NEW_BATCH_DATE
 from claimflow.sinks.tables import append_rows, stage
 from claimflow.sources.tables import Tables, read_table
 
+# Reference SQL: every banked payable decision with the first weekday it could be paid; the claim is
+# paid on the smallest such day with its newest decision dated on or before that day.
+PAYMENT_HISTORY_REPLAY_SQL = (
+    "WITH c AS (SELECT a.*, b.routing_number AS r, b.account_number AS acc, CAST(a.adjudicated_at AS DATE) AS day, "
+    "greatest(CAST(a.adjudicated_at AS DATE), DATE '2025-09-01') AS g FROM adjudications a JOIN provider_bank b "
+    "ON a.provider_npi = b.provider_npi WHERE a.adjudication_decision IN ('APPROVED', 'PARTIAL') "
+    "AND a.adjudicated_at IS NOT NULL), e AS (SELECT *, CASE isodow(g) WHEN 6 THEN g + 2 WHEN 7 THEN g + 1 "
+    "ELSE g END AS elig FROM c), f AS (SELECT *, min(elig) OVER (PARTITION BY claim_id) AS pay_day FROM e "
+    "WHERE elig <= DATE '2025-11-28') SELECT claim_id, member_id, provider_npi, "
+    "CAST(round_even(final_payment_amount_usd, 2) AS DECIMAL(18,2)) AS final_payment_amount_usd, "
+    "adjudication_decision, pay_day AS payment_batch_date FROM f WHERE day <= pay_day QUALIFY row_number() OVER ("
+    "PARTITION BY claim_id ORDER BY adjudicated_at DESC, provider_npi ASC NULLS FIRST, "
+    "final_payment_amount_usd ASC NULLS FIRST, adjudication_decision ASC NULLS FIRST, network_status ASC NULLS FIRST, "
+    "member_id ASC NULLS FIRST, r ASC NULLS FIRST, acc ASC NULLS FIRST) = 1")
+
 HISTORY_COLUMNS = ["claim_id", "member_id", "provider_npi", "final_payment_amount_usd", "adjudication_decision",
                    "payment_batch_date"]
 

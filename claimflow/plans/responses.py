@@ -18,6 +18,78 @@ from claimflow.sinks.tables import overwrite_partitions, stage
 from claimflow.sources import responses as src
 from claimflow.sources.tables import Tables
 
+# Reference SQL of the queries below (DuckDB dialect, views named after the tables).
+_FOLDER_DATE = "try_cast(split_part(file_name, '/', 2) AS DATE)"
+_CONF_ENTRIES = ("SELECT file_name, landed_at, {d} AS batch_date, CAST(pos AS INTEGER) AS position, "
+                 "e.claim_id AS claim_id, e.settlement_date AS settlement_date FROM (SELECT file_name, landed_at, "
+                 "unnest(settled_claims) AS e, unnest(range(len(settled_claims))) AS pos FROM {src} "
+                 "WHERE settled_claims IS NOT NULL AND len(settled_claims) > 0)").replace("{d}", _FOLDER_DATE)
+_REJ_ENTRIES = ("SELECT file_name, landed_at, {d} AS batch_date, CAST(pos AS INTEGER) AS position, "
+                "e.claim_id AS claim_id, coalesce(e.rejection_code, 'UNKNOWN') AS rejection_code FROM ("
+                "SELECT file_name, landed_at, unnest(rejected_claims) AS e, unnest(range(len(rejected_claims))) AS pos "
+                "FROM {src} WHERE rejected_claims IS NOT NULL AND len(rejected_claims) > 0)").replace("{d}", _FOLDER_DATE)
+_FIRST = "(SELECT * FROM {t} QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at) = 1)"
+CONFIRMATIONS_READ_SQL = _CONF_ENTRIES.format(src="settlement_files")
+REJECTIONS_READ_SQL = _REJ_ENTRIES.format(src="rejection_files")
+_LAST = ("SELECT * FROM ({e}) WHERE claim_id IS NOT NULL AND batch_date = DATE '2025-11-27' "
+         "QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY landed_at DESC, file_name DESC, position DESC) = 1")
+_LAST_CONF = _LAST.format(e=_CONF_ENTRIES.format(src=_FIRST.format(t="settlement_files")))
+_LAST_REJ = _LAST.format(e=_REJ_ENTRIES.format(src=_FIRST.format(t="rejection_files")))
+_B = "'ACH_20251127_schedule'"
+APPLY_SETTLEMENTS_SQL = (
+    "SELECT p.claim_id, p.member_id, p.provider_npi, p.final_payment_amount_usd, p.adjudication_decision, "
+    "p.payment_batch_date, p.ach_batch_id, CASE WHEN c.claim_id IS NOT NULL THEN 'SETTLED' ELSE p.payment_status END "
+    "AS payment_status, CASE WHEN c.claim_id IS NOT NULL THEN c.settlement_date ELSE p.settlement_date END "
+    f"AS settlement_date, p.rejection_reason FROM payments p LEFT JOIN ({_LAST_CONF}) c "
+    f"ON p.claim_id = c.claim_id AND p.ach_batch_id = {_B}")
+APPLY_REJECTIONS_SQL = (
+    "SELECT p.claim_id, p.member_id, p.provider_npi, p.final_payment_amount_usd, p.adjudication_decision, "
+    "p.payment_batch_date, p.ach_batch_id, CASE WHEN r.claim_id IS NOT NULL THEN 'REJECTED' ELSE p.payment_status END "
+    "AS payment_status, p.settlement_date, CASE WHEN r.claim_id IS NOT NULL THEN r.rejection_code "
+    f"ELSE p.rejection_reason END AS rejection_reason FROM ({APPLY_SETTLEMENTS_SQL}) p LEFT JOIN ({_LAST_REJ}) r "
+    f"ON p.claim_id = r.claim_id AND p.ach_batch_id = {_B}")
+PROCESSOR_RESPONSE_APPLY_SQL = APPLY_REJECTIONS_SQL
+MANUAL_REVIEW_REJECTIONS_SQL = f"SELECT * FROM ({REJECTIONS_READ_SQL}) WHERE rejection_code IN ('REJ-77', 'REJ-82')"
+UNMATCHED_RESPONSES_SQL = (
+    "SELECT e.kind, e.file_name, e.position, e.claim_id, p.ach_batch_id AS paid_batch_id FROM ("
+    f"SELECT 'SETTLEMENT' AS kind, file_name, position, claim_id, batch_date FROM "
+    f"({_CONF_ENTRIES.format(src=_FIRST.format(t='settlement_files'))}) UNION ALL "
+    f"SELECT 'REJECTION', file_name, position, claim_id, batch_date FROM "
+    f"({_REJ_ENTRIES.format(src=_FIRST.format(t='rejection_files'))})) e "
+    "LEFT JOIN payments p ON e.claim_id = p.claim_id WHERE e.batch_date = DATE '2025-11-27' "
+    f"AND (p.ach_batch_id IS NULL OR p.ach_batch_id <> {_B})")
+REJECTION_CODE_SUMMARY_SQL = (
+    "SELECT payment_batch_date, rejection_reason, count(*) AS rejected_count, "
+    "CAST(sum(final_payment_amount_usd) AS DECIMAL(28,2)) AS total_amount_usd, "
+    "coalesce(rejection_reason IN ('REJ-77', 'REJ-82'), false) AS manual_review FROM payments "
+    "WHERE payment_status = 'REJECTED' GROUP BY payment_batch_date, rejection_reason")
+SETTLEMENT_SLA_BREACHES_SQL = (
+    "SELECT claim_id, provider_npi, payment_batch_date, payment_status, settlement_date, elapsed_business_days "
+    "FROM (SELECT *, CAST((SELECT count(*) FROM range(payment_batch_date + 1, e + 1, INTERVAL 1 DAY) t(x) "
+    "WHERE isodow(x) <= 5) AS INTEGER) AS elapsed_business_days FROM (SELECT *, CASE WHEN payment_status = 'SETTLED' "
+    "AND settlement_date IS NOT NULL THEN settlement_date WHEN payment_status = 'SUBMITTED' THEN DATE '2025-11-28' "
+    "END AS e FROM payments) WHERE e IS NOT NULL) WHERE elapsed_business_days > 2")
+# All landed files at once: each date's entries apply to the batch of its earliest successful run.
+_RUN_BATCH = ("SELECT batch_date AS d, 'ACH_' || strftime(batch_date, '%Y%m%d') || '_' || "
+              "substr(arg_min(run_id, started_at), 1, 8) AS b FROM batch_runs WHERE state = 'success' GROUP BY batch_date")
+_LAST_ALL = ("SELECT x.*, rb.b FROM ({e}) x JOIN ({rb}) rb ON x.batch_date = rb.d WHERE x.claim_id IS NOT NULL "
+             "QUALIFY row_number() OVER (PARTITION BY x.claim_id, rb.b ORDER BY x.landed_at DESC, x.file_name DESC, "
+             "x.position DESC) = 1")
+_STREAM_SETTLED = (
+    "SELECT p.claim_id, p.member_id, p.provider_npi, p.final_payment_amount_usd, p.adjudication_decision, "
+    "p.payment_batch_date, p.ach_batch_id, CASE WHEN c.claim_id IS NOT NULL THEN 'SETTLED' ELSE p.payment_status END "
+    "AS payment_status, CASE WHEN c.claim_id IS NOT NULL THEN c.settlement_date ELSE p.settlement_date END "
+    "AS settlement_date, p.rejection_reason FROM payments p LEFT JOIN ("
+    + _LAST_ALL.format(e=_CONF_ENTRIES.format(src=_FIRST.format(t="settlement_files")), rb=_RUN_BATCH)
+    + ") c ON p.claim_id = c.claim_id AND p.ach_batch_id = c.b")
+RESPONSES_STREAM_SQL = (
+    "SELECT p.claim_id, p.member_id, p.provider_npi, p.final_payment_amount_usd, p.adjudication_decision, "
+    "p.payment_batch_date, p.ach_batch_id, CASE WHEN r.claim_id IS NOT NULL THEN 'REJECTED' ELSE p.payment_status END "
+    "AS payment_status, p.settlement_date, CASE WHEN r.claim_id IS NOT NULL THEN r.rejection_code "
+    f"ELSE p.rejection_reason END AS rejection_reason FROM ({_STREAM_SETTLED}) p LEFT JOIN ("
+    + _LAST_ALL.format(e=_REJ_ENTRIES.format(src=_FIRST.format(t="rejection_files")), rb=_RUN_BATCH)
+    + ") r ON p.claim_id = r.claim_id AND p.ach_batch_id = r.b")
+
 
 def confirmations_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per settled-claim entry of every delivery."""
