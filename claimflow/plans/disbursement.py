@@ -121,9 +121,17 @@ def submission_records(claims: DataFrame, d: dt.date, batch_id: str) -> DataFram
                          F.lit(None).cast("string").alias("rejection_reason"))
 
 
-def _totals(t: Tables, d: dt.date):
+def _totals(t: Tables, d: dt.date, checkpoint: bool = False):
+    """(provider totals, entry problems, file batch) of ``d``.
+
+    With ``checkpoint`` the provider totals (one row per provider) are checkpointed to the shared
+    checkpoint folder first, so the numbering passes of the file do not recompute the claim
+    selection.
+    """
     claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, t.payments, d)
     totals = ops.provider_totals(claims)
+    if checkpoint:
+        totals = totals.checkpoint(eager=True)
     problems = ops.entry_problems(totals)
     return totals, problems, ops.file_batch(totals, problems)
 
@@ -140,7 +148,7 @@ def ach_entry_validation(spark: SparkSession, tables_dir: str, d: dt.date = NEW_
 
 def ach_entry_sequence(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE) -> DataFrame:
     """Entry sequence numbers of the file batch, by smallest claim id."""
-    batch = _totals(Tables(spark, tables_dir), d)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
     return ops.sequence_entries(batch).select("provider_npi", "first_claim_id", "entry_seq")
 
 
@@ -169,7 +177,7 @@ def ach_header_records(spark: SparkSession, tables_dir: str, company_id: str = a
 def ach_entry_records(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,
                       company_id: str = ach.COMPANY_ID) -> DataFrame:
     """One entry line per provider of the file batch."""
-    batch = _totals(Tables(spark, tables_dir), d)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
     return ops.entry_records(ops.sequence_entries(batch), company_id)
 
 
@@ -182,7 +190,7 @@ def ach_control_records(spark: SparkSession, tables_dir: str, d: dt.date = NEW_B
 def ach_file_lines(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,
                    company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> DataFrame:
     """The whole disbursement file of ``d`` as numbered lines."""
-    batch = _totals(Tables(spark, tables_dir), d)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
     return ops.file_lines(ops.sequence_entries(batch), d, company_id, company_name)
 
 

@@ -32,12 +32,23 @@ def stage(df: DataFrame, path: str, schema=None) -> DataFrame:
     return read_table(df.sparkSession, path, schema or df.schema)
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Range-partition rows on the partition columns (then the first other column) before a write.
+
+    Each task then writes few partition folders instead of one file per task and folder, and a
+    partition value holding a large share of the rows is split over several tasks by the second
+    key instead of landing in one.
+    """
+    rest = [c for c in df.columns if c not in partition_by][:1]
+    return df.repartitionByRange(*partition_by, *rest)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a whole table, replacing what is at ``path``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -45,7 +56,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
     An empty ``df`` touches nothing.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -68,7 +79,8 @@ def insert_new(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
+    """Add files of ``df`` to the table at ``path``."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        clustered(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
