@@ -102,25 +102,32 @@ def entry_records(sequenced: DataFrame, company_id: str = ach.COMPANY_ID) -> Dat
     return sequenced.select("provider_npi", "entry_seq", F.lit("ENTRY").alias("record_type"), line.alias("line"))
 
 
-def control_records(totals: DataFrame, company_id: str = ach.COMPANY_ID) -> DataFrame:
-    """BATCH_CONTROL and FILE_CONTROL lines; none for an empty batch; too many entries fail the job."""
+def _controls(totals: DataFrame, company_id: str) -> DataFrame:
+    """(batch_date, record_type, line, line_no) of both control lines, straight from the totals row."""
     e = F.when(F.col("entry_count") > ach.MAX_ENTRIES,
                F.raise_error(F.lit("more than 999,999 entries in one file"))).otherwise(F.col("entry_count"))
     t = F.col("total_cents")
     return (totals.filter(F.col("entry_count") > 0)
             .select("batch_date", F.explode(F.array(
-                F.struct(F.lit("BATCH_CONTROL").alias("record_type"), ach.batch_control(e, t, company_id).alias("line")),
-                F.struct(F.lit("FILE_CONTROL").alias("record_type"), ach.file_control(e, t).alias("line"))
+                F.struct(F.lit("BATCH_CONTROL").alias("record_type"), ach.batch_control(e, t, company_id).alias("line"),
+                         (F.col("entry_count") + 3).cast("long").alias("line_no")),
+                F.struct(F.lit("FILE_CONTROL").alias("record_type"), ach.file_control(e, t).alias("line"),
+                         (F.col("entry_count") + 4).cast("long").alias("line_no"))
             )).alias("r"))
-            .select("batch_date", "r.record_type", "r.line"))
+            .select("batch_date", "r.record_type", "r.line", "r.line_no"))
+
+
+def control_records(totals: DataFrame, company_id: str = ach.COMPANY_ID) -> DataFrame:
+    """BATCH_CONTROL and FILE_CONTROL lines; none for an empty batch; too many entries fail the job."""
+    return _controls(totals, company_id).select("batch_date", "record_type", "line")
 
 
 def file_lines(sequenced: DataFrame, d: dt.date, company_id: str = ach.COMPANY_ID,
                company_name: str = ach.COMPANY_NAME) -> DataFrame:
     """The whole file as (line_no, record_type, line): headers, entries by entry_seq, controls.
 
-    Headers and controls join the one-row totals on the batch date, so an empty batch yields no
-    lines at all.
+    Headers and controls are derived from the one-row totals, which an empty batch filters out,
+    so it yields no lines at all.
     """
     totals = control_totals(sequenced, d).filter(F.col("entry_count") > 0)
     headers = (header_records(totals.select("batch_date"), company_id, company_name)
@@ -128,7 +135,5 @@ def file_lines(sequenced: DataFrame, d: dt.date, company_id: str = ach.COMPANY_I
                        "record_type", "line"))
     entries = entry_records(sequenced, company_id).select(
         (F.col("entry_seq") + 2).cast("long").alias("line_no"), "record_type", "line")
-    controls = (control_records(totals, company_id).join(totals.select("batch_date", "entry_count"), "batch_date")
-                .select((F.col("entry_count") + F.when(F.col("record_type") == "BATCH_CONTROL", 3).otherwise(4))
-                        .cast("long").alias("line_no"), "record_type", "line"))
+    controls = _controls(totals, company_id).select("line_no", "record_type", "line")
     return headers.unionByName(entries).unionByName(controls)

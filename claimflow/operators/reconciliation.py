@@ -121,9 +121,3 @@ def reconcile_all_dates(payments: DataFrame, lines: DataFrame,
     return classify(paired).select("provider_npi", "payments_amount_usd", "ledger_amount_usd", "variance_usd",
                                    "status", "payment_date")
 
-
-def status_counts(report: DataFrame, d: dt.date) -> DataFrame:
-    """One row for ``d``: providers in REVIEW and in ALERT."""
-    return report.agg(F.count_if(F.col("status") == "REVIEW").alias("review_count"),
-                      F.count_if(F.col("status") == "ALERT").alias("alert_count")).select(
-        F.lit(d).alias("batch_date"), "review_count", "alert_count")

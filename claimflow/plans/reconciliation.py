@@ -200,18 +200,28 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str, d: dt.date = ANS
 
 
 def finance_batch_summary(spark: SparkSession, tables_dir: str, d: dt.date = SUMMARY_BATCH_DATE) -> DataFrame:
-    """One row for batch date ``d``: batch id, claims, total paid, outcomes and variance counts."""
+    """One row for batch date ``d``: batch id, claims, total paid, outcomes and variance counts.
+
+    Payment rows of ``d`` and the reconciliation rows of ``d`` are stacked and reduced by one
+    aggregation, so there is exactly one row even when ``d`` has no payments.
+    """
     payments, lines = reconciliation_inputs(spark, tables_dir)
+    paid = payments.filter(F.col("payment_batch_date") == F.lit(d)).select(
+        F.lit(True).alias("_payment"), "ach_batch_id", "final_payment_amount_usd", "payment_status",
+        F.lit(None).cast("string").alias("status"))
+    report = ops.reconcile(payments, lines, d).select(
+        F.lit(False).alias("_payment"), F.lit(None).cast("string").alias("ach_batch_id"),
+        F.lit(None).cast("decimal(18,2)").alias("final_payment_amount_usd"),
+        F.lit(None).cast("string").alias("payment_status"), "status")
     status = F.col("payment_status")
-    paid = (payments.filter(F.col("payment_batch_date") == F.lit(d))
-            .agg(F.min("ach_batch_id").alias("ach_batch_id"), F.count(F.lit(1)).alias("claim_count"),
-                 F.sum("final_payment_amount_usd").alias("total"),
-                 F.count_if(status == "SETTLED").alias("settled_count"),
-                 F.count_if(status == "REJECTED").alias("rejected_count"),
-                 F.count_if(status == "SUBMITTED").alias("submitted_count"))
-            .withColumn("batch_date", F.lit(d)))
-    variances = ops.status_counts(ops.reconcile(payments, lines, d), d)
-    return paid.join(variances, "batch_date", "inner").select(
-        "batch_date", F.coalesce("ach_batch_id", F.lit("N/A")).alias("ach_batch_id"), "claim_count",
-        F.coalesce(F.col("total"), F.lit(0)).cast("decimal(28,2)").alias("total_amount_usd"),
-        "settled_count", "rejected_count", "submitted_count", "review_count", "alert_count")
+    return paid.unionByName(report).agg(
+        F.coalesce(F.min("ach_batch_id"), F.lit("N/A")).alias("ach_batch_id"),
+        F.count_if(F.col("_payment")).alias("claim_count"),
+        F.coalesce(F.sum("final_payment_amount_usd"), F.lit(0)).cast("decimal(28,2)").alias("total_amount_usd"),
+        F.count_if(status == "SETTLED").alias("settled_count"),
+        F.count_if(status == "REJECTED").alias("rejected_count"),
+        F.count_if(status == "SUBMITTED").alias("submitted_count"),
+        F.count_if(F.col("status") == "REVIEW").alias("review_count"),
+        F.count_if(F.col("status") == "ALERT").alias("alert_count"),
+    ).select(F.lit(d).alias("batch_date"), "ach_batch_id", "claim_count", "total_amount_usd", "settled_count",
+             "rejected_count", "submitted_count", "review_count", "alert_count")
