@@ -104,8 +104,9 @@ def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) ->
     """Replace target rows by ``payment_id`` with ``new_rows``, rewriting only touched partitions.
 
     Touched partitions are the batch dates of the new rows and of the target rows they replace.
-    Their new contents are staged first, then swapped in one date at a time in ascending order, so
-    a run stopped midway leaves whole partitions, never a half-written one. Returns the target.
+    Their new contents are staged first (partitioned by date), then swapped in one date at a time
+    in ascending order, so a run stopped midway leaves whole partitions, never a half-written one.
+    Returns the target.
     """
     run_dir = new_run_dir(spark, "fact-upsert")
     new_rows = stage(new_rows, f"{run_dir}/new_rows", schemas.PAYMENT_FACT)
@@ -118,8 +119,9 @@ def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) ->
                       .unionByName(new_rows.select(FACT_PARTITION)).distinct())
     # One row per batch date: bounded by the calendar, not by the data volume.
     touched = target.join(F.broadcast(replaced_dates), FACT_PARTITION, "left_semi")
-    rewritten = stage(ops.upsert(touched, new_rows), f"{run_dir}/partitions", schemas.PAYMENT_FACT)
-    overwrite_partitions_in_order(rewritten, target_path, FACT_PARTITION)
+    staged = f"{run_dir}/partitions"
+    write_table(ops.upsert(touched, new_rows), staged, [FACT_PARTITION])
+    overwrite_partitions_in_order(spark, staged, target_path, FACT_PARTITION, schemas.PAYMENT_FACT)
     return read_fact(spark, target_path)
 
 
@@ -132,10 +134,7 @@ def load_increment(spark: SparkSession, rows: DataFrame, target_path: str, lookb
     load. A run with no newer dates changes nothing. Returns the target after the run.
     """
     mark = high_water_mark(spark, target_path)
-    new_rows = ops.increment(rows, mark, lookback_days)
-    if new_rows.isEmpty():
-        return read_fact(spark, target_path) if exists(spark, target_path) else new_rows
-    return upsert_store(spark, target_path, new_rows)
+    return upsert_store(spark, target_path, ops.increment(rows, mark, lookback_days))
 
 
 def gl_status_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

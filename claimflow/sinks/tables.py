@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow.sources.tables import read_table
 
@@ -51,28 +52,47 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         df.write.mode("overwrite").parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], cluster: bool = True) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are.
 
-    An empty ``df`` touches nothing.
+    An empty ``df`` touches nothing. ``cluster=False`` keeps the input partitioning (for input
+    that is already one partition's files).
     """
-    (clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = clustered(df, partition_by) if cluster else df
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def overwrite_partitions_in_order(df: DataFrame, path: str, partition_col: str) -> list:
-    """Replace partitions one value at a time in ascending order.
+def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
+    """Values of a single-level partitioned table, read from its folder names (no Spark job)."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    prefix = f"{partition_col}="
+    return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(jpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def overwrite_partitions_in_order(spark: SparkSession, staged_path: str, path: str, partition_col: str,
+                                  schema: T.StructType) -> list[str]:
+    """Swap the partitions of a staged, partitioned table into ``path`` one value at a time, ascending.
 
-    Each partition is swapped in by a single rename, so a run stopped midway leaves a prefix of the
-    new partitions; a high-water-mark rerun then continues from the last complete one. The values
-    are read from ``df`` (one row per partition value).
+    Each swap replaces one partition folder, so a run stopped midway leaves a prefix of the new
+    partitions; a high-water-mark rerun then continues from the last complete one. Every swap
+    reads only its own staged folder and writes it without another shuffle.
     """
-    values = [r[0] for r in df.select(partition_col).distinct().orderBy(partition_col).collect()]
+    values = partition_values(spark, staged_path, partition_col)
     for value in values:
-        overwrite_partitions(df.filter(F.col(partition_col) == F.lit(value)), path, [partition_col])
+        part = read_table(spark, f"{staged_path}/{partition_col}={value}", _without(schema, partition_col))
+        part = part.withColumn(partition_col, F.lit(value).cast(schema[partition_col].dataType))
+        overwrite_partitions(part.select(*schema.fieldNames()), path, [partition_col], cluster=False)
     return values
 
 
+def _without(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != name])
+
+
 def insert_new(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
     """Rows of ``new_rows`` whose key is absent from ``existing``: existing rows win."""
     return new_rows.join(existing.select(key), key, "left_anti").select(*new_rows.columns)

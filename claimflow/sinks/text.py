@@ -15,18 +15,22 @@ def write_single_text_file(lines: DataFrame, target: str, order_col: str = "line
     The file is the output of one task by nature, so only ``lines`` (one row per record, at most a
     million entries) pass through it. Spark writes into a fresh staging folder of this run below the
     shared work root; the single part file is then renamed onto ``target``, replacing an earlier file
-    of the date, and the staging folder is removed.
+    of the date, and the staging folder is removed. The lines are computed once: emptiness is read
+    from the written output, not from a second evaluation.
     """
-    if lines.isEmpty():
-        return False
     spark = lines.sparkSession
     staging_dir = new_run_dir(spark, "text-staging")
     (lines.repartition(1).sortWithinPartitions(order_col).select(text_col)
      .write.mode("errorifexists").text(staging_dir))
     fs, staging = hadoop_fs(spark, staging_dir)
-    parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {staging_dir}, found {len(parts)}")
+    parts = [s for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
+    written = [s.getPath() for s in parts if s.getLen() > 0]
+    if not written:
+        fs.delete(staging, True)
+        return False
+    if len(written) != 1:
+        raise RuntimeError(f"expected one part file in {staging_dir}, found {len(written)}")
+    parts = written
     jvm = spark.sparkContext._jvm
     _, dst = hadoop_fs(spark, target)
     fs.mkdirs(dst.getParent())

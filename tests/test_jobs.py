@@ -160,3 +160,17 @@ def test_history_of_one_day_is_that_day_s_payable_list_without_payments(spark, s
     want = (claim_ops.payable_claims(t.adjudications, t.provider_bank, empty, first)
             .select(*history.HISTORY_COLUMNS[:-1]).withColumn("payment_batch_date", F.lit(first)))
     assert _rows(replay) == _rows(want)
+
+
+def test_empty_batch_writes_no_file(spark, sf0001, scratch):
+    early = dt.date(2025, 8, 1)
+    out = disbursement.ach_file_write(spark, sf0001, early, outbound_root=scratch)
+    assert out.count() == 0
+    assert not glob.glob(f"{scratch}/ach/*")
+
+
+def test_rewriting_a_date_replaces_its_file(spark, sf0001, scratch):
+    first = disbursement.ach_file_write(spark, sf0001, D, outbound_root=scratch).count()
+    second = disbursement.ach_file_write(spark, sf0001, D, outbound_root=scratch).count()
+    files = [f for f in glob.glob(f"{scratch}/ach/2025-11-28/*") if not f.endswith(".crc")]
+    assert first == second and len(files) == 1
