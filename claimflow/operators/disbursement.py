@@ -38,6 +38,23 @@ def provider_totals(claims: DataFrame) -> DataFrame:
                       F.col("bank.a").alias("account_number"), "total_amount", "claim_ids", "first_claim_id")
 
 
+def entry_totals(claims: DataFrame) -> DataFrame:
+    """Per provider, what the file needs: total, claim count, first claim and its bank details.
+
+    Unlike ``provider_totals`` it keeps no list of claim ids, so every column is a fixed-size
+    partial aggregate even for a provider holding a large share of the batch.
+    """
+    first = F.min_by(F.struct(F.col("provider_routing_number").alias("r"),
+                              F.col("provider_account_number").alias("a")), F.col("claim_id"))
+    agg = claims.groupBy("provider_npi").agg(
+        F.sum("final_payment_amount_usd").alias("total_amount"),
+        F.count(F.lit(1)).alias("claim_count"),
+        F.min("claim_id").alias("first_claim_id"),
+        first.alias("bank"))
+    return agg.select("provider_npi", F.col("bank.r").alias("routing_number"),
+                      F.col("bank.a").alias("account_number"), "total_amount", "claim_count", "first_claim_id")
+
+
 VALIDATION_PROBLEMS = ("ROUTING_NULL", "ROUTING_SHORT", "ACCOUNT_NULL", "ACCOUNT_LONG", "AMOUNT_WIDTH")
 
 
@@ -72,10 +89,14 @@ def with_cents(totals: DataFrame) -> DataFrame:
 
 
 def control_totals(batch: DataFrame, d: dt.date) -> DataFrame:
-    """One row for ``d``: entries (providers), total cents and claims; zeros for an empty batch."""
+    """One row for ``d``: entries (providers), total cents and claims; zeros for an empty batch.
+
+    ``batch`` is per provider, from ``entry_totals`` or ``provider_totals``.
+    """
+    claims = F.col("claim_count") if "claim_count" in batch.columns else F.size("claim_ids")
     agg = batch.agg(F.count(F.lit(1)).alias("entry_count"),
                     F.sum(to_cents(F.col("total_amount"))).alias("total_cents"),
-                    F.sum(F.size("claim_ids")).cast("long").alias("claim_count"))
+                    F.sum(claims).cast("long").alias("claim_count"))
     return agg.select(F.lit(d).alias("batch_date"), "entry_count",
                       F.coalesce("total_cents", F.lit(0)).cast("long").alias("total_cents"),
                       F.coalesce("claim_count", F.lit(0)).cast("long").alias("claim_count"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.schemas import PAYMENT_COLUMNS
@@ -21,9 +21,15 @@ MANUAL_REVIEW_CODES = ("REJ-77", "REJ-82")
 
 
 def first_deliveries(files: DataFrame) -> DataFrame:
-    """One row per file name: its first landing (copies of one delivery are equal rows)."""
-    w = Window.partitionBy("file_name").orderBy(F.col("landed_at").asc())
-    return files.withColumn("_n", F.row_number().over(w)).filter(F.col("_n") == 1).drop("_n")
+    """One row per file name: its first landing (copies of one delivery are equal rows).
+
+    The first landing time per name is a small aggregate over names and times only; the file rows
+    are then kept by a semi join and copies collapse in a partial aggregation, so a file delivered
+    many times is never gathered into one task with all its arrays.
+    """
+    first = files.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
+    return (files.join(first, ["file_name", "landed_at"], "left_semi")
+            .dropDuplicates(["file_name", "landed_at"]))
 
 
 def _entry_order() -> F.Column:

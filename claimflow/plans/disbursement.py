@@ -121,15 +121,16 @@ def submission_records(claims: DataFrame, d: dt.date, batch_id: str) -> DataFram
                          F.lit(None).cast("string").alias("rejection_reason"))
 
 
-def _totals(t: Tables, d: dt.date, checkpoint: bool = False):
+def _totals(t: Tables, d: dt.date, checkpoint: bool = False, claim_ids: bool = True):
     """(provider totals, entry problems, file batch) of ``d``.
 
     With ``checkpoint`` the provider totals (one row per provider) are checkpointed to the shared
     checkpoint folder first, so the numbering passes of the file do not recompute the claim
-    selection.
+    selection. Without ``claim_ids`` the totals carry a claim count instead of the id list, which
+    is all the file needs.
     """
     claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, t.payments, d)
-    totals = ops.provider_totals(claims)
+    totals = ops.provider_totals(claims) if claim_ids else ops.entry_totals(claims)
     if checkpoint:
         totals = totals.checkpoint(eager=True)
     problems = ops.entry_problems(totals)
@@ -148,7 +149,7 @@ def ach_entry_validation(spark: SparkSession, tables_dir: str, d: dt.date = NEW_
 
 def ach_entry_sequence(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE) -> DataFrame:
     """Entry sequence numbers of the file batch, by smallest claim id."""
-    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True, claim_ids=False)[2]
     return ops.sequence_entries(batch).select("provider_npi", "first_claim_id", "entry_seq")
 
 
@@ -159,7 +160,7 @@ def amount_cents(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DA
 
 def ach_control_totals(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE) -> DataFrame:
     """Entry count, total cents and claim count of the file batch of ``d``."""
-    return ops.control_totals(_totals(Tables(spark, tables_dir), d)[2], d)
+    return ops.control_totals(_totals(Tables(spark, tables_dir), d, claim_ids=False)[2], d)
 
 
 def batch_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,20 +178,21 @@ def ach_header_records(spark: SparkSession, tables_dir: str, company_id: str = a
 def ach_entry_records(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,
                       company_id: str = ach.COMPANY_ID) -> DataFrame:
     """One entry line per provider of the file batch."""
-    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True, claim_ids=False)[2]
     return ops.entry_records(ops.sequence_entries(batch), company_id)
 
 
 def ach_control_records(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,
                         company_id: str = ach.COMPANY_ID) -> DataFrame:
     """Batch control and file control lines of the file batch."""
-    return ops.control_records(ops.control_totals(_totals(Tables(spark, tables_dir), d)[2], d), company_id)
+    return ops.control_records(ops.control_totals(_totals(Tables(spark, tables_dir), d, claim_ids=False)[2], d),
+                               company_id)
 
 
 def ach_file_lines(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,
                    company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> DataFrame:
     """The whole disbursement file of ``d`` as numbered lines."""
-    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True)[2]
+    batch = _totals(Tables(spark, tables_dir), d, checkpoint=True, claim_ids=False)[2]
     return ops.file_lines(ops.sequence_entries(batch), d, company_id, company_name)
 
 
@@ -309,7 +311,7 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
     payments_path = payments_store(spark, store_dir, t.path("payments"))
 
     claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, payments_path), d)
-    problems = ops.entry_problems(ops.provider_totals(claims))
+    problems = ops.entry_problems(ops.entry_totals(claims))
     held_back = stage(problems, f"{run_dir}/held_back")
     staged = stage(claims.join(held_back.select("provider_npi").distinct(), "provider_npi", "left_anti"),
                    f"{run_dir}/batch")
@@ -323,7 +325,7 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
 
     recorded = record_payments(spark, payments_path, submission_records(staged, d, batch_id), run_dir)
     paid = staged.join(recorded.select("claim_id"), "claim_id", "left_semi")
-    lines = ops.file_lines(ops.sequence_entries(ops.provider_totals(paid)), d, company_id, company_name)
+    lines = ops.file_lines(ops.sequence_entries(ops.entry_totals(paid)), d, company_id, company_name)
     file_path = write_ach_file(lines, f"{store_dir.rstrip('/')}/outbound", d)
     return BatchRun(recorded, held_back, payments_path, file_path)
 
