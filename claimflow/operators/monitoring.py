@@ -130,3 +130,54 @@ def first_successful_runs(batch_runs: DataFrame) -> DataFrame:
     ok = batch_runs.filter(F.col("state") == "success")
     first = ok.groupBy("batch_date").agg(F.min_by("run_id", "started_at").alias("run_id"))
     return first.select("batch_date", names.batch_id(F.col("batch_date"), F.col("run_id")).alias("ach_batch_id"))
+
+
+def response_file_timeliness(settlement_files: DataFrame, rejection_files: DataFrame,
+                             target_days: int = SETTLEMENT_TARGET_DAYS) -> DataFrame:
+    """Per landed response file: first landing, deliveries and business days after its batch date."""
+    from claimflow.functions.calendar import utc_date
+    from claimflow.sources.responses import folder_date
+    files = (settlement_files.select(F.lit("SETTLEMENT").alias("kind"), "file_name", "landed_at")
+             .unionByName(rejection_files.select(F.lit("REJECTION").alias("kind"), "file_name", "landed_at")))
+    per_file = files.groupBy("kind", "file_name").agg(F.min("landed_at").alias("first_landed_at"),
+                                                      F.count_distinct("landed_at").alias("deliveries"))
+    days = business_days_after(folder_date(F.col("file_name")), utc_date(F.col("first_landed_at")))
+    return (per_file.select("kind", "file_name", folder_date(F.col("file_name")).alias("batch_date"),
+                            "first_landed_at", "deliveries", days.alias("business_days_after_batch"))
+            .withColumn("late", F.col("business_days_after_batch") > target_days))
+
+
+def gl_status_summary(payments: DataFrame, gl_reconciliation: DataFrame) -> DataFrame:
+    """Per payment batch: payments and how the claim-level ledger status rows describe them.
+
+    Ledger rows are reduced per (batch, claim) before they meet the payments, so a claim with
+    several status rows counts once under each status it has.
+    """
+    gl = gl_reconciliation.groupBy("ach_batch_id", "claim_id").agg(
+        F.count_if(F.col("gl_reconciliation_status") == "MATCHED").alias("_matched"),
+        F.count_if(F.col("gl_reconciliation_status") == "UNMATCHED").alias("_unmatched"),
+        F.count_if(F.col("gl_reconciliation_status") == "PENDING").alias("_pending"),
+        F.sum("variance_amount_usd").alias("_variance"),
+        F.lit(True).alias("_has_gl"))
+    joined = payments.select("ach_batch_id", "claim_id", "payment_batch_date").join(
+        gl, ["ach_batch_id", "claim_id"], "left")
+    return joined.groupBy("ach_batch_id").agg(
+        F.min("payment_batch_date").alias("payment_batch_date"),
+        F.count(F.lit(1)).alias("payment_count"),
+        F.count_if(F.col("_matched") > 0).alias("matched_count"),
+        F.count_if(F.col("_unmatched") > 0).alias("unmatched_count"),
+        F.count_if(F.col("_pending") > 0).alias("pending_count"),
+        F.count_if(F.col("_has_gl").isNull()).alias("missing_count"),
+        F.coalesce(F.sum("_variance"), F.lit(0)).cast("decimal(28,2)").alias("variance_usd"))
+
+
+def provider_variance_history(report: DataFrame) -> DataFrame:
+    """Per provider over every reconciled date: how often and how far it was off the ledger."""
+    status = F.col("status")
+    return report.groupBy("provider_npi").agg(
+        F.count(F.lit(1)).alias("dates_reconciled"),
+        F.count_if(status == "REVIEW").alias("review_days"),
+        F.count_if(status == "ALERT").alias("alert_days"),
+        F.sum("variance_usd").cast("decimal(38,6)").alias("total_variance_usd"),
+        F.max("variance_usd").alias("max_variance_usd"),
+        F.max(F.when(status == "ALERT", F.col("payment_date"))).alias("last_alert_date"))

@@ -45,6 +45,18 @@ PAID_THEN_DENIED_CLAIMS_SQL = (
     "WHERE p.payment_status IN ('SUBMITTED', 'SETTLED') AND l.adjudication_decision = 'DENIED'")
 
 
+GL_STATUS_SUMMARY_SQL = (
+    "SELECT p.ach_batch_id, min(p.payment_batch_date) AS payment_batch_date, count(*) AS payment_count, "
+    "count(*) FILTER (WHERE g.m > 0) AS matched_count, count(*) FILTER (WHERE g.u > 0) AS unmatched_count, "
+    "count(*) FILTER (WHERE g.pe > 0) AS pending_count, count(*) FILTER (WHERE g.claim_id IS NULL) AS missing_count, "
+    "CAST(coalesce(sum(g.v), 0) AS DECIMAL(28,2)) AS variance_usd FROM payments p LEFT JOIN ("
+    "SELECT ach_batch_id, claim_id, count(*) FILTER (WHERE gl_reconciliation_status = 'MATCHED') AS m, "
+    "count(*) FILTER (WHERE gl_reconciliation_status = 'UNMATCHED') AS u, "
+    "count(*) FILTER (WHERE gl_reconciliation_status = 'PENDING') AS pe, sum(variance_amount_usd) AS v "
+    "FROM gl_reconciliation GROUP BY ach_batch_id, claim_id) g "
+    "ON p.ach_batch_id = g.ach_batch_id AND p.claim_id = g.claim_id GROUP BY p.ach_batch_id")
+
+
 def _t(spark, tables_dir):
     t = Tables(spark, tables_dir)
     return t.adjudications, t.payments, t.gl_reconciliation
@@ -158,3 +170,9 @@ def rejected_unretried_claims(spark: SparkSession, tables_dir: str) -> DataFrame
     """Rejected payments whose claim still has a payable decision."""
     t = Tables(spark, tables_dir)
     return monitoring.rejected_unretried(t.payments, t.adjudications)
+
+
+def gl_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per payment batch: payments and their claim-level ledger statuses, missing rows and variance."""
+    t = Tables(spark, tables_dir)
+    return monitoring.gl_status_summary(t.payments, t.gl_reconciliation)

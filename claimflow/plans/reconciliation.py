@@ -97,6 +97,12 @@ FINANCE_BATCH_SUMMARY_SQL = (
     "FROM payments WHERE payment_batch_date = DATE '2025-11-26'").replace(
     "{s}", VARIANCE_STATUS_SQL.replace("DATE '2025-11-27'", "DATE '2025-11-26'"))
 
+PROVIDER_VARIANCE_HISTORY_SQL = (
+    "SELECT provider_npi, count(*) AS dates_reconciled, count(*) FILTER (WHERE status = 'REVIEW') AS review_days, "
+    "count(*) FILTER (WHERE status = 'ALERT') AS alert_days, CAST(sum(variance_usd) AS DECIMAL(38,6)) "
+    "AS total_variance_usd, max(variance_usd) AS max_variance_usd, max(payment_date) FILTER (WHERE status = 'ALERT') "
+    f"AS last_alert_date FROM ({RECONCILIATION_ALL_DATES_SQL}) GROUP BY provider_npi")
+
 
 def reconciliation_inputs(spark: SparkSession, tables_dir: str):
     """Payments and flattened ledger lines of a folder of tables."""
@@ -225,3 +231,9 @@ def finance_batch_summary(spark: SparkSession, tables_dir: str, d: dt.date = SUM
         F.count_if(F.col("status") == "ALERT").alias("alert_count"),
     ).select(F.lit(d).alias("batch_date"), "ach_batch_id", "claim_count", "total_amount_usd", "settled_count",
              "rejected_count", "submitted_count", "review_count", "alert_count")
+
+
+def provider_variance_history(spark: SparkSession, tables_dir: str,
+                              statuses: Sequence[str] = ops.DEFAULT_STATUSES) -> DataFrame:
+    """Per provider over all dates: reconciled dates, REVIEW and ALERT days, variance totals."""
+    return monitoring.provider_variance_history(reconciliation_all_dates(spark, tables_dir, statuses))

@@ -146,6 +146,26 @@ def settlement_sla_breaches(spark: SparkSession, tables_dir: str, as_of: dt.date
     return monitoring.settlement_sla_breaches(Tables(spark, tables_dir).payments, as_of)
 
 
+LATE_RESPONSE_FILES_SQL = (
+    "SELECT kind, file_name, batch_date, first_landed_at, deliveries, business_days_after_batch, "
+    "business_days_after_batch > 2 AS late FROM (SELECT *, CAST((SELECT count(*) FROM range(batch_date + 1, "
+    "CAST(first_landed_at AS DATE) + 1, INTERVAL 1 DAY) t(x) WHERE isodow(x) <= 5) AS INTEGER) "
+    "AS business_days_after_batch FROM (SELECT kind, file_name, " + _FOLDER_DATE + " AS batch_date, "
+    "min(landed_at) AS first_landed_at, count(DISTINCT landed_at) AS deliveries FROM ("
+    "SELECT 'SETTLEMENT' AS kind, file_name, landed_at FROM settlement_files UNION ALL "
+    "SELECT 'REJECTION', file_name, landed_at FROM rejection_files) GROUP BY kind, file_name))")
+
+
+def late_response_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response files by first landing against the two-business-day settlement target.
+
+    One row per landed file (settlement or rejection): its batch date, first landing, number of
+    deliveries, and business days from the batch date to the first landing; late above two.
+    """
+    t = Tables(spark, tables_dir)
+    return monitoring.response_file_timeliness(t.settlement_files, t.rejection_files)
+
+
 def apply_to_store(spark: SparkSession, payments_path: str, confirmations: DataFrame, rejections: DataFrame,
                    d: dt.date, batch_id: str, run_dir: str) -> DataFrame:
     """Apply one batch date's entries to the stored payments, rewriting only touched partitions.

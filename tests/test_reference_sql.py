@@ -72,6 +72,9 @@ PAIRS = [
     (fact.rejected_unretried_claims, fact.REJECTED_UNRETRIED_CLAIMS_SQL),
     (history.payment_history_replay, history.PAYMENT_HISTORY_REPLAY_SQL),
     (readiness.readiness_stream, readiness.READINESS_STREAM_SQL),
+    (responses.late_response_files, responses.LATE_RESPONSE_FILES_SQL),
+    (fact.gl_status_summary, fact.GL_STATUS_SUMMARY_SQL),
+    (reconciliation.provider_variance_history, reconciliation.PROVIDER_VARIANCE_HISTORY_SQL),
 ]
 
 # Queries that do not depend on a chosen payable row, so they also run on the odd tables (where a
