@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import names
 from claimflow.functions.calendar import (business_days_after, eastern_wall_clock, is_business_day,
-                                          next_business_day)
+                                          next_business_day, utc_date)
 from claimflow.operators.claims import is_payable, newest_decision_per_claim
 from claimflow.operators.responses import MANUAL_REVIEW_CODES
+from claimflow.sources.responses import folder_date
 
 CUTOFF_HOUR = 17
 SETTLEMENT_TARGET_DAYS = 2
@@ -135,8 +136,6 @@ def first_successful_runs(batch_runs: DataFrame) -> DataFrame:
 def response_file_timeliness(settlement_files: DataFrame, rejection_files: DataFrame,
                              target_days: int = SETTLEMENT_TARGET_DAYS) -> DataFrame:
     """Per landed response file: first landing, deliveries and business days after its batch date."""
-    from claimflow.functions.calendar import utc_date
-    from claimflow.sources.responses import folder_date
     files = (settlement_files.select(F.lit("SETTLEMENT").alias("kind"), "file_name", "landed_at")
              .unionByName(rejection_files.select(F.lit("REJECTION").alias("kind"), "file_name", "landed_at")))
     per_file = files.groupBy("kind", "file_name").agg(F.min("landed_at").alias("first_landed_at"),

@@ -26,10 +26,11 @@ from claimflow.functions import ach, names
 from claimflow.operators import claims as claim_ops
 from claimflow.operators import disbursement as ops
 from claimflow.operators import monitoring
+from claimflow.operators.common import global_row_number
 from claimflow.plans import NEW_BATCH_DATE
 from claimflow.plans import claims as claim_sql
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import append_rows, exists, insert_new, stage, write_table
+from claimflow.sinks.tables import append_rows, exists, insert_new, overwrite_partitions, stage, write_table
 from claimflow.sinks.text import write_single_text_file
 from claimflow.sources.tables import Tables, read_table
 
@@ -204,7 +205,6 @@ def write_ach_file(lines: DataFrame, outbound_root: str, d: dt.date) -> str | No
 
 def read_ach_file(spark: SparkSession, path: str) -> DataFrame:
     """A written file back as (line_no, line), numbered in file order."""
-    from claimflow.operators.common import global_row_number
     raw = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line"))
     return global_row_number(raw, ["_pos"], "line_no").select("line_no", "line")
 
@@ -285,7 +285,7 @@ class BatchRun:
     """Outcome of one daily run."""
 
     batch: DataFrame          # recorded rows, payments layout
-    held_back: DataFrame      # providers whose entries could not be rendered
+    held_back: DataFrame      # providers whose entries could not be rendered (also under held_back/)
     payments_path: str
     file_path: str | None
 
@@ -313,6 +313,8 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
     claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, payments_path), d)
     problems = ops.entry_problems(ops.entry_totals(claims))
     held_back = stage(problems, f"{run_dir}/held_back")
+    overwrite_partitions(held_back.withColumn("batch_date", F.lit(d)), f"{store_dir.rstrip('/')}/held_back",
+                         ["batch_date"])
     staged = stage(claims.join(held_back.select("provider_npi").distinct(), "provider_npi", "left_anti"),
                    f"{run_dir}/batch")
 

@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimflow import schemas
 from claimflow.functions.calendar import utc_date, weekday_index
@@ -26,7 +27,8 @@ from claimflow.functions.money import round_payment
 from claimflow.operators import claims as claim_ops
 from claimflow.operators.common import newest_per_key
 from claimflow.plans import HISTORY_START, NEW_BATCH_DATE
-from claimflow.sinks.tables import append_rows, stage
+from claimflow.session import new_run_dir
+from claimflow.sinks.tables import append_rows, stage, write_table
 from claimflow.sources.tables import Tables, read_table
 
 # Reference SQL: every banked payable decision with the first weekday it could be paid; the claim is
@@ -46,6 +48,7 @@ PAYMENT_HISTORY_REPLAY_SQL = (
 
 HISTORY_COLUMNS = ["claim_id", "member_id", "provider_npi", "final_payment_amount_usd", "adjudication_decision",
                    "payment_batch_date"]
+REPLAYED_SCHEMA = T.StructType([f for f in schemas.PAYMENTS.fields if f.name in HISTORY_COLUMNS])
 
 
 def first_weekday_on_or_after(day: F.Column) -> F.Column:
@@ -79,14 +82,18 @@ def replay_payment_history(adjudications: DataFrame, provider_bank: DataFrame, s
 
 
 def payment_history_replay(spark: SparkSession, tables_dir: str, start: dt.date = HISTORY_START,
-                           end: dt.date = NEW_BATCH_DATE) -> DataFrame:
-    """When and how much each claim is paid when daily runs replay from ``start`` to ``end``."""
+                           end: dt.date = NEW_BATCH_DATE, store_dir: str | None = None) -> DataFrame:
+    """When and how much each claim is paid when daily runs replay from ``start`` to ``end``.
+
+    The replayed payments are recorded as a table partitioned by payment date (in ``store_dir``,
+    or a fresh run folder) and returned read back.
+    """
     t = Tables(spark, tables_dir)
-    return replay_payment_history(t.adjudications, t.provider_bank, start, end)
+    path = f"{(store_dir or new_run_dir(spark, 'history')).rstrip('/')}/replayed_payments"
+    write_table(replay_payment_history(t.adjudications, t.provider_bank, start, end), path, ["payment_batch_date"])
+    return read_table(spark, path, REPLAYED_SCHEMA)
 
 
-HISTORY_SCHEMA = "claim_id string, member_id string, provider_npi string, " \
-                 "final_payment_amount_usd decimal(18,2), adjudication_decision string, payment_batch_date date"
 
 
 def replay_day_by_day(spark: SparkSession, adjudications: DataFrame, provider_bank: DataFrame, start: dt.date,

@@ -34,10 +34,11 @@ def build_session(master: str | None = None, app_name: str = "claimflow", **conf
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply the runtime settings the jobs need to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled",
-                "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, SESSION_DEFAULTS[key])
+    """Apply the runtime settings the jobs rely on to an existing session: a UTC clock and ANSI
+    arithmetic (writers pass their partition-overwrite mode themselves)."""
+    for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled"):
+        if spark.conf.get(key, None) != SESSION_DEFAULTS[key]:
+            spark.conf.set(key, SESSION_DEFAULTS[key])
 
 
 def work_root(spark: SparkSession) -> str:
