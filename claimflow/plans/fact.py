@@ -26,6 +26,14 @@ FACT_WITH_GL_STATUS_SQL = ("SELECT b.*, r.gl_reconciliation_status, r.gl_posting
                            "ON b.ach_batch_id = r.ach_batch_id AND b.claim_id = r.claim_id")
 PAYMENT_ID_SQL = ("SELECT claim_id, payment_batch_date, "
                   "md5(claim_id || '-' || strftime(payment_batch_date, '%Y-%m-%d')) AS payment_id FROM payments")
+PAYMENT_FACT_ROWS_SQL = ("SELECT md5(claim_id || '-' || strftime(payment_batch_date, '%Y-%m-%d')) AS payment_id, * "
+                         f"FROM ({FACT_WITH_GL_STATUS_SQL})")
+PAYMENT_FACT_LATEST_ROWS_SQL = PAYMENT_FACT_ROWS_SQL.replace(
+    "FROM adjudications a JOIN payments p",
+    "FROM (SELECT * FROM adjudications QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY adjudicated_at "
+    "DESC NULLS LAST, provider_npi ASC NULLS FIRST, final_payment_amount_usd ASC NULLS FIRST, "
+    "adjudication_decision ASC NULLS FIRST, network_status ASC NULLS FIRST, member_id ASC NULLS FIRST) = 1) a "
+    "JOIN payments p")
 GL_STATUS_CONFLICTS_SQL = ("SELECT ach_batch_id, claim_id, count(*) AS row_count, "
                            "count(DISTINCT gl_reconciliation_status) AS status_count FROM gl_reconciliation "
                            "GROUP BY ach_batch_id, claim_id HAVING count(*) >= 2")

@@ -81,11 +81,11 @@ LEDGER_PAGE_COMPLETENESS_SQL = (
     "AND count(*) FILTER (WHERE hasMore AND coalesce(len(items), 0) = 500) = count(*) - 1, false) AS complete "
     "FROM ledger_pages GROUP BY fetch_id")
 
-_RECON_D = ("SELECT provider_npi, payments_amount_usd, ledger_amount_usd, variance_usd, status, "
+LEDGER_RECONCILIATION_ROWS_SQL = ("SELECT provider_npi, payments_amount_usd, ledger_amount_usd, variance_usd, status, "
             f"DATE '2025-11-27' AS payment_date FROM ({VARIANCE_STATUS_SQL})")
 _STORED_SETTLED = RECONCILIATION_ALL_DATES_SQL.replace("payment_status IN ('SUBMITTED')", "payment_status IN ('SETTLED')")
 REPORT_REPLACE_DATE_SQL = (f"SELECT * FROM ({_STORED_SETTLED}) WHERE payment_date <> DATE '2025-11-27' OR NOT EXISTS "
-                           f"(SELECT 1 FROM ({_RECON_D})) UNION ALL SELECT * FROM ({_RECON_D})")
+                           f"(SELECT 1 FROM ({LEDGER_RECONCILIATION_ROWS_SQL})) UNION ALL SELECT * FROM ({LEDGER_RECONCILIATION_ROWS_SQL})")
 FINANCE_BATCH_SUMMARY_SQL = (
     "SELECT DATE '2025-11-26' AS batch_date, coalesce(min(ach_batch_id), 'N/A') AS ach_batch_id, "
     "count(*) AS claim_count, CAST(coalesce(sum(final_payment_amount_usd), 0) AS DECIMAL(28,2)) AS total_amount_usd, "

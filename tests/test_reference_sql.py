@@ -111,3 +111,17 @@ def test_chosen_null_amount_fails_the_batch(spark, data_dir):
     odd = _odd(data_dir)
     with pytest.raises(Exception, match="null payment amount"):
         claims.payable_claims(spark, odd).collect()
+
+
+STAMPED = [
+    (fact.payment_fact_load, fact.PAYMENT_FACT_ROWS_SQL, "_loaded_at"),
+    (fact.payment_fact_latest_decision, fact.PAYMENT_FACT_LATEST_ROWS_SQL, "_loaded_at"),
+    (reconciliation.ledger_reconciliation, reconciliation.LEDGER_RECONCILIATION_ROWS_SQL, "reconciled_at"),
+]
+
+
+@pytest.mark.parametrize("query,sql,stamp", STAMPED, ids=[q.__name__ for q, _, _ in STAMPED])
+def test_stamped_rows_match_reference_sql(spark, sf001, query, sql, stamp):
+    df = query(spark, sf001)
+    assert df.select(stamp).distinct().count() == 1
+    assert_same_rows(df.drop(stamp), sql, sf001)
