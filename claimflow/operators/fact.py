@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.keys import payment_id
+from claimflow.functions.stamps import stamp
 from claimflow.operators.claims import newest_decision_per_claim
 from claimflow.schemas import PAYMENT_FACT_COLUMNS
 
@@ -39,12 +40,12 @@ def with_gl_status(base: DataFrame, gl_reconciliation: DataFrame) -> DataFrame:
 
 
 def payment_fact(adjudications: DataFrame, payments: DataFrame, gl_reconciliation: DataFrame,
-                 loaded_at: dt.datetime, latest_only: bool = False) -> DataFrame:
-    """The 15-column fact, stamped with one load time."""
+                 loaded_at: dt.datetime | None = None, latest_only: bool = False) -> DataFrame:
+    """The 15-column fact, stamped with one load time (the query time when ``loaded_at`` is None)."""
     rows = with_gl_status(fact_base(adjudications, payments, latest_only), gl_reconciliation)
-    return rows.select(payment_id(F.col("claim_id"), F.col("payment_batch_date")).alias("payment_id"),
-                       *BASE_COLUMNS, *GL_COLUMNS,
-                       F.lit(loaded_at).cast("timestamp").alias("_loaded_at")).select(*PAYMENT_FACT_COLUMNS)
+    keyed = rows.select(payment_id(F.col("claim_id"), F.col("payment_batch_date")).alias("payment_id"),
+                        *BASE_COLUMNS, *GL_COLUMNS)
+    return stamp(keyed, "_loaded_at", loaded_at).select(*PAYMENT_FACT_COLUMNS)
 
 
 def increment(rows: DataFrame, high_water: dt.date | None, lookback_days: int = 0) -> DataFrame:

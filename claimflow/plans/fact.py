@@ -91,11 +91,16 @@ def payment_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, tables_dir: str, loaded_at: dt.datetime | None = None,
                latest_only: bool = False) -> DataFrame:
-    """The full fact over the tables (not written)."""
+    """The full 15-column fact over the tables, keyed and stamped, without writing it."""
     adjudications, payments, gl = _t(spark, tables_dir)
     return ops.payment_fact(adjudications, payments, gl, loaded_at or dt.datetime.now(dt.timezone.utc), latest_only)
 
 
+def payment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claim payment fact as a query: every decision of each paid claim with payment and ledger status."""
+    return build_fact(spark, tables_dir)
+
+
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PAYMENT_FACT)
 

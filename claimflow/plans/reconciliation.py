@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow import schemas
+from claimflow.functions.stamps import stamp
 from claimflow.operators import monitoring
 from claimflow.operators import reconciliation as ops
 from claimflow.plans import ANSWERED_BATCH_DATE, SUMMARY_BATCH_DATE
@@ -190,8 +191,7 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, report_path: str, d
     Returns the rows of ``d`` (all providers, MATCHED included) with ``reconciled_at``.
     """
     payments, lines = reconciliation_inputs(spark, tables_dir)
-    stamp = at or dt.datetime.now(dt.timezone.utc)
-    rows = ops.reconcile(payments, lines, d, statuses).withColumn("reconciled_at", F.lit(stamp).cast("timestamp"))
+    rows = stamp(ops.reconcile(payments, lines, d, statuses), "reconciled_at", at or dt.datetime.now(dt.timezone.utc))
     staged = stage(rows, f"{new_run_dir(spark, f'reconcile-{d:%Y%m%d}')}/report")
     replace_report_date(spark, report_path, staged)
     return (read_table(spark, report_path, staged.schema).filter(F.col(REPORT_PARTITION) == F.lit(d))

@@ -55,3 +55,8 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
         reader = reader.option("pathGlobFilter", jpath.getName())
         path = jpath.getParent().toString()
     return reader.parquet(path)
+
+
+def table_scan(spark: SparkSession, tables_dir: str, name: str = "adjudications") -> DataFrame:
+    """One named input table read with its declared schema and columns (decisions by default)."""
+    return Tables(spark, tables_dir).read(name)
