@@ -10,7 +10,7 @@ from claimflow.operators import claims as ops
 from claimflow.plans import NEW_BATCH_DATE
 from claimflow.sources.tables import Tables
 
-# Shared SQL fragments of the reference queries below (DuckDB dialect, views named after tables).
+# Shared fragments of the expected-result SQL below (DuckDB dialect, views named after tables).
 _PAYABLE_WHERE = ("adjudication_decision IN ('APPROVED', 'PARTIAL') "
                   "AND adjudicated_at < TIMESTAMPTZ '2025-11-29 00:00:00+00'")
 _DECISION_COLS = ("claim_id, member_id, provider_npi, final_payment_amount_usd, adjudication_decision, "

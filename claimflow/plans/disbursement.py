@@ -36,7 +36,7 @@ from claimflow.sources.tables import Tables, read_table
 
 PAYMENTS_PARTITION = "payment_batch_date"
 
-# Reference SQL of the queries below (DuckDB dialect, views named after the tables).
+# Expected-result SQL of the queries below (DuckDB dialect, views named after the tables).
 _PAYABLE = claim_sql.PAYABLE_CLAIMS_SQL
 PROVIDER_DISBURSEMENTS_SQL = (
     "SELECT provider_npi, arg_min({'r': provider_routing_number, 'a': provider_account_number}, claim_id).r "

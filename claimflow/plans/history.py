@@ -10,7 +10,7 @@ day, rounded half to even.
 the first weekday it could be paid, the claim's payment day is the smallest of those, and the row
 is the newest candidate dated on or before that day. Both windows partition by claim id and share
 one shuffle. ``replay_day_by_day`` runs the daily selection literally, recording each day before
-selecting the next; it is the slow reference used to check the set-based plan.
+selecting the next; it is the slow, literal version used to check the set-based plan.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from claimflow.session import new_run_dir
 from claimflow.sinks.tables import append_rows, stage, write_table
 from claimflow.sources.tables import Tables, read_table
 
-# Reference SQL: every banked payable decision with the first weekday it could be paid; the claim is
+# Expected-result SQL: every banked payable decision with the first weekday it could be paid; the claim is
 # paid on the smallest such day with its newest decision dated on or before that day.
 PAYMENT_HISTORY_REPLAY_SQL = (
     "WITH c AS (SELECT a.*, b.routing_number AS r, b.account_number AS acc, CAST(a.adjudicated_at AS DATE) AS day, "

@@ -18,7 +18,7 @@ from claimflow.sinks.tables import overwrite_partitions, stage
 from claimflow.sources import responses as src
 from claimflow.sources.tables import Tables
 
-# Reference SQL of the queries below (DuckDB dialect, views named after the tables).
+# Expected-result SQL of the queries below (DuckDB dialect, views named after the tables).
 _FOLDER_DATE = "try_cast(split_part(file_name, '/', 2) AS DATE)"
 _CONF_ENTRIES = ("SELECT file_name, landed_at, {d} AS batch_date, CAST(pos AS INTEGER) AS position, "
                  "e.claim_id AS claim_id, e.settlement_date AS settlement_date FROM (SELECT file_name, landed_at, "

@@ -18,7 +18,7 @@ from claimflow.session import new_run_dir
 from claimflow.sinks.tables import overwrite_partitions
 from claimflow.sources.tables import Tables, read_stream, read_table
 
-# Reference SQL: the final counts over the whole decision stream.
+# Expected-result SQL: the final counts over the whole decision stream.
 READINESS_STREAM_SQL = (
     "SELECT CAST(adjudicated_at AS DATE) AS batch_date, count(*) AS pending_count FROM adjudications "
     "WHERE adjudication_decision IN ('APPROVED', 'PARTIAL') AND adjudicated_at IS NOT NULL "

@@ -11,6 +11,7 @@ from claimflow.operators import claims as ops
 from tests.builders import bank, decisions, no_payments, payments, ts
 
 D = dt.date(2025, 11, 28)
+# Made-up bank details for the tests.
 BANK = [("1000000001", "123456789", "ACC1"), ("1000000002", "987654321", "ACC2")]
 
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the rows of that SQL over the same tables."""
+"""Every query with expected-result SQL returns exactly the rows of that SQL over the same tables."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ BATCH_CHAIN = {claims.payable_claims, disbursement.provider_disbursements, disbu
 
 
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
 
 
@@ -102,7 +102,7 @@ def _odd(data_dir):
 
 
 @pytest.mark.parametrize("query,sql", ODD_PAIRS, ids=[q.__name__ for q, _ in ODD_PAIRS])
-def test_matches_reference_sql_on_odd_tables(spark, data_dir, query, sql):
+def test_matches_expected_sql_on_odd_tables(spark, data_dir, query, sql):
     odd = _odd(data_dir)
     assert_same_rows(query(spark, odd), sql, odd)
 
@@ -121,7 +121,7 @@ STAMPED = [
 
 
 @pytest.mark.parametrize("query,sql,stamp", STAMPED, ids=[q.__name__ for q, _, _ in STAMPED])
-def test_stamped_rows_match_reference_sql(spark, sf001, query, sql, stamp):
+def test_stamped_rows_match_expected_sql(spark, sf001, query, sql, stamp):
     df = query(spark, sf001)
     assert df.select(stamp).distinct().count() == 1
     assert_same_rows(df.drop(stamp), sql, sf001)

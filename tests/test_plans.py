@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from claimflow.plans import claims, disbursement, fact, reconciliation, responses
-from tests.test_reference_sql import PAIRS
+from tests.test_expected_sql import PAIRS
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 

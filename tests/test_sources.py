@@ -38,6 +38,7 @@ def test_landed_confirmations_and_rejections(spark, scratch):
 
 
 def test_malformed_document_fails_the_read(spark, scratch):
+    # Deliberately corrupted document, made up for the test.
     _write(scratch, "rejections/2025-11-27/ACH_20251127_REJECT_00000.json", "{not json")
     with pytest.raises(Exception):
         read_landed_documents(spark, scratch, "rejection").collect()
