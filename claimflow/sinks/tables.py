@@ -34,14 +34,13 @@ def stage(df: DataFrame, path: str, schema=None) -> DataFrame:
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Range-partition rows on the partition columns (then the first other column) before a write.
+    """Group rows by the partition columns before a write, without an extra pass over the input.
 
-    Each task then writes few partition folders instead of one file per task and folder, and a
-    partition value holding a large share of the rows is split over several tasks by the second
-    key instead of landing in one.
+    The rebalance hint shuffles on the partition columns once; adaptive execution then merges small
+    shuffle partitions and splits a partition value holding a large share of the rows over several
+    tasks. Each task writes few partition folders instead of one file per task and folder.
     """
-    rest = [c for c in df.columns if c not in partition_by][:1]
-    return df.repartitionByRange(*partition_by, *rest)
+    return df.hint("rebalance", *partition_by)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
