@@ -93,3 +93,40 @@ def test_readiness_counts_resume_without_double_counting(spark, scratch):
     assert got == {D: 3, dt.date(2025, 11, 28): 1}
     batch = {r.batch_date: r.pending_count for r in pending_by_date(first.unionByName(second), paid).collect()}
     assert got == batch
+
+
+def _landing_sets(spark):
+    conf = [(CONF.format(0), ts(2025, 11, 28, 9), [("C1", dt.date(2025, 11, 28)), ("C2", None)]),
+            (CONF.format(1), ts(2025, 11, 28, 12), [("C1", dt.date(2025, 11, 29)), (None, None)]),
+            (CONF.format(0), ts(2025, 11, 30), [("C1", dt.date(2025, 11, 28)), ("C2", None)])]
+    rej = [(REJ.format(0), ts(2025, 11, 28, 10), [("C2", "REJ-82"), ("C3", None)]),
+           (REJ.format(1), ts(2025, 11, 28, 11), [])]
+    return [("s", r) for r in conf] + [("r", r) for r in rej]
+
+
+def test_any_arrival_order_gives_the_batch_result(spark, scratch):
+    files = _landing_sets(spark)
+    orders = [list(range(len(files))), list(reversed(range(len(files)))), [3, 1, 4, 0, 2]]
+    results = []
+    for n, order in enumerate(orders):
+        root = f"{scratch}/order{n}"
+        paid, path, runs = _setup(spark, root)
+        conf_dir, rej_dir = f"{root}/in/confirmations", f"{root}/in/rejections"
+        for i in order:
+            kind, row = files[i]
+            if kind == "s":
+                _land(settlement_files(spark, [row]), conf_dir)
+            else:
+                _land(rejection_files(spark, [row]), rej_dir)
+        run_response_stream(spark, conf_dir, rej_dir, runs, path, f"{root}/state")
+        results.append(_state(spark, path))
+    conf = src.confirmation_entries(ops.first_deliveries(
+        settlement_files(spark, [r for k, r in files if k == "s"])))
+    rej = src.rejection_entries(ops.first_deliveries(rejection_files(spark, [r for k, r in files if k == "r"])))
+    paid, _, _ = _setup(spark, f"{scratch}/batch")
+    batch = {r.claim_id: (r.payment_status, r.settlement_date, r.rejection_reason)
+             for r in ops.apply_responses(paid, conf, rej, D, B).collect()}
+    assert all(result == batch for result in results)
+    assert batch["C1"] == ("SETTLED", dt.date(2025, 11, 29), None)
+    assert batch["C2"] == ("REJECTED", None, "REJ-82")
+    assert batch["C3"] == ("REJECTED", None, "UNKNOWN")
