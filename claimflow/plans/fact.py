@@ -12,7 +12,7 @@ from claimflow.functions.keys import payment_id as payment_key
 from claimflow.operators import fact as ops
 from claimflow.operators import monitoring
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import exists, overwrite_partitions_in_order, stage, write_table
+from claimflow.sinks.tables import exists, overwrite_partitions_in_order, partition_values, stage, write_table
 from claimflow.sources.tables import Tables, read_table
 
 FACT_PARTITION = "payment_batch_date"
@@ -119,10 +119,13 @@ def payment_fact_latest_decision(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def high_water_mark(spark: SparkSession, target_path: str) -> dt.date | None:
-    """Latest batch date of the stored fact; None when the target is missing or empty."""
-    if not exists(spark, target_path):
-        return None
-    return read_fact(spark, target_path).agg(F.max(FACT_PARTITION)).first()[0]
+    """Latest batch date of the stored fact; None when the target is missing or empty.
+
+    The fact is partitioned by batch date and Spark writes no folder for an empty partition, so the
+    mark is the largest partition folder name: a listing, not a scan of the fact.
+    """
+    values = partition_values(spark, target_path, FACT_PARTITION)
+    return dt.date.fromisoformat(values[-1]) if values else None
 
 
 def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) -> DataFrame:
