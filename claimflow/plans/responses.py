@@ -101,17 +101,25 @@ def rejections_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.rejection_entries(Tables(spark, tables_dir).rejection_files)
 
 
-def first_delivery_entries(t: Tables):
-    """Entries of first deliveries only: (confirmations, rejections)."""
-    return (src.confirmation_entries(ops.first_deliveries(t.settlement_files)),
-            src.rejection_entries(ops.first_deliveries(t.rejection_files)))
+def first_delivery_entries(t: Tables, d: dt.date | None = None):
+    """Entries of first deliveries only: (confirmations, rejections), of batch date ``d`` when given.
+
+    The date is the file name's folder, so files of other dates are dropped before any array is
+    exploded or any delivery deduplicated.
+    """
+    settled, rejected = t.settlement_files, t.rejection_files
+    if d is not None:
+        of_date = src.folder_date(F.col("file_name")) == F.lit(d)
+        settled, rejected = settled.filter(of_date), rejected.filter(of_date)
+    return (src.confirmation_entries(ops.first_deliveries(settled)),
+            src.rejection_entries(ops.first_deliveries(rejected)))
 
 
 def apply_settlements(spark: SparkSession, tables_dir: str, d: dt.date = ANSWERED_BATCH_DATE,
                       batch_id: str | None = None) -> DataFrame:
     """Every payments row after the confirmations of ``d`` marked batch ``batch_id`` settled."""
     t = Tables(spark, tables_dir)
-    conf, _ = first_delivery_entries(t)
+    conf, _ = first_delivery_entries(t, d)
     return ops.apply_settlements(t.payments, conf, d, batch_id or names.scheduled_batch_id(d))
 
 
@@ -119,7 +127,7 @@ def apply_rejections(spark: SparkSession, tables_dir: str, d: dt.date = ANSWERED
                      batch_id: str | None = None) -> DataFrame:
     """Every payments row after settlements and then rejections of ``d``."""
     t = Tables(spark, tables_dir)
-    conf, rej = first_delivery_entries(t)
+    conf, rej = first_delivery_entries(t, d)
     return ops.apply_responses(t.payments, conf, rej, d, batch_id or names.scheduled_batch_id(d))
 
 
@@ -132,7 +140,7 @@ def unmatched_responses(spark: SparkSession, tables_dir: str, d: dt.date = ANSWE
                         batch_id: str | None = None) -> DataFrame:
     """Response entries of ``d`` that update no payment of the batch."""
     t = Tables(spark, tables_dir)
-    conf, rej = first_delivery_entries(t)
+    conf, rej = first_delivery_entries(t, d)
     return ops.unmatched_responses(conf, rej, t.payments, d, batch_id or names.scheduled_batch_id(d))
 
 
@@ -194,8 +202,8 @@ def processor_response_apply(spark: SparkSession, tables_dir: str, d: dt.date =
     store = store_dir or new_run_dir(spark, "payment-store")
     path = payments_store(spark, store, t.path("payments"))
     run_dir = new_run_dir(spark, f"responses-{d:%Y%m%d}")
-    conf, rej = first_delivery_entries(t)
-    conf = stage(conf.filter(F.col("batch_date") == F.lit(d)), f"{run_dir}/confirmations")
-    rej = stage(rej.filter(F.col("batch_date") == F.lit(d)), f"{run_dir}/rejections")
+    conf, rej = first_delivery_entries(t, d)
+    conf = stage(conf, f"{run_dir}/confirmations")
+    rej = stage(rej, f"{run_dir}/rejections")
     overwrite_partitions(ops.manual_review(rej), f"{store}/manual_review", ["batch_date"])
     return apply_to_store(spark, path, conf, rej, d, batch_id or names.scheduled_batch_id(d), run_dir)
