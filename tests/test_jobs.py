@@ -174,3 +174,10 @@ def test_rewriting_a_date_replaces_its_file(spark, sf0001, scratch):
     second = disbursement.ach_file_write(spark, sf0001, D, outbound_root=scratch).count()
     files = [f for f in glob.glob(f"{scratch}/ach/2025-11-28/*") if not f.endswith(".crc")]
     assert first == second and len(files) == 1
+
+
+def test_command_line_runs_the_daily_batch(spark, sf0001, scratch, capsys):
+    from claimflow.__main__ import main
+    assert main(["daily-batch", "--tables", sf0001, "--store", scratch, "--date", "2025-11-28"]) == 0
+    assert "recorded" in capsys.readouterr().out
+    assert glob.glob(f"{scratch}/outbound/ach/2025-11-28/INSURER_ACH_20251128.ach")
