@@ -48,6 +48,24 @@ def response_file_stream(spark: SparkSession, settlement_path: str, rejection_pa
     return settled.unionByName(rejected, allowMissingColumns=True)
 
 
+def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Landed JSON response documents under ``<root>/confirmations/<date>/`` and ``<root>/rejections/<date>/``
+    as one stream of file rows; the file's path below the root is its name and its modification
+    time its landing time. Malformed JSON fails the micro-batch.
+    """
+    root = landing_root.rstrip("/")
+
+    def one(folder: str, document, kind: str) -> DataFrame:
+        docs = (spark.readStream.schema(document).option("multiLine", "true").option("mode", "FAILFAST")
+                .option("maxFilesPerTrigger", max_files_per_trigger).json(f"{root}/{folder}/*/*.json"))
+        name = F.regexp_extract(F.col("_metadata.file_path"), rf"({folder}/[^/]+/[^/]+)$", 1)
+        return docs.select(name.alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+                           *document.fieldNames(), F.lit(kind).alias("kind"))
+
+    return one("confirmations", schemas.CONFIRMATION_DOCUMENT, "SETTLEMENT").unionByName(
+        one("rejections", schemas.REJECTION_DOCUMENT, "REJECTION"), allowMissingColumns=True)
+
+
 class ResponseApplier:
     """``foreachBatch`` function applying each micro-batch of response files to stored payments."""
 
@@ -87,15 +105,28 @@ class ResponseApplier:
 
 def run_response_stream(spark: SparkSession, settlement_path: str, rejection_path: str, batch_runs: DataFrame,
                         payments_path: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every response file available now, then stop; returns the stored payments.
+    """Process every response file row available now, then stop; returns the stored payments.
 
     ``state_dir`` holds the checkpoint and the received files; rerunning with the same folder
     resumes after the last completed micro-batch.
     """
+    files = response_file_stream(spark, settlement_path, rejection_path, max_files_per_trigger)
+    return apply_stream(spark, files, batch_runs, payments_path, state_dir)
+
+
+def run_landed_document_stream(spark: SparkSession, landing_root: str, batch_runs: DataFrame, payments_path: str,
+                               state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The same job over landed JSON documents instead of collected file tables."""
+    files = landed_document_stream(spark, landing_root, max_files_per_trigger)
+    return apply_stream(spark, files, batch_runs, payments_path, state_dir)
+
+
+def apply_stream(spark: SparkSession, files: DataFrame, batch_runs: DataFrame, payments_path: str,
+                 state_dir: str) -> DataFrame:
+    """Run a stream of response file rows through ``ResponseApplier`` until it has caught up."""
     batch_ids = stage(monitoring.first_successful_runs(batch_runs), new_run_dir(spark, "batch-ids"))
     applier = ResponseApplier(payments_path, f"{state_dir}/received", batch_ids, state_dir)
-    query = (response_file_stream(spark, settlement_path, rejection_path, max_files_per_trigger)
-             .writeStream.foreachBatch(applier)
+    query = (files.writeStream.foreachBatch(applier)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -130,3 +130,34 @@ def test_any_arrival_order_gives_the_batch_result(spark, scratch):
     assert batch["C1"] == ("SETTLED", dt.date(2025, 11, 29), None)
     assert batch["C2"] == ("REJECTED", None, "REJ-82")
     assert batch["C3"] == ("REJECTED", None, "UNKNOWN")
+
+
+def test_landed_json_documents_stream_and_resume(spark, scratch):
+    import json
+    import os
+    import time as _time
+    from claimflow.streaming.responses import run_landed_document_stream
+
+    def land(relative, doc):
+        path = f"{scratch}/landing/{relative}"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            json.dump(doc, fh)
+        _time.sleep(0.05)
+
+    _, path, runs = _setup(spark, scratch)
+    # Made-up processor response documents.
+    land("rejections/2025-11-27/ACH_20251127_REJECT_00000.json",
+         {"rejected_claims": [{"claim_id": "C1", "rejection_code": "REJ-77"}]})
+    land("confirmations/2025-11-27/ACH_20251127_CONFIRM_00000.json",
+         {"settled_claims": [{"claim_id": "C1", "settlement_date": "2025-11-28"},
+                             {"claim_id": "C2", "settlement_date": "2025-11-28"}]})
+    state = f"{scratch}/state"
+    run_landed_document_stream(spark, f"{scratch}/landing", runs, path, state)
+    got = _state(spark, path)
+    assert got["C1"] == ("REJECTED", dt.date(2025, 11, 28), "REJ-77")
+    assert got["C2"] == ("SETTLED", dt.date(2025, 11, 28), None)
+    land("rejections/2025-11-27/ACH_20251127_REJECT_00001.json", {"rejected_claims": [{"claim_id": "C3"}]})
+    run_landed_document_stream(spark, f"{scratch}/landing", runs, path, state)
+    got = _state(spark, path)
+    assert got["C3"] == ("REJECTED", None, "UNKNOWN") and got["C2"][0] == "SETTLED"
