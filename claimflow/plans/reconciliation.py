@@ -104,6 +104,27 @@ PROVIDER_VARIANCE_HISTORY_SQL = (
     "AS total_variance_usd, max(variance_usd) AS max_variance_usd, max(payment_date) FILTER (WHERE status = 'ALERT') "
     f"AS last_alert_date FROM ({RECONCILIATION_ALL_DATES_SQL}) GROUP BY provider_npi")
 
+_WITH_SETTLED_PAID = ("SELECT payment_batch_date AS payment_date, provider_npi, "
+                      "sum(final_payment_amount_usd) FILTER (WHERE payment_status = 'SUBMITTED') AS submitted, "
+                      "sum(final_payment_amount_usd) AS paid FROM payments "
+                      "WHERE payment_status IN ('SUBMITTED', 'SETTLED') GROUP BY ALL")
+_WITH_SETTLED_BAND = "CASE WHEN {v} > 10000.00 THEN 'ALERT' WHEN {v} > 1.00 THEN 'REVIEW' ELSE 'MATCHED' END"
+SETTLED_RECONCILIATION_SQL = (
+    "SELECT *, submitted_status <> 'MATCHED' AND with_settled_status = 'MATCHED' AS settled_explains FROM ("
+    "SELECT *, " + _WITH_SETTLED_BAND.format(v="submitted_variance_usd") + " AS submitted_status, "
+    + _WITH_SETTLED_BAND.format(v="with_settled_variance_usd") + " AS with_settled_status FROM ("
+    "SELECT provider_npi, payment_date, ledger_amount_usd, submitted_amount_usd, "
+    "CAST(abs(submitted_amount_usd - ledger_amount_usd) AS DECIMAL(28,6)) AS submitted_variance_usd, "
+    "with_settled_amount_usd, "
+    "CAST(abs(with_settled_amount_usd - ledger_amount_usd) AS DECIMAL(28,6)) AS with_settled_variance_usd FROM ("
+    "SELECT CASE WHEN p.payment_date IS NOT NULL THEN p.provider_npi ELSE l.provider_npi END AS provider_npi, "
+    "coalesce(p.payment_date, l.payment_date) AS payment_date, "
+    "CAST(coalesce(l.ledger, 0) AS DECIMAL(28,6)) AS ledger_amount_usd, "
+    "CAST(coalesce(p.submitted, 0) AS DECIMAL(28,6)) AS submitted_amount_usd, "
+    "CAST(coalesce(p.paid, 0) AS DECIMAL(28,6)) AS with_settled_amount_usd "
+    f"FROM ({_WITH_SETTLED_PAID}) p FULL OUTER JOIN ({_ALL_LEDGER}) l ON p.payment_date = l.payment_date "
+    "AND p.provider_npi IS NOT DISTINCT FROM l.provider_npi)))")
+
 
 def reconciliation_inputs(spark: SparkSession, tables_dir: str):
     """Payments and flattened ledger lines of a folder of tables."""
@@ -172,6 +193,13 @@ def reconciliation_all_dates(spark: SparkSession, tables_dir: str,
     return ops.reconcile_all_dates(payments, lines, statuses)
 
 
+def settled_reconciliation(spark: SparkSession, tables_dir: str, d: dt.date | None = None) -> DataFrame:
+    """Every date (or only ``d``) reconciled with SUBMITTED payments only and with settled payments
+    counted too, so variances that settlement explains stand apart from real ones."""
+    payments, lines = reconciliation_inputs(spark, tables_dir)
+    return ops.reconcile_with_settled(payments, lines, d)
+
+
 def ledger_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each landed ledger paging run is complete."""
     return monitoring.ledger_page_completeness(Tables(spark, tables_dir).ledger_pages)

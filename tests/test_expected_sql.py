@@ -75,6 +75,7 @@ PAIRS = [
     (responses.late_response_files, responses.LATE_RESPONSE_FILES_SQL),
     (fact.gl_status_summary, fact.GL_STATUS_SUMMARY_SQL),
     (reconciliation.provider_variance_history, reconciliation.PROVIDER_VARIANCE_HISTORY_SQL),
+    (reconciliation.settled_reconciliation, reconciliation.SETTLED_RECONCILIATION_SQL),
 ]
 
 # Queries that do not depend on a chosen payable row, so they also run on the odd tables (where a
