@@ -39,7 +39,8 @@ def payments(spark, rows):
         claim, npi, amount, day, batch, status = r[:6]
         settled = r[6] if len(r) > 6 else None
         reason = r[7] if len(r) > 7 else None
-        full.append((claim, "M1", npi, Decimal(str(amount)), "APPROVED", day, batch, status, settled, reason))
+        value = None if amount is None else Decimal(str(amount))
+        full.append((claim, "M1", npi, value, "APPROVED", day, batch, status, settled, reason))
     return spark.createDataFrame(full, schemas.PAYMENTS)
 
 

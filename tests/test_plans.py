@@ -64,3 +64,8 @@ def test_newest_decision_window_reuses_the_claim_partitioning(spark, sf0001):
 def test_all_dates_reconciliation_is_one_outer_join(spark, sf0001):
     plan = _plan(reconciliation.reconciliation_all_dates(spark, sf0001))
     assert plan.count("FullOuter") == 1
+
+
+def test_settled_reconciliation_is_one_outer_join(spark, sf0001):
+    plan = _plan(reconciliation.settled_reconciliation(spark, sf0001))
+    assert plan.count("FullOuter") == 1

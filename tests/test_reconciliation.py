@@ -71,3 +71,29 @@ def test_page_completeness(spark):
     got = {r.fetch_id: (r.page_count, r.line_count, r.complete)
            for r in monitoring.ledger_page_completeness(spark.createDataFrame(rows, schemas.LEDGER_PAGES)).collect()}
     assert got == {1: (2, 501, True), 2: (2, 501, False), 3: (1, 1, False), 4: (1, 0, True)}
+
+
+def test_settled_view_explains_settlement_variances_and_matches_both_single_views(spark):
+    d2 = D + dt.timedelta(days=1)
+    paid = payments(spark, [("C1", "P1", 10, D, "B", "SUBMITTED"), ("C2", "P1", 5, D, "B", "SETTLED"),
+                            ("C3", "P2", 8, D, "B", "SETTLED"), ("C4", "P3", 3, D, "B", "REJECTED"),
+                            ("C5", None, 2, d2, "B2", "SETTLED"), ("C6", "P4", None, D, "B", "SUBMITTED")])
+    pages = spark.createDataFrame([_page(1, [_item("P1", 15), _item("P2", 20), _item("P3", 3), _item(None, 2, day=d2)])],
+                                  schemas.LEDGER_PAGES)
+    lines = ledger_lines(pages)
+    got = {(r.payment_date, r.provider_npi): r for r in ops.reconcile_with_settled(paid, lines).collect()}
+    p1 = got[(D, "P1")]
+    assert (p1.submitted_amount_usd, p1.with_settled_amount_usd, p1.ledger_amount_usd) == (10, 15, 15)
+    assert (p1.submitted_status, p1.with_settled_status, p1.settled_explains) == ("REVIEW", "MATCHED", True)
+    assert (got[(D, "P2")].with_settled_status, got[(D, "P2")].settled_explains) == ("REVIEW", False)
+    # A rejected payment counts in neither view; the null amount counts as nothing.
+    assert got[(D, "P3")].with_settled_amount_usd == 0 and got[(D, "P4")].submitted_amount_usd == 0
+    assert got[(d2, None)].settled_explains
+    for statuses, amount, status in ((("SUBMITTED",), "submitted_amount_usd", "submitted_status"),
+                                     (("SUBMITTED", "SETTLED"), "with_settled_amount_usd", "with_settled_status")):
+        single = {(r.payment_date, r.provider_npi): (r.payments_amount_usd, r.status)
+                  for r in ops.reconcile_all_dates(paid, lines, statuses).collect()}
+        for key, (value, band) in single.items():
+            assert (got[key][amount], got[key][status]) == (value, band)
+    only_d = {(r.payment_date, r.provider_npi) for r in ops.reconcile_with_settled(paid, lines, D).collect()}
+    assert only_d == {k for k in got if k[0] == D}
