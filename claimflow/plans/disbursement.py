@@ -310,7 +310,9 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
     run_dir = new_run_dir(spark, f"batch-{d:%Y%m%d}")
     payments_path = payments_store(spark, store_dir, t.path("payments"))
 
-    claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, payments_path), d)
+    # Selected once: the held-back check and the batch both read this copy, not the decision history.
+    claims = stage(claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, payments_path), d),
+                   f"{run_dir}/payable")
     problems = ops.entry_problems(ops.entry_totals(claims))
     held_back = stage(problems, f"{run_dir}/held_back")
     overwrite_partitions(held_back.withColumn("batch_date", F.lit(d)), f"{store_dir.rstrip('/')}/held_back",
