@@ -1,7 +1,8 @@
 """Command line for the daily jobs: ``python -m claimflow <job> --tables DIR --store DIR [--date D]``.
 
 Jobs: ``daily-batch`` (select, record, write the ACH file), ``responses`` (apply the processor's
-files of a date), ``responses-stream`` (apply every landed file as a stream), ``reconcile`` (ledger
+files of a date), ``responses-stream`` (apply every landed file as a stream), ``responses-landed`` (the same over
+JSON documents landed under ``--landing``), ``reconcile`` (ledger
 variance report of a date), ``fact-load`` and ``fact-incremental`` (payment fact). The session must
 name a shared checkpoint folder (``spark.checkpoint.dir``) for staged tables.
 """
@@ -18,10 +19,12 @@ from claimflow.session import build_session
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="claimflow", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=["daily-batch", "responses", "responses-stream", "reconcile", "fact-load",
+    p.add_argument("job", choices=["daily-batch", "responses", "responses-stream", "responses-landed",
+                                   "reconcile", "fact-load",
                                    "fact-incremental"])
     p.add_argument("--tables", required=True, help="folder of <name>.parquet input tables")
     p.add_argument("--store", required=True, help="folder of the written tables (payments, report, fact, file)")
+    p.add_argument("--landing", help="folder of landed response documents (confirmations/, rejections/)")
     p.add_argument("--date", type=dt.date.fromisoformat, help="batch or payment date, yyyy-MM-dd")
     p.add_argument("--run-id", help="scheduler run id of the daily batch (default: the date's scheduled run)")
     p.add_argument("--master", help="Spark master, e.g. local[8]; omit under spark-submit")
@@ -43,6 +46,11 @@ def main(argv: list[str] | None = None) -> int:
         print(f"payments after responses: {out.count()}")
     elif args.job == "responses-stream":
         print(f"payments after all landed files: {response_stream.responses_stream(spark, args.tables, args.store).count()}")
+    elif args.job == "responses-landed":
+        if not args.landing:
+            raise SystemExit("responses-landed needs --landing")
+        out = response_stream.landed_responses_stream(spark, args.tables, args.landing, args.store)
+        print(f"payments after all landed documents: {out.count()}")
     elif args.job == "reconcile":
         rows = reconciliation.ledger_reconciliation(spark, args.tables, args.date or ANSWERED_BATCH_DATE,
                                                     store_dir=args.store)

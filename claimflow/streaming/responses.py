@@ -141,3 +141,13 @@ def responses_stream(spark: SparkSession, tables_dir: str, store_dir: str | None
     return run_response_stream(spark, t.path("settlement_files"), t.path("rejection_files"), t.batch_runs, path,
                                f"{store}/response-stream")
 
+
+def landed_responses_stream(spark: SparkSession, tables_dir: str, landing_root: str, store_dir: str) -> DataFrame:
+    """Apply every JSON response document landed under ``landing_root`` to the stored payments.
+
+    The store's stream state lives in ``<store>/landed-stream``, so the next run picks up only
+    documents landed since; returns the payments after all documents.
+    """
+    t = Tables(spark, tables_dir)
+    path = payments_store(spark, store_dir, t.path("payments"))
+    return run_landed_document_stream(spark, landing_root, t.batch_runs, path, f"{store_dir.rstrip('/')}/landed-stream")

@@ -181,3 +181,19 @@ def test_command_line_runs_the_daily_batch(spark, sf0001, scratch, capsys):
     assert main(["daily-batch", "--tables", sf0001, "--store", scratch, "--date", "2025-11-28"]) == 0
     assert "recorded" in capsys.readouterr().out
     assert glob.glob(f"{scratch}/outbound/ach/2025-11-28/INSURER_ACH_20251128.ach")
+
+
+def test_command_line_applies_landed_documents(spark, sf0001, scratch, capsys):
+    import json
+    from claimflow.__main__ import main
+    from claimflow.plans.disbursement import read_payments
+    landing = f"{scratch}/landing/confirmations/2025-11-27"
+    os.makedirs(landing)
+    # Made-up processor confirmation for a claim submitted on 2025-11-27.
+    with open(f"{landing}/ACH_20251127_CONFIRM_00000.json", "w") as fh:
+        json.dump({"settled_claims": [{"claim_id": "CL0123458610", "settlement_date": "2025-11-28"}]}, fh)
+    store = f"{scratch}/store"
+    assert main(["responses-landed", "--tables", sf0001, "--store", store, "--landing", f"{scratch}/landing"]) == 0
+    assert "payments after all landed documents" in capsys.readouterr().out
+    row = read_payments(spark, f"{store}/payments").filter("claim_id = 'CL0123458610'").collect()
+    assert [(r.payment_status, r.settlement_date) for r in row] == [("SETTLED", dt.date(2025, 11, 28))]
