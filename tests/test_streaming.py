@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from claimflow import schemas
 from claimflow.operators import responses as ops
@@ -134,7 +135,6 @@ def test_any_arrival_order_gives_the_batch_result(spark, scratch):
 
 def test_landed_json_documents_stream_and_resume(spark, scratch):
     import json
-    import os
     import time as _time
     from claimflow.streaming.responses import run_landed_document_stream
 
@@ -161,3 +161,25 @@ def test_landed_json_documents_stream_and_resume(spark, scratch):
     run_landed_document_stream(spark, f"{scratch}/landing", runs, path, state)
     got = _state(spark, path)
     assert got["C3"] == ("REJECTED", None, "UNKNOWN") and got["C2"][0] == "SETTLED"
+
+
+def test_each_intermediate_state_equals_the_batch_over_files_landed_so_far(spark, scratch):
+    files = sorted(_landing_sets(spark), key=lambda f: f[1][1])
+    paid, path, runs = _setup(spark, f"{scratch}/stream")
+    conf_dir, rej_dir, state = f"{scratch}/in/confirmations", f"{scratch}/in/rejections", f"{scratch}/state"
+    # Landing folders exist before the first file arrives.
+    os.makedirs(conf_dir)
+    os.makedirs(rej_dir)
+    for k, (kind, row) in enumerate(files, start=1):
+        if kind == "s":
+            _land(settlement_files(spark, [row]), conf_dir)
+        else:
+            _land(rejection_files(spark, [row]), rej_dir)
+        run_response_stream(spark, conf_dir, rej_dir, runs, path, state)
+        landed = files[:k]
+        conf = src.confirmation_entries(ops.first_deliveries(
+            settlement_files(spark, [r for t, r in landed if t == "s"])))
+        rej = src.rejection_entries(ops.first_deliveries(rejection_files(spark, [r for t, r in landed if t == "r"])))
+        batch = {r.claim_id: (r.payment_status, r.settlement_date, r.rejection_reason)
+                 for r in ops.apply_responses(paid, conf, rej, D, B).collect()}
+        assert _state(spark, path) == batch, f"after {k} files"
