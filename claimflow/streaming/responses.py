@@ -108,7 +108,8 @@ def run_response_stream(spark: SparkSession, settlement_path: str, rejection_pat
     """Process every response file row available now, then stop; returns the stored payments.
 
     ``state_dir`` holds the checkpoint and the received files; rerunning with the same folder
-    resumes after the last completed micro-batch.
+    resumes after the last completed micro-batch. Both landing folders must exist, even before
+    their first file.
     """
     files = response_file_stream(spark, settlement_path, rejection_path, max_files_per_trigger)
     return apply_stream(spark, files, batch_runs, payments_path, state_dir)
