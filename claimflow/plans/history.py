@@ -65,6 +65,24 @@ def _chosen_rows(rows: DataFrame) -> DataFrame:
         "adjudication_decision", "payment_batch_date")
 
 
+_TIE_BREAK = ["provider_npi", "final_payment_amount_usd", "adjudication_decision", "network_status", "member_id",
+              "provider_routing_number", "provider_account_number"]
+
+
+def newest_per_claim_day(cand: DataFrame) -> DataFrame:
+    """Per claim and UTC day, the row the newest-decision order ranks first.
+
+    A partial aggregation: map tasks combine rows before the shuffle, so a claim id holding a large
+    share of all rows reaches the per-claim steps as at most one row per day. The key sorts like
+    ``decision_order(with_bank=True)``: newest time first, then the tie-break columns ascending with
+    nulls first (struct ordering puts null fields first).
+    """
+    key = F.struct((-F.unix_micros(F.col("adjudicated_at"))).alias("t"), *[F.col(c) for c in _TIE_BREAK])
+    best = cand.groupBy("claim_id", "_day").agg(F.min_by(F.struct(*[F.col(c) for c in cand.columns]), key)
+                                                .alias("_row"))
+    return best.select("_row.*")
+
+
 def replay_payment_history(adjudications: DataFrame, provider_bank: DataFrame, start: dt.date,
                            end: dt.date) -> DataFrame:
     """One row per claim paid in [start, end]: its payment day and the row paid that day."""
@@ -74,6 +92,7 @@ def replay_payment_history(adjudications: DataFrame, provider_bank: DataFrame, s
     cand = (cand.withColumn("_day", utc_date(F.col("adjudicated_at")))
             .withColumn("_eligible", first_weekday_on_or_after(F.greatest(F.col("_day"), F.lit(start))))
             .filter(F.col("_eligible") <= F.lit(end)))
+    cand = newest_per_claim_day(cand)
     by_claim = Window.partitionBy("claim_id")
     cand = cand.withColumn("payment_batch_date", F.min("_eligible").over(by_claim))
     as_of_day = cand.filter(F.col("_day") <= F.col("payment_batch_date"))

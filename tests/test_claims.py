@@ -127,3 +127,31 @@ def test_bank_conflicts_count_pairs_with_nulls(spark):
     rows = [("P1", "1", "A"), ("P1", "1", "A"), ("P1", "1", None), ("P2", "2", "B")]
     got = ops.bank_detail_conflicts(bank(spark, rows)).collect()
     assert [tuple(r) for r in got] == [("P1", 3, 2)]
+
+
+def test_newest_per_claim_day_ranks_like_the_decision_order(spark):
+    import itertools
+    from pyspark.sql import functions as F
+    from claimflow.operators.claims import decision_order
+    from claimflow.operators.common import newest_per_key
+    from claimflow.plans.history import newest_per_claim_day
+    schema = ("claim_id string, _day date, adjudicated_at timestamp, provider_npi string, "
+              "final_payment_amount_usd decimal(18,2), adjudication_decision string, network_status string, "
+              "member_id string, provider_routing_number string, provider_account_number string")
+    t1, t2 = dt.datetime(2025, 11, 27, 9), dt.datetime(2025, 11, 27, 10)
+    rows = []
+    # One hot claim with many rows on one day, ties on time broken by later columns, nulls among them.
+    for i, (t, npi, amt, routing) in enumerate(itertools.product([t1, t2], ["P2", "P1", None], [None, "5.00", "1.00"],
+                                                                   ["2", None, "1"])):
+        rows.append(("HOT", dt.date(2025, 11, 27), t, npi, None if amt is None else Decimal(amt), "APPROVED",
+                     "IN", f"M{i % 3}", routing, "A"))
+    rows.append(("HOT", dt.date(2025, 11, 28), dt.datetime(2025, 11, 28, 1), "P9", Decimal("2.00"), "PARTIAL",
+                 None, "M1", "9", None))
+    rows.append(("C2", dt.date(2025, 11, 27), t1, "P1", Decimal("3.00"), "APPROVED", None, None, None, None))
+    cand = spark.createDataFrame(rows, schema).repartition(3)
+    got = sorted(tuple(r) for r in newest_per_claim_day(cand).collect())
+    keyed = cand.withColumn("_k", F.concat_ws("|", "claim_id", F.col("_day").cast("string")))
+    want = sorted(tuple(r) for r in newest_per_key(keyed, "_k", decision_order(with_bank=True)).drop("_k").collect())
+    assert got == want and len(got) == 3
+    hot = [r for r in got if r[0] == "HOT" and r[1] == dt.date(2025, 11, 27)][0]
+    assert (hot[2], hot[3], hot[4], hot[7]) == (t2, None, None, "M0")
