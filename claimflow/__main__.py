@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     from claimflow.plans import disbursement, fact, reconciliation, responses
     from claimflow.streaming import responses as response_stream
     if args.job == "daily-batch":
-        run = disbursement.run_daily_batch(spark, args.tables, args.store, args.date or NEW_BATCH_DATE, args.run_id)
+        run = disbursement.run_daily_batch(spark, args.tables, args.store, args.date or NEW_BATCH_DATE, args.run_id,
+                                           submitted_at=dt.datetime.now(dt.timezone.utc))
         print(f"recorded {run.batch.count()} payments; held back {run.held_back.count()} provider problems; "
               f"file {run.file_path or 'none'}")
     elif args.job == "responses":

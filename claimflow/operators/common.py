@@ -26,14 +26,17 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str,
 
     Rows are range-partitioned on the order, sorted inside each partition, and given a local index;
     the per-partition counts (one small row per partition) are prefix-summed and added back. The
-    order columns must give a total order (ties get an arbitrary but stable order).
+    indexed rows are checkpointed first: range boundaries are sampled anew each time a plan runs, so
+    rows and counts from two runs would not fit together. The order columns must give a total order
+    (ties get an arbitrary but stable order).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = (ranged.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
-              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+              .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+              .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -290,10 +290,33 @@ class BatchRun:
     file_path: str | None
 
 
-def _scheduled_run(batch_runs: DataFrame, d: dt.date):
-    rows = (batch_runs.filter((F.col("batch_date") == F.lit(d)) & (F.col("run_type") == "scheduled"))
-            .orderBy("started_at").select("run_id", "started_at").take(1))
-    return (rows[0]["run_id"], rows[0]["started_at"]) if rows else (f"scheduled__{d:%Y-%m-%d}T14:00:00+00:00", None)
+def _run_start(batch_runs: DataFrame, d: dt.date, run_id: str | None) -> tuple[str, dt.datetime]:
+    """The run's id and the instant it started: run ``run_id``, else the scheduled run of ``d``. A run
+    that the table doesn't have yet is taken to start at its planned time, 14:00 UTC."""
+    wanted = F.col("run_id") == run_id if run_id else F.col("run_type") == "scheduled"
+    rows = (batch_runs.filter((F.col("batch_date") == F.lit(d)) & wanted).orderBy("started_at")
+            .select("run_id", F.unix_micros("started_at").alias("micros")).take(1))
+    if rows and rows[0]["micros"] is not None:
+        return rows[0]["run_id"], dt.datetime.fromtimestamp(rows[0]["micros"] / 1e6, dt.timezone.utc)
+    planned = dt.datetime(d.year, d.month, d.day, 14, tzinfo=dt.timezone.utc)
+    return run_id or f"scheduled__{d:%Y-%m-%d}T14:00:00+00:00", planned
+
+
+def write_recorded_file(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.date = NEW_BATCH_DATE,
+                        company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> str | None:
+    """Write the disbursement file of ``d`` from every payment recorded for that date.
+
+    It replaces an earlier file of the date, so it can be called again, or alone, whenever the file is
+    missing or payments were added. None if nothing is recorded for the date.
+    """
+    t = Tables(spark, tables_dir)
+    recorded = read_payments(spark, payments_store(spark, store_dir, t.path("payments"))).filter(
+        F.col(PAYMENTS_PARTITION) == F.lit(d))
+    # A provider whose bank row is gone fails the file instead of leaving recorded money out of it.
+    banked = recorded.join(claim_ops.first_bank_row(t.provider_bank), "provider_npi", "left")
+    totals = ops.entry_totals(banked).checkpoint()
+    lines = ops.file_lines(ops.sequence_entries(totals), d, company_id, company_name)
+    return write_ach_file(lines, f"{store_dir.rstrip('/')}/outbound", d)
 
 
 def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.date = NEW_BATCH_DATE,
@@ -301,9 +324,8 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
                     company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> BatchRun:
     """Select, record and render the payment batch of ``d``; see the module docstring for the order."""
     t = Tables(spark, tables_dir)
-    default_run, started_at = _scheduled_run(t.batch_runs, d)
-    run_id = run_id or default_run
-    submit_at = submitted_at or started_at or dt.datetime(d.year, d.month, d.day, 14, tzinfo=dt.timezone.utc)
+    run_id, started_at = _run_start(t.batch_runs, d, run_id)
+    submit_at = submitted_at or started_at
     if submit_at.tzinfo is None:
         submit_at = submit_at.replace(tzinfo=dt.timezone.utc)
     batch_id = f"ACH_{d:%Y%m%d}_{run_id[:8]}"
@@ -322,15 +344,14 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
 
     if not claim_ops.duplicate_claims(staged).isEmpty():
         raise RuntimeError(f"batch {batch_id}: a claim id occurs twice; nothing recorded")
-    if staged.isEmpty():
+    earlier = read_payments(spark, payments_path).filter(F.col(PAYMENTS_PARTITION) == F.lit(d))
+    if staged.isEmpty() and earlier.isEmpty():
         return BatchRun(spark.createDataFrame([], schemas.PAYMENTS), held_back, payments_path, None)
     if is_after_cutoff(submit_at):
         raise RuntimeError(f"batch {batch_id}: submission at {submit_at.isoformat()} is at or after the cutoff")
 
     recorded = record_payments(spark, payments_path, submission_records(staged, d, batch_id), run_dir)
-    paid = staged.join(recorded.select("claim_id"), "claim_id", "left_semi")
-    lines = ops.file_lines(ops.sequence_entries(ops.entry_totals(paid)), d, company_id, company_name)
-    file_path = write_ach_file(lines, f"{store_dir.rstrip('/')}/outbound", d)
+    file_path = write_recorded_file(spark, tables_dir, store_dir, d, company_id, company_name)
     return BatchRun(recorded, held_back, payments_path, file_path)
 
 

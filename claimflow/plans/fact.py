@@ -131,24 +131,19 @@ def high_water_mark(spark: SparkSession, target_path: str) -> dt.date | None:
 def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) -> DataFrame:
     """Replace target rows by ``payment_id`` with ``new_rows``, rewriting only touched partitions.
 
-    Touched partitions are the batch dates of the new rows and of the target rows they replace.
+    A payment id contains its batch date, so the touched partitions are the batch dates of the new rows.
     Their new contents are staged first (partitioned by date), then swapped in one date at a time
     in ascending order, so a run stopped midway leaves whole partitions, never a half-written one.
     Returns the target.
     """
     run_dir = new_run_dir(spark, "fact-upsert")
     new_rows = stage(new_rows, f"{run_dir}/new_rows", schemas.PAYMENT_FACT)
-    if not exists(spark, target_path):
-        write_table(new_rows, target_path, [FACT_PARTITION])
-        return read_fact(spark, target_path)
-    target = read_fact(spark, target_path)
-    keys = new_rows.select("payment_id").distinct()
-    replaced_dates = (target.join(keys, "payment_id", "left_semi").select(FACT_PARTITION)
-                      .unionByName(new_rows.select(FACT_PARTITION)).distinct())
-    # One row per batch date: bounded by the calendar, not by the data volume.
-    touched = target.join(F.broadcast(replaced_dates), FACT_PARTITION, "left_semi")
-    staged = f"{run_dir}/partitions"
-    write_table(ops.upsert(touched, new_rows), staged, [FACT_PARTITION])
+    staged, contents = f"{run_dir}/partitions", new_rows
+    if exists(spark, target_path):
+        # One row per batch date: bounded by the calendar, not by the data volume.
+        dates = [r[0] for r in new_rows.select(FACT_PARTITION).distinct().collect()]
+        contents = ops.upsert(read_fact(spark, target_path).filter(F.col(FACT_PARTITION).isin(dates)), new_rows)
+    write_table(contents, staged, [FACT_PARTITION])
     overwrite_partitions_in_order(spark, staged, target_path, FACT_PARTITION, schemas.PAYMENT_FACT)
     return read_fact(spark, target_path)
 

@@ -209,7 +209,7 @@ def replace_report_date(spark: SparkSession, report_path: str, new_rows: DataFra
     """Replace the stored rows of the dates in ``new_rows``; other dates stay; empty changes nothing."""
     overwrite_partitions(new_rows.select(*REPORT_COLUMNS, *[c for c in new_rows.columns if c not in REPORT_COLUMNS]),
                          report_path, [REPORT_PARTITION])
-    return spark.read.parquet(report_path)
+    return read_table(spark, report_path, new_rows.schema)
 
 
 def run_reconciliation(spark: SparkSession, tables_dir: str, report_path: str, d: dt.date = ANSWERED_BATCH_DATE,

@@ -44,9 +44,9 @@ def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table, replacing what is at ``path``."""
+    """Write a whole table, replacing what is at ``path``, partitions absent from ``df`` included."""
     if partition_by:
-        clustered(df, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        clustered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
 

@@ -13,8 +13,8 @@ LEDGER_LINE_COLUMNS = ["page_id", "query_date", "position", "accountingDate", "d
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Ledger pages landed as JSON (one page object per file or per line) with the declared schema."""
-    return spark.read.schema(schemas.LEDGER_PAGES).option("mode", "FAILFAST").json(path)
+    """Ledger pages landed as JSON (one page object, or an array of them, per file) with the declared schema."""
+    return spark.read.schema(schemas.LEDGER_PAGES).option("mode", "FAILFAST").option("multiLine", True).json(path)
 
 
 def ledger_lines(pages: DataFrame) -> DataFrame:

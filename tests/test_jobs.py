@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from claimflow import schemas
 from claimflow.operators import claims as claim_ops
 from claimflow.operators import reconciliation as recon_ops
+from claimflow.operators.common import global_row_number
 from claimflow.plans import disbursement, fact, history, reconciliation, responses
 from claimflow.sinks.tables import write_table
 from claimflow.sources.tables import Tables, read_table
@@ -41,10 +43,69 @@ def test_daily_batch_records_then_writes_one_file_and_a_rerun_adds_nothing(spark
     held = {r.provider_npi for r in run.held_back.collect()}
     assert not providers & held
     again = disbursement.run_daily_batch(spark, sf0001, scratch, D)
-    assert again.batch.count() == 0 and again.file_path is None
+    assert again.batch.count() == 0 and again.file_path == run.file_path
+    assert open(again.file_path.replace("file:", "")).read().splitlines() == lines
     assert read_table(spark, run.payments_path, schemas.PAYMENTS).count() == before + len(batch)
 
 
+def _file_cents(path):
+    return sum(int(line[29:39]) for line in open(path.replace("file:", "")).read().splitlines() if line[0] == "6")
+
+
+def _recorded_cents(spark, path, d=D):
+    rows = read_table(spark, path, schemas.PAYMENTS).filter(F.col("payment_batch_date") == F.lit(d))
+    return int(rows.agg(F.sum("final_payment_amount_usd")).first()[0] * 100)
+
+
+def test_a_stop_between_recording_and_writing_loses_no_payment(spark, sf0001, scratch, monkeypatch):
+    def stopped(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(disbursement, "write_ach_file", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            disbursement.run_daily_batch(spark, sf0001, scratch, D)
+    run = disbursement.run_daily_batch(spark, sf0001, scratch, D)
+    assert run.batch.count() == 0
+    assert _file_cents(run.file_path) == _recorded_cents(spark, run.payments_path) > 0
+
+
+def test_a_second_run_with_late_claims_keeps_the_first_runs_payments_in_the_file(spark, sf0001, scratch):
+    path = disbursement.payments_store(spark, scratch, Tables(spark, sf0001).path("payments"))
+    claims = disbursement.submission_records_query(spark, sf0001, D).orderBy("claim_id").limit(5)
+    disbursement.record_payments(spark, path, claims, f"{scratch}/first")
+    run = disbursement.run_daily_batch(spark, sf0001, scratch, D)
+    assert run.batch.count() > 0
+    assert _file_cents(run.file_path) == _recorded_cents(spark, run.payments_path)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_the_gate_judges_the_given_run_in_any_local_time_zone(spark, zone, monkeypatch):
+    runs = spark.sql("""SELECT * FROM VALUES ('scheduled__a', DATE '2025-11-28', 'scheduled', TIMESTAMP '2025-11-28 14:00:00+00:00'),
+        ('manual__b', DATE '2025-11-28', 'manual', TIMESTAMP '2025-11-28 22:30:00+00:00') t(run_id, batch_date, run_type, started_at)""")
+    monkeypatch.setenv("TZ", zone)
+    time.tzset()
+    try:
+        started = [disbursement._run_start(runs, D, run)[1] for run in (None, "manual__b")]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert started == [ts(2025, 11, 28, 14), dt.datetime(2025, 11, 28, 22, 30, tzinfo=dt.timezone.utc)]
+    assert [disbursement.is_after_cutoff(at) for at in started] == [False, True]
+
+
+def test_replacing_a_table_removes_its_old_partitions(spark, scratch):
+    write_table(spark.range(2).withColumn("p", F.col("id")), f"{scratch}/t", ["p"])
+    write_table(spark.range(1).withColumn("p", F.col("id")), f"{scratch}/t", ["p"])
+    assert spark.read.parquet(f"{scratch}/t").count() == 1
+
+
+def test_row_numbers_of_a_large_wide_table_have_no_gaps_or_repeats(spark, scratch):
+    rows = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.repeat(F.lit("x"), 80).alias("wide"))
+    global_row_number(rows, ["k"], "n", 200).write.parquet(f"{scratch}/numbered")
+    assert spark.read.parquet(f"{scratch}/numbered").agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 300_000, 300_000)
+
+
 def test_submission_after_cutoff_is_refused_before_recording(spark, sf0001, scratch):
     with pytest.raises(RuntimeError, match="cutoff"):
         disbursement.run_daily_batch(spark, sf0001, scratch, D, submitted_at=ts(2025, 11, 28, 22))
