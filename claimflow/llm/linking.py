@@ -58,12 +58,19 @@ def components(links: DataFrame) -> DataFrame:
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """The postings whose key several nodes have; in most tables they are few."""
+    keys = postings.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("key")
+    return postings.join(keys, "key", "left_semi")
+
+
 def link(postings: DataFrame, verify) -> tuple[DataFrame, DataFrame]:
     """Components (node, root) of all verified links between nodes sharing a key, and the links found.
 
     ``verify`` maps candidate pairs (key, a, b, n_a, n_b; a pair may repeat under several keys) to
     the links (a, b) among them.
     """
+    postings = settled(shared_postings(postings))
     near = settled(verify(centre_pairs(postings)))
     roots = components(near)
     far = settled(verify(open_pairs(postings, roots)))
