@@ -111,7 +111,7 @@ def line_classes(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_C
     occurrences = settled(lines_of(docs).select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("n")))
     distinct = lines_of(docs).select("line").filter(F.length("line") >= least_chars)
     hashed = distinct.select(F.xxhash64("line").alias("node"), F.length("line").alias("n"), segment_keys(F.col("line"), edits).alias("keys"))
-    postings = hashed.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), "node", "n")
+    postings = hashed.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), "node", "n", F.lit(0).alias("rank"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         candidates = settled(pairs.filter(F.abs(F.col("n_a") - F.col("n_b")) <= edits).select("a", "b").distinct())

@@ -1,39 +1,49 @@
 """Similarity links between nodes that share keys, without forming all pairs of a large group.
 
-Nodes that share a key are first paired with the key's smallest node only. The links found this way
-join most near copies, so what is left to compare are pairs from different components: each node
-outside a key's largest component against the key's other nodes. No pair that could join two
-components is left out, and a key whose nodes are all joined costs nothing more.
+Nodes that share a key are first paired with the key's centre only, its most typical node. The links
+found this way join most near copies, so what is left to compare are pairs from different
+components: each node outside a key's largest component against the key's other nodes. No pair that
+could join two components is left out, and a key whose nodes are all joined costs nothing more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.texts import settled
 
 
-def centre_pairs(postings: DataFrame) -> DataFrame:
-    """``postings`` (key, node, n) to pairs (key, a, b, n_a, n_b) of every node with its key's smallest."""
-    centres = postings.groupBy("key").agg(F.min(F.struct("node", "n")).alias("c"), F.max("node").alias("last")).filter(
-        F.col("c.node") < F.col("last")).select("key", F.col("c.node").alias("b"), F.col("c.n").alias("n_b"))
-    return postings.join(centres, "key").filter("node != b").select(
-        "key", F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b")
+def around_centres(postings: DataFrame) -> DataFrame:
+    """``postings`` (key, node, n, rank) to (key, node, n, centre, n_centre) for keys that several nodes
+    have. The centre is the node of the lowest rank and has no row of its own."""
+    centres = postings.groupBy("key").agg(F.min(F.struct("rank", "node", "n")).alias("c"), F.min("node").alias("least"), F.max("node").alias("most"))
+    shared = centres.filter("least < most").select("key", F.col("c.node").alias("centre"), F.col("c.n").alias("n_centre"))
+    return postings.join(shared, "key").filter("node != centre").select("key", "node", "n", "centre", "n_centre")
 
 
-def open_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs (key, a, b, n_a, n_b) that share a key and lie in different components of ``roots``."""
-    known = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def ordered_pair(x: str, n_x: str, y: str, n_y: str) -> list[Column]:
+    """Columns a, b, n_a, n_b of a pair of nodes and their sizes, the larger node first."""
+    larger = F.col(x) > F.col(y)
+    return [F.greatest(x, y).alias("a"), F.least(x, y).alias("b"),
+            F.when(larger, F.col(n_x)).otherwise(F.col(n_y)).alias("n_a"), F.when(larger, F.col(n_y)).otherwise(F.col(n_x)).alias("n_b")]
+
+
+def still_apart(around: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``around_centres`` whose key's nodes lie in several components, with each node's
+    ``root`` and ``main``, the root of the key's largest component."""
+    known = around.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     largest = known.groupBy("key", "root").agg(F.count(F.lit(1)).alias("size")).groupBy("key").agg(
         F.max_by("root", F.struct("size", "root")).alias("main"), F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts")
-    live = settled(known.join(largest, "key"))
-    a = live.filter("root != main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    b = live.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "main")
-    return a.join(b, "key").filter("root_a != root_b and (root_b = main or a < b)").select(
-        "key", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"),
-        F.when(F.col("a") > F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-        F.when(F.col("a") > F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b"))
+    return known.join(largest, "key")
+
+
+def open_pairs(apart: DataFrame) -> DataFrame:
+    """Pairs (key, a, b, n_a, n_b) of ``still_apart`` that share a key and lie in different components."""
+    apart = settled(apart)
+    x = apart.filter("root != main").select("key", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("root").alias("root_x"))
+    y = apart.select("key", F.col("node").alias("y"), F.col("n").alias("n_y"), F.col("root").alias("root_y"), "main")
+    return x.join(y, "key").filter("root_x != root_y and (root_y = main or x < y)").select("key", *ordered_pair("x", "n_x", "y", "n_y"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -58,21 +68,17 @@ def components(links: DataFrame) -> DataFrame:
             F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
-def shared_postings(postings: DataFrame) -> DataFrame:
-    """The postings whose key several nodes have; in most tables they are few."""
-    keys = postings.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("key")
-    return postings.join(keys, "key", "left_semi")
-
-
-def link(postings: DataFrame, verify) -> tuple[DataFrame, DataFrame]:
+def link(postings: DataFrame, verify, verify_apart=None) -> tuple[DataFrame, DataFrame]:
     """Components (node, root) of all verified links between nodes sharing a key, and the links found.
 
     ``verify`` maps candidate pairs (key, a, b, n_a, n_b; a pair may repeat under several keys) to
-    the links (a, b) among them.
+    the links (a, b) among them. ``verify_apart`` maps the rows of ``still_apart`` to the links between
+    their components; without it, all pairs of different components that share a key are verified.
     """
-    postings = settled(shared_postings(postings))
-    near = settled(verify(centre_pairs(postings)))
+    around = settled(around_centres(postings))
+    near = settled(verify(around.select("key", *ordered_pair("node", "n", "centre", "n_centre"))))
     roots = components(near)
-    far = settled(verify(open_pairs(postings, roots)))
+    apart = still_apart(around, roots)
+    far = settled(verify_apart(apart) if verify_apart else verify(open_pairs(apart)))
     links = near.union(far)
     return (roots if far.isEmpty() else components(links)), links
