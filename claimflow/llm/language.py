@@ -72,7 +72,8 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_c
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = labelled.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = settled(labelled.join(sizes, F.col("lang") == F.col("of")).filter(place * F.col("n") < per_language)
+    # The sizes hold one number per language; the model, which goes to every task too, holds far more.
+    sample = settled(labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).filter(place * F.col("n") < per_language)
                      .select("lang", "text").distinct())
 
     def document_frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
