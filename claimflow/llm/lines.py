@@ -4,6 +4,9 @@ A line is split into one segment more than the edits allowed, so a line within t
 at least one of its segments unchanged, nearly at the same place. Lines are indexed by length and
 segment, and probe the index with the few substrings that can match; candidates are verified by an
 edit distance that follows only the diagonals near the main one, all at once as bits of a number.
+
+Where many lines share a segment but are not alike, as lines made from one pattern do, they are split
+again into many more segments, all but one of which must then match.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from claimflow.llm.texts import SPACES, let, read, settled
 
 EDITS = 1
 LEAST_CHARS = 40  # shorter lines repeat only when equal
+FINE_PARTS = 16
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -43,6 +47,18 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
+def surrounding_keys(line: Column, parts: int = FINE_PARTS) -> Column:
+    """For lines one edit apart: the text around each of ``parts`` segments, of which lines that close
+    have one in common. The text before a segment counts from the line's start, the text after it
+    from the line's end, so a longer line finds lines that lack one of its characters."""
+    def around(length: Column, i: Column) -> Column:
+        start, end = (F.floor(length * (i + k) / parts).cast("int") for k in (0, 1))
+        return F.xxhash64(length, i, F.left(line, start), F.right(line, length - end))
+
+    segments = F.sequence(F.lit(0), F.lit(parts - 1))
+    return F.concat(*[F.transform(segments, lambda i, less=less: around(F.length(line) - less, i)) for less in (0, 1)])
+
+
 def differing_parts(a: Column, b: Column) -> Column:
     """``a`` and ``b`` without most of what they begin and end with in common, which costs no edits."""
     sizes = F.array(*[F.lit(1 << k) for k in range(16, 2, -1)])
@@ -110,18 +126,29 @@ def line_classes(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_C
     """
     occurrences = settled(lines_of(docs).select("doc_id", "line_no", F.xxhash64("line").alias("node"), F.length("line").alias("n")))
     distinct = lines_of(docs).select("line").filter(F.length("line") >= least_chars)
-    hashed = distinct.select(F.xxhash64("line").alias("node"), F.length("line").alias("n"), segment_keys(F.col("line"), edits).alias("keys"))
-    postings = hashed.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), "node", "n", F.lit(0).alias("rank"))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        candidates = settled(pairs.filter(F.abs(F.col("n_a") - F.col("n_b")) <= edits).select("a", "b").distinct())
-        nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        texts = settled(distinct.withColumn("node", F.xxhash64("line")).join(nodes, "node", "left_semi").dropDuplicates(["node"]))
-        return (candidates.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
-                .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
-
-    roots, _ = link(postings, verify)
+
+    def postings(lines: DataFrame, keys: Column) -> DataFrame:
+        hashed = lines.select(F.xxhash64("line").alias("node"), F.length("line").alias("n"), keys.alias("keys"))
+        return hashed.distinct().select(F.explode("keys").alias("key"), "node", "n", F.lit(0).alias("rank"))
+
+    def texts_of(nodes: DataFrame, lines: DataFrame) -> DataFrame:
+        return settled(lines.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi").distinct())
+
+    def verify_in(lines: DataFrame):
+        def verify(pairs: DataFrame) -> DataFrame:
+            candidates = settled(pairs.filter(F.abs(F.col("n_a") - F.col("n_b")) <= edits).select("a", "b").distinct())
+            texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines)
+            return (candidates.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
+                    .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
+                    .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
+
+        return verify
+
+    def verify_apart(apart: DataFrame) -> DataFrame:
+        lines = texts_of(apart.select("node").distinct(), distinct)
+        return link(postings(lines, surrounding_keys(F.col("line"))), verify_in(lines))[1]
+
+    roots, _ = link(postings(distinct, segment_keys(F.col("line"), edits)), verify_in(distinct), verify_apart if edits == 1 else None)
     classed = occurrences.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
     firsts = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "line_no")).alias("least")).filter("size > 1")
     return classed.join(firsts, "class_id").select(

@@ -140,3 +140,20 @@ def test_banded_edit_distance_equals_the_full_one(spark, edits):
         pairs.append(("".join(a), "".join(b)))
     table = spark.createDataFrame(pairs, "a string, b string")
     assert table.filter(lines.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
+
+
+def test_lines_of_one_pattern_form_the_classes_that_all_pairs_give(spark):
+    texts = [f"Order {i * 7919 % 4096:04x} was sent from the warehouse on day {i * 31 % 300} of this year" for i in range(400)]
+    texts += [texts[0] + ".", texts[1][1:], texts[2].replace("warehouse", "ware house"), texts[3].replace("sent", "send")]
+    found = lines.line_classes(_docs(spark, texts)).select("doc_id", "class_id")
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, line string")
+    close = table.alias("x").join(table.alias("y"), F.expr("x.id < y.id and levenshtein(x.line, y.line) <= 1")).select("x.id", "y.id").collect()
+    root = list(range(len(texts)))
+    for a, b in close:
+        root = [root[a] if r == root[b] else r for r in root]
+    expected, got = {}, {}
+    for i, r in enumerate(root):
+        expected.setdefault(r, set()).add(i)
+    for r in found.collect():
+        got.setdefault(r.class_id, set()).add(r.doc_id)
+    assert sorted(map(sorted, got.values())) == sorted(sorted(c) for c in expected.values() if len(c) > 1)
