@@ -91,11 +91,10 @@ def latest_decision(adjudications: DataFrame, provider_bank: DataFrame, payments
 
     Because routing and account come last in the tie-break, the winner is the newest decision
     paired with its provider's first bank row; joining one bank row per provider therefore gives
-    the same rows without multiplying decisions. The unpaid anti join shuffles on claim_id and the
-    window reuses that partitioning.
+    the same rows without multiplying decisions. Paid claims, most of the history, are dropped before
+    the join with bank details, which may move rows by provider.
     """
-    banked = payable_decisions(adjudications, d).join(first_bank_row(provider_bank), "provider_npi", "inner")
-    candidates = unpaid(banked, payments)
+    candidates = unpaid(payable_decisions(adjudications, d), payments).join(first_bank_row(provider_bank), "provider_npi", "inner")
     return newest_per_key(candidates, "claim_id", decision_order(with_bank=True)).select(*BANKED_COLUMNS)
 
 

@@ -30,7 +30,7 @@ from claimflow.operators.common import global_row_number
 from claimflow.plans import NEW_BATCH_DATE
 from claimflow.plans import claims as claim_sql
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import append_rows, exists, insert_new, overwrite_partitions, stage, write_table
+from claimflow.sinks.tables import append_rows, create_table, exists, finish_swaps, insert_new, overwrite_partitions, stage
 from claimflow.sinks.text import write_single_text_file
 from claimflow.sources.tables import Tables, read_table
 
@@ -242,10 +242,13 @@ def processing_date_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payments_store(spark: SparkSession, store_dir: str, landed_payments: str) -> str:
-    """The writable payments table of a store folder, created from the landed table on first use."""
+    """The writable payments table of a store folder, created from the landed table on first use. Swaps
+    that a stopped job left are finished first."""
     path = f"{store_dir.rstrip('/')}/payments"
-    if not exists(spark, path):
-        write_table(read_table(spark, landed_payments, schemas.PAYMENTS), path, [PAYMENTS_PARTITION])
+    if exists(spark, path):
+        finish_swaps(spark, path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
+    else:
+        create_table(read_table(spark, landed_payments, schemas.PAYMENTS), path, [PAYMENTS_PARTITION])
     return path
 
 

@@ -12,7 +12,7 @@ from claimflow.functions.keys import payment_id as payment_key
 from claimflow.operators import fact as ops
 from claimflow.operators import monitoring
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import exists, overwrite_partitions_in_order, partition_values, stage, write_table
+from claimflow.sinks.tables import discard, exists, overwrite_partitions_in_order, partition_values, stage, write_table
 from claimflow.sources.tables import Tables, read_table
 
 FACT_PARTITION = "payment_batch_date"
@@ -145,6 +145,7 @@ def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) ->
         contents = ops.upsert(read_fact(spark, target_path).filter(F.col(FACT_PARTITION).isin(dates)), new_rows)
     write_table(contents, staged, [FACT_PARTITION])
     overwrite_partitions_in_order(spark, staged, target_path, FACT_PARTITION, schemas.PAYMENT_FACT)
+    discard(spark, run_dir)
     return read_fact(spark, target_path)
 
 

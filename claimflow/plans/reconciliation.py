@@ -14,7 +14,7 @@ from claimflow.operators import monitoring
 from claimflow.operators import reconciliation as ops
 from claimflow.plans import ANSWERED_BATCH_DATE, SUMMARY_BATCH_DATE
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import overwrite_partitions, stage
+from claimflow.sinks.tables import discard, overwrite_partitions, stage
 from claimflow.sources.ledger import ledger_lines
 from claimflow.sources.tables import Tables, read_table
 
@@ -220,8 +220,10 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, report_path: str, d
     """
     payments, lines = reconciliation_inputs(spark, tables_dir)
     rows = stamp(ops.reconcile(payments, lines, d, statuses), "reconciled_at", at or dt.datetime.now(dt.timezone.utc))
-    staged = stage(rows, f"{new_run_dir(spark, f'reconcile-{d:%Y%m%d}')}/report")
+    run_dir = new_run_dir(spark, f"reconcile-{d:%Y%m%d}")
+    staged = stage(rows, run_dir)
     replace_report_date(spark, report_path, staged)
+    discard(spark, run_dir)
     return (read_table(spark, report_path, staged.schema).filter(F.col(REPORT_PARTITION) == F.lit(d))
             .select(*REPORT_COLUMNS, "reconciled_at"))
 

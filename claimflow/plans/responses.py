@@ -14,7 +14,7 @@ from claimflow.operators import responses as ops
 from claimflow.plans import ANSWERED_BATCH_DATE, NEW_BATCH_DATE
 from claimflow.plans.disbursement import PAYMENTS_PARTITION, payments_store, read_payments
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import overwrite_partitions, stage
+from claimflow.sinks.tables import discard, overwrite_partitions, stage, swap_partitions
 from claimflow.sources import responses as src
 from claimflow.sources.tables import Tables
 
@@ -175,20 +175,18 @@ def late_response_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_to_store(spark: SparkSession, payments_path: str, confirmations: DataFrame, rejections: DataFrame,
-                   d: dt.date, batch_id: str, run_dir: str) -> DataFrame:
+                   d: dt.date, batch_id: str) -> DataFrame:
     """Apply one batch date's entries to the stored payments, rewriting only touched partitions.
 
     Only payments of ``batch_id`` can change, so only the batch-date partitions holding them are
-    recomputed and swapped; the new partitions are staged first so that the overwrite never reads
-    the files it replaces.
+    recomputed and swapped.
     """
     payments = read_payments(spark, payments_path)
     of_batch = payments.filter(F.col("ach_batch_id") == F.lit(batch_id))
     touched_dates = of_batch.select(PAYMENTS_PARTITION).distinct()
     in_touched = payments.join(F.broadcast(touched_dates), PAYMENTS_PARTITION, "left_semi")
-    updated = stage(ops.apply_responses(in_touched, confirmations, rejections, d, batch_id),
-                    f"{run_dir}/updated", schemas.PAYMENTS)
-    overwrite_partitions(updated, payments_path, [PAYMENTS_PARTITION])
+    swap_partitions(ops.apply_responses(in_touched, confirmations, rejections, d, batch_id),
+                    payments_path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
     return read_payments(spark, payments_path)
 
 
@@ -206,4 +204,6 @@ def processor_response_apply(spark: SparkSession, tables_dir: str, d: dt.date =
     conf = stage(conf, f"{run_dir}/confirmations")
     rej = stage(rej, f"{run_dir}/rejections")
     overwrite_partitions(ops.manual_review(rej), f"{store}/manual_review", ["batch_date"])
-    return apply_to_store(spark, path, conf, rej, d, batch_id or names.scheduled_batch_id(d), run_dir)
+    updated = apply_to_store(spark, path, conf, rej, d, batch_id or names.scheduled_batch_id(d))
+    discard(spark, run_dir)
+    return updated

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,56 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
      .partitionBy(*partition_by).parquet(path))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a staged copy that the calling job made itself and needs no more."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, jpath = hadoop_fs(spark, path)
+    fs.create(jpath).close()
+
+
+def swap_partitions(df: DataFrame, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
+    """Replace the partitions present in ``df`` so that a stop midway loses no rows.
+
+    Replacing a partition removes its old files before the new ones are in place, so all new rows are
+    first written below ``<path>.swaps``. They are removed once swapped in; after a stop,
+    ``finish_swaps`` swaps them in again. ``df`` may read the partitions that it replaces.
+    """
+    spark, copy = df.sparkSession, f"{path.rstrip('/')}.swaps/{uuid.uuid4().hex}"
+    rows = stage(df, copy, schema)
+    _mark(spark, f"{copy}/_READY")
+    overwrite_partitions(rows, path, partition_by)
+    discard(spark, copy)
+
+
+def finish_swaps(spark: SparkSession, path: str, partition_by: Sequence[str], schema: T.StructType) -> None:
+    """Finish the swaps of the table at ``path`` that a stopped job left; call before reading or writing.
+
+    The table has one writer at a time, so nothing newer can be replaced. A finished copy is marked and
+    stays, as it belongs to the stopped job.
+    """
+    fs, folder = hadoop_fs(spark, f"{path.rstrip('/')}.swaps")
+    if not fs.exists(folder):
+        return
+    for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
+        copy = status.getPath().toString()
+        if exists(spark, f"{copy}/_READY") and not exists(spark, f"{copy}/_DONE"):
+            overwrite_partitions(read_table(spark, copy, schema), path, partition_by)
+            _mark(spark, f"{copy}/_DONE")
+
+
+def create_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write a new table that appears at ``path`` only when it is whole."""
+    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    write_table(df, fresh, partition_by)
+    fs, source = hadoop_fs(df.sparkSession, fresh)
+    if not fs.rename(source, hadoop_fs(df.sparkSession, path)[1]):
+        raise RuntimeError(f"cannot move {fresh} to {path}")
+
+
 def partition_values(spark: SparkSession, path: str, partition_col: str) -> list[str]:
     """Values of a single-level partitioned table, read from its folder names (no Spark job)."""
     fs, jpath = hadoop_fs(spark, path)

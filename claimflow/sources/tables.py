@@ -8,6 +8,7 @@ do not move to the end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from claimflow import schemas
 from claimflow.session import prepare
@@ -42,7 +43,12 @@ class Tables:
         raise AttributeError(name)
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def limited(reader: DataStreamReader, max_files_per_trigger: int | None) -> DataStreamReader:
+    """``reader`` with at most so many files per micro-batch; None takes all new files at once."""
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet with ``schema``; ``path`` is a landing folder or one file in a folder.
 
     For a single file the stream watches its folder and admits only that file name.
@@ -50,7 +56,7 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = limited(spark.readStream.schema(schema), max_files_per_trigger)
     if fs.exists(jpath) and not fs.getFileStatus(jpath).isDirectory():
         reader = reader.option("pathGlobFilter", jpath.getName())
         path = jpath.getParent().toString()

@@ -18,8 +18,6 @@ file. No keyed streaming state is needed; the received files are the state, on s
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +26,9 @@ from claimflow.operators import monitoring
 from claimflow.operators import responses as ops
 from claimflow.plans.disbursement import PAYMENTS_PARTITION, payments_store, read_payments
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import overwrite_partitions, stage
+from claimflow.sinks.tables import discard, finish_swaps, overwrite_partitions, stage, swap_partitions
 from claimflow.sources import responses as src
-from claimflow.sources.tables import Tables, read_stream
+from claimflow.sources.tables import Tables, limited, read_stream
 
 RECEIVED_SCHEMA = "file_name string, landed_at timestamp, " \
                   "settled_claims array<struct<claim_id:string,settlement_date:date>>, " \
@@ -39,7 +37,7 @@ RECEIVED_SCHEMA = "file_name string, landed_at timestamp, " \
 
 
 def response_file_stream(spark: SparkSession, settlement_path: str, rejection_path: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Both response file sources as one stream of file rows with a ``kind`` column."""
     settled = (read_stream(spark, settlement_path, schemas.SETTLEMENT_FILES, max_files_per_trigger)
                .withColumn("kind", F.lit("SETTLEMENT")))
@@ -48,7 +46,7 @@ def response_file_stream(spark: SparkSession, settlement_path: str, rejection_pa
     return settled.unionByName(rejected, allowMissingColumns=True)
 
 
-def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON response documents under ``<root>/confirmations/<date>/`` and ``<root>/rejections/<date>/``
     as one stream of file rows; the file's path below the root is its name and its modification
     time its landing time. Malformed JSON fails the micro-batch.
@@ -56,8 +54,8 @@ def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per
     root = landing_root.rstrip("/")
 
     def one(folder: str, document, kind: str) -> DataFrame:
-        docs = (spark.readStream.schema(document).option("multiLine", "true").option("mode", "FAILFAST")
-                .option("maxFilesPerTrigger", max_files_per_trigger).json(f"{root}/{folder}/*/*.json"))
+        reader = spark.readStream.schema(document).option("multiLine", "true").option("mode", "FAILFAST")
+        docs = limited(reader, max_files_per_trigger).json(f"{root}/{folder}/*/*.json")
         name = F.regexp_extract(F.col("_metadata.file_path"), rf"({folder}/[^/]+/[^/]+)$", 1)
         return docs.select(name.alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
                            *document.fieldNames(), F.lit(kind).alias("kind"))
@@ -69,11 +67,10 @@ def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per
 class ResponseApplier:
     """``foreachBatch`` function applying each micro-batch of response files to stored payments."""
 
-    def __init__(self, payments_path: str, received_path: str, batch_ids: DataFrame, work_dir: str):
+    def __init__(self, payments_path: str, received_path: str, batch_ids: DataFrame):
         self.payments_path = payments_path
         self.received_path = received_path
         self.batch_ids = batch_ids
-        self.work_dir = work_dir
 
     def _keyed(self, entries: DataFrame) -> DataFrame:
         """Entries with the batch id their date applies to; dates without a successful run drop out."""
@@ -98,25 +95,24 @@ class ResponseApplier:
         ids = self.batch_ids.filter(F.col("batch_date").isin(touched)).select("ach_batch_id")
         dates = payments.join(F.broadcast(ids), "ach_batch_id", "left_semi").select(PAYMENTS_PARTITION).distinct()
         in_touched = payments.join(F.broadcast(dates), PAYMENTS_PARTITION, "left_semi")
-        updated = stage(ops.apply_keyed_responses(in_touched, conf, rej),
-                        f"{self.work_dir}/updated/{micro_batch}-{uuid.uuid4().hex[:12]}", schemas.PAYMENTS)
-        overwrite_partitions(updated, self.payments_path, [PAYMENTS_PARTITION])
+        swap_partitions(ops.apply_keyed_responses(in_touched, conf, rej), self.payments_path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
 
 
 def run_response_stream(spark: SparkSession, settlement_path: str, rejection_path: str, batch_runs: DataFrame,
-                        payments_path: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                        payments_path: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every response file row available now, then stop; returns the stored payments.
 
     ``state_dir`` holds the checkpoint and the received files; rerunning with the same folder
     resumes after the last completed micro-batch. Both landing folders must exist, even before
-    their first file.
+    their first file. By default one micro-batch takes all new files, so each batch date's payments
+    are rewritten once a run; ``max_files_per_trigger`` bounds a very large backlog.
     """
     files = response_file_stream(spark, settlement_path, rejection_path, max_files_per_trigger)
     return apply_stream(spark, files, batch_runs, payments_path, state_dir)
 
 
 def run_landed_document_stream(spark: SparkSession, landing_root: str, batch_runs: DataFrame, payments_path: str,
-                               state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+                               state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same job over landed JSON documents instead of collected file tables."""
     files = landed_document_stream(spark, landing_root, max_files_per_trigger)
     return apply_stream(spark, files, batch_runs, payments_path, state_dir)
@@ -125,12 +121,14 @@ def run_landed_document_stream(spark: SparkSession, landing_root: str, batch_run
 def apply_stream(spark: SparkSession, files: DataFrame, batch_runs: DataFrame, payments_path: str,
                  state_dir: str) -> DataFrame:
     """Run a stream of response file rows through ``ResponseApplier`` until it has caught up."""
-    batch_ids = stage(monitoring.first_successful_runs(batch_runs), new_run_dir(spark, "batch-ids"))
-    applier = ResponseApplier(payments_path, f"{state_dir}/received", batch_ids, state_dir)
+    finish_swaps(spark, payments_path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
+    run_dir = new_run_dir(spark, "batch-ids")
+    applier = ResponseApplier(payments_path, f"{state_dir}/received", stage(monitoring.first_successful_runs(batch_runs), run_dir))
     query = (files.writeStream.foreachBatch(applier)
              .option("checkpointLocation", f"{state_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    discard(spark, run_dir)
     return read_payments(spark, payments_path)
 
 

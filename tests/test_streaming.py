@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+
+import pytest
 
 from claimflow import schemas
 from claimflow.operators import responses as ops
+from claimflow.sinks import tables
 from claimflow.sinks.tables import write_table
 from claimflow.sources import responses as src
+from claimflow.streaming import responses as response_stream
 from claimflow.sources.tables import read_table
 from claimflow.streaming.readiness import pending_by_date, run_readiness_stream
 from claimflow.streaming.responses import run_response_stream
@@ -183,3 +188,32 @@ def test_each_intermediate_state_equals_the_batch_over_files_landed_so_far(spark
         batch = {r.claim_id: (r.payment_status, r.settlement_date, r.rejection_reason)
                  for r in ops.apply_responses(paid, conf, rej, D, B).collect()}
         assert _state(spark, path) == batch, f"after {k} files"
+
+
+def test_many_files_of_one_date_rewrite_its_payments_once(spark, scratch, monkeypatch):
+    _, path, runs = _setup(spark, scratch)
+    conf_dir, rej_dir = f"{scratch}/in/confirmations", f"{scratch}/in/rejections"
+    files = [(CONF.format(i), ts(2025, 11, 28), [(f"C{i % 3 + 1}", dt.date(2025, 11, 28))]) for i in range(50)]
+    settlement_files(spark, files).repartition(50).write.parquet(conf_dir)
+    _land(rejection_files(spark, [(REJ.format(0), ts(2025, 11, 28), [("C3", "REJ-77")])]), rej_dir)
+    swaps, swap = [], response_stream.swap_partitions
+    monkeypatch.setattr(response_stream, "swap_partitions", lambda *args: swaps.append(swap(*args)))
+    run_response_stream(spark, conf_dir, rej_dir, runs, path, f"{scratch}/state")
+    assert len(swaps) == 1
+    assert {k: v[0] for k, v in _state(spark, path).items()} == {"C1": "SETTLED", "C2": "SETTLED", "C3": "REJECTED"}
+
+
+def test_a_stop_during_a_partition_swap_loses_no_payment(spark, scratch, monkeypatch):
+    paid, path, _ = _setup(spark, scratch)
+
+    def stopped(df, path, partition_by):
+        shutil.rmtree(f"{path}/payment_batch_date={D}")  # the old files go before the new ones are in place
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "overwrite_partitions", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            tables.swap_partitions(read_table(spark, path, schemas.PAYMENTS), path, ["payment_batch_date"], schemas.PAYMENTS)
+    for _ in range(2):
+        tables.finish_swaps(spark, path, ["payment_batch_date"], schemas.PAYMENTS)
+        assert set(_state(spark, path)) == {"C1", "C2", "C3"}
