@@ -131,24 +131,23 @@ def line_classes(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_C
         hashed = lines.select(F.xxhash64("line").alias("node"), F.length("line").alias("n"), keys.alias("keys"))
         return hashed.distinct().select(F.explode("keys").alias("key"), "node", "n", F.lit(0).alias("rank"))
 
-    def texts_of(nodes: DataFrame, lines: DataFrame) -> DataFrame:
-        return settled(lines.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi").distinct())
-
-    def verify_in(lines: DataFrame):
-        def verify(pairs: DataFrame) -> DataFrame:
-            candidates = settled(pairs.filter(F.abs(F.col("n_a") - F.col("n_b")) <= edits).select("a", "b").distinct())
-            texts = texts_of(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), lines)
-            return (candidates.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
-                    .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
-                    .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
-
-        return verify
+    texts = None
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        nonlocal texts
+        candidates = settled(pairs.filter(F.abs(F.col("n_a") - F.col("n_b")) <= edits).select("a", "b").distinct())
+        if texts is None:  # The first pairs hold every line that shares a segment; later ones are among these.
+            nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            texts = settled(distinct.select(F.xxhash64("line").alias("node"), "line").join(nodes, "node", "left_semi").distinct())
+        return (candidates.join(texts.select(F.col("node").alias("a"), F.col("line").alias("line_a")), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("line").alias("line_b")), "b")
+                .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)).select("a", "b"))
 
     def verify_apart(apart: DataFrame) -> DataFrame:
-        lines = texts_of(apart.select("node").distinct(), distinct)
-        return link(postings(lines, surrounding_keys(F.col("line"))), verify_in(lines))[1]
+        lines = texts.join(apart.select("node").distinct(), "node", "left_semi")
+        return link(postings(lines, surrounding_keys(F.col("line"))), verify)[1]
 
-    roots, _ = link(postings(distinct, segment_keys(F.col("line"), edits)), verify_in(distinct), verify_apart if edits == 1 else None)
+    roots, _ = link(postings(distinct, segment_keys(F.col("line"), edits)), verify, verify_apart if edits == 1 else None)
     classed = occurrences.join(roots, "node", "left").withColumn("class_id", F.coalesce("root", "node"))
     firsts = classed.groupBy("class_id").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "line_no")).alias("least")).filter("size > 1")
     return classed.join(firsts, "class_id").select(
