@@ -9,6 +9,7 @@ ends counts as a decided neighbour, so a short line belongs to the region it sta
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -24,6 +25,9 @@ BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 CONTENT = {"article", "main"}
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Open blocks that a start tag ends, as their own end tags may be left out; any other block ends a p.
+ENDED = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"},
+         "tr": {"p", "td", "th", "tr"}} | dict.fromkeys(("thead", "tbody", "tfoot"), {"p", "td", "th", "tr", "thead", "tbody", "tfoot"})
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Class, id or role words of page furniture.
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
@@ -55,6 +59,7 @@ class PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[Region] = []
+        self.count = Counter()  # open blocks by tag
         self.blocks: list[Block] = []
         self.skipped, self.links, self.fresh = "", 0, True
 
@@ -73,8 +78,16 @@ class PageReader(HTMLParser):
             self.handle_data(" ")
         if tag in BLOCKS:
             self.fresh = True
+            while self.open and self.open[-1].tag in ENDED.get(tag, {"p"}):
+                self.close_block()
             if tag not in VOID:
                 self.open.append(Region(tag, self.judge(tag, attrs)))
+                self.count[tag] += 1
+
+    def close_block(self) -> str:
+        tag = self.open.pop().tag
+        self.count[tag] -= 1
+        return tag
 
     def judge(self, tag: str, attrs) -> bool | None:
         """What the markup says of a region: furniture stays so inside, content until furniture begins."""
@@ -94,8 +107,8 @@ class PageReader(HTMLParser):
             self.links = max(0, self.links - 1)
         if tag in BLOCKS:
             self.fresh = True
-            if any(r.tag == tag for r in self.open[-64:]):
-                while self.open.pop().tag != tag:
+            if self.count[tag]:
+                while self.close_block() != tag:
                     pass
 
     def handle_data(self, data):

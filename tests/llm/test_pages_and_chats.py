@@ -13,6 +13,12 @@ def test_main_text_leaves_page_furniture_out():
     assert [extraction.main_text(x) for x in (None, "", "<p", "<article><p>cut o")] == ["", "", "", "cut o"]
 
 
+def test_blocks_without_end_tags_end_with_their_parent():
+    menu = "<nav><ul>" + "<li>Entry<p>more" * 200 + "</ul></nav>"
+    assert extraction.main_text(f"{menu}<article><p>Text<table><tr><td>a<td>b<tr><td>c</table>End</article>") == "Text\n\na\n\nb\n\nc\n\nEnd"
+    assert extraction.main_text("<article><ul><li class=ad>Buy<li>Text<ul><li>Inner</ul></ul></article>") == "Text\n\nInner"
+
+
 def test_rules_fit_subdomains_and_the_longest_wins(spark):
     pages = ["https://www.Example.NET/en/1?x", "https://example.net/fr/1", "http://a.org/fr/", "http://b.example.com/de/x#y",
              "http://notexample.com/de/", "no scheme", None, "http://x.net"]
