@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from claimflow.llm.quality import STOP_WORDS
 from claimflow.llm.texts import read
 
-SKIPPED = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
+SKIPPED = {"script", "style", "noscript", "template", "title", "iframe", "object", "svg", "canvas", "select", "textarea", "button"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "dialog", "menu"}
 CONTENT = {"article", "main"}
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer
@@ -28,6 +28,7 @@ BLOCKS = set("""address article aside blockquote body center dd details dialog d
 #: Open blocks that a start tag ends, as their own end tags may be left out; any other block ends a p.
 ENDED = {"li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "td": {"p", "td", "th"}, "th": {"p", "td", "th"},
          "tr": {"p", "td", "th", "tr"}} | dict.fromkeys(("thead", "tbody", "tfoot"), {"p", "td", "th", "tr", "thead", "tbody", "tfoot"})
+IN_HEAD = SKIPPED - {"iframe", "object", "svg", "canvas", "select", "textarea", "button"} | {"base", "link", "meta"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Class, id or role words of page furniture.
 FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
@@ -60,6 +61,8 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[Region] = []
         self.count = Counter()  # open blocks by tag
+        self.within = Counter()  # blocks opened inside the skipped element
+        self.head = False
         self.blocks: list[Block] = []
         self.skipped, self.links, self.fresh = "", 0, True
 
@@ -67,10 +70,16 @@ class PageReader(HTMLParser):
         return self.open[-1].good if self.open else None
 
     def handle_starttag(self, tag, attrs):
+        if self.head and (tag == "body" or not self.skipped and tag not in IN_HEAD):
+            self.head, self.skipped = False, ""
         if self.skipped:
+            self.within[tag] += tag in BLOCKS
             return
+        if tag == "head":
+            self.head = True
         if tag in SKIPPED:
-            self.skipped, self.fresh = tag, self.fresh or tag in BLOCKS
+            self.skipped = tag
+            self.within.clear()
             return
         if tag == "a":
             self.links += 1
@@ -100,9 +109,15 @@ class PageReader(HTMLParser):
         return False if named else around
 
     def handle_endtag(self, tag):
+        if tag == "head" and self.head:
+            self.head, self.skipped = False, ""
         if self.skipped:
-            self.skipped = "" if tag == self.skipped else self.skipped
-            return
+            around = not self.within[tag] and self.count[tag] > 0
+            self.within[tag] -= self.within[tag] > 0
+            if tag == self.skipped or around:
+                self.skipped = ""
+            if not around:
+                return
         if tag == "a":
             self.links = max(0, self.links - 1)
         if tag in BLOCKS:
@@ -112,8 +127,9 @@ class PageReader(HTMLParser):
                     pass
 
     def handle_data(self, data):
-        if self.skipped:
+        if self.skipped or self.head and not data.strip():
             return
+        self.head = False
         if self.fresh:
             self.blocks.append(Block(self.region()))
             self.fresh = False

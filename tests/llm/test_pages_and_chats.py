@@ -19,6 +19,14 @@ def test_blocks_without_end_tags_end_with_their_parent():
     assert extraction.main_text("<article><ul><li class=ad>Buy<li>Text<ul><li>Inner</ul></ul></article>") == "Text\n\nInner"
 
 
+def test_skipped_elements_without_end_tags_leave_the_rest():
+    article = "<article><p>Text</article>"
+    for start in ("<head><title>x</title><body>", "<head><meta charset=utf-8><title>x</title>", "<head><noscript><link></head>",
+                  "<head><noscript><div>no</div></noscript><title>x</title></head>", "<div><button>Go</div>", "<div><select><option>a</div>",
+                  "<div><noscript><div>no</div>no</div>"):
+        assert extraction.main_text(start + article) == "Text", start
+
+
 def test_rules_fit_subdomains_and_the_longest_wins(spark):
     pages = ["https://www.Example.NET/en/1?x", "https://example.net/fr/1", "http://a.org/fr/", "http://b.example.com/de/x#y",
              "http://notexample.com/de/", "no scheme", None, "http://x.net"]
