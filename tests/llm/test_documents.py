@@ -46,6 +46,23 @@ def test_components_equal_those_of_all_pairs(spark, texts):
     assert sorted(kept, key=str) == sorted([i for i in range(len(texts)) if root[i] == i] + [None], key=str)
 
 
+def test_short_copies_and_excerpts_link_as_all_pairs_do(spark):
+    r, texts, expected = random.Random(2), [], {}
+    for _ in range(1500):
+        words = [f"{r.choice(WORDS)}{r.randrange(10 ** 6)}" for _ in range(r.randrange(14, 31))]
+        cuts = {(r.randrange(4), len(words) - r.randrange(4)) for _ in range(4)}
+        made = [words[a:b] for a, b in sorted(cuts)]
+        sets, root = [_shingles(" ".join(w)) for w in made], list(range(len(texts), len(texts) + len(made)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                if 100 * len(a & b) >= 90 * len(a | b):
+                    root = [min(root[i], root[j]) if x in (root[i], root[j]) else x for x in root]
+        expected |= dict(zip(range(len(texts), len(texts) + len(made)), root))
+        texts += [" ".join(w) for w in made]
+    got = {d.doc_id: d.component_id for d in similarity.near_duplicates(_docs(spark, texts)).collect()}
+    assert {i: (got[i], c) for i, c in expected.items() if got[i] != c} == {}
+
+
 def test_benchmark_items_are_found_with_edits_and_clean_texts_stay(spark, texts):
     item = "Which bridge crosses the winter river near the old market garden, and who built it first?"
     edited = item.replace("winter", "wInter").replace("market", "markot").replace(" ", "  ", 3)
