@@ -46,6 +46,13 @@ def test_components_equal_those_of_all_pairs(spark, texts):
     assert sorted(kept, key=str) == sorted([i for i in range(len(texts)) if root[i] == i] + [None], key=str)
 
 
+def test_different_texts_under_one_id_or_none_all_stay(spark):
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcde")
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, d), (None, c), (3, e), (None, None), (1, "")]
+    kept = similarity.one_per_component(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d), (3, e), (None, None), (1, "")])
+
+
 def test_short_copies_and_excerpts_link_as_all_pairs_do(spark):
     r, texts, expected = random.Random(2), [], {}
     for _ in range(1500):
