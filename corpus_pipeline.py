@@ -21,8 +21,8 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return similarity.one_per_component(docs)
+    """One document of each group of near duplicates, which share 80 % of their runs of five words."""
+    return similarity.one_per_component(docs, words=5, percent=80)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from claimflow.llm import decontamination, language, lines, mixing, quality, shards, similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, kept string"
@@ -53,6 +54,13 @@ def test_different_texts_under_one_id_or_none_all_stay(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d), (3, e), (None, None), (1, "")])
 
 
+def test_the_pipeline_drops_copies_with_a_few_changed_words(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 88 % of three-word runs, 81 % of five
+    docs = _docs(spark, [" ".join(words), " ".join(changed)])
+    assert {r.doc_id for r in corpus_pipeline.deduplicated(spark, docs, "").collect()} == {0, None}
+
+
 def test_short_copies_and_excerpts_link_as_all_pairs_do(spark):
     r, texts, expected = random.Random(2), [], {}
     for _ in range(1500):
