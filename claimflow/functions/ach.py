@@ -21,6 +21,7 @@ COMPANY_NAME = "INSURER HEALTH PLAN"
 RECORD_WIDTH = 94
 MAX_ENTRIES = 999_999
 AMOUNT_WIDTH = 10
+TOTAL_WIDTH = 12
 ROUTING_WIDTH = 9
 ACCOUNT_WIDTH = 17
 
@@ -61,12 +62,21 @@ def entry_line(routing: Column, account: Column, cents: Column, seq: Column,
                     F.format_string("%07d", seq))
 
 
+def _total(total_cents: Column) -> Column:
+    """A file's total; one that is too wide fails the job instead of shifting the line."""
+    text = F.format_string(f"%0{TOTAL_WIDTH}d", total_cents)
+    return F.when(F.length(text) > TOTAL_WIDTH, F.raise_error(F.lit("total does not fit 12 characters"))).otherwise(text)
+
+
+def _entry_count(entry_count: Column, width: int) -> Column:
+    return F.format_string(f"%0{width}d", F.when(
+        entry_count > MAX_ENTRIES, F.raise_error(F.lit("more than 999,999 entries in one file"))).otherwise(entry_count))
+
+
 def batch_control(entry_count: Column, total_cents: Column, company_id: str = COMPANY_ID) -> Column:
-    return F.concat(F.lit("820000000"), F.format_string("%06d", entry_count),
-                    F.format_string("%012d", total_cents), F.lit("0" * 12),
+    return F.concat(F.lit("820000000"), _entry_count(entry_count, 6), _total(total_cents), F.lit("0" * 12),
                     F.format_string("%-10s", F.lit(company_id)), F.lit(" " * 39), F.lit("0000001"))
 
 
 def file_control(entry_count: Column, total_cents: Column) -> Column:
-    return _pad(F.concat(F.lit("9000001000001"), F.lit(" " * 6), F.format_string("%08d", entry_count),
-                         F.format_string("%012d", total_cents), F.lit("0" * 12), F.lit(" " * 39)))
+    return _pad(F.concat(F.lit("9000001000001"), F.lit(" " * 6), _entry_count(entry_count, 8), _total(total_cents), F.lit("0" * 12), F.lit(" " * 39)))

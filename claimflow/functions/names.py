@@ -33,3 +33,9 @@ def scheduled_batch_id(day) -> str:
 
 def outbound_relative_path(day) -> str:
     return f"ach/{day:%Y-%m-%d}/INSURER_ACH_{day:%Y%m%d}.ach"
+
+
+def split_relative_path(day, file_no: int) -> str:
+    """The path of one of several files of a date; the first has the name that a single file has."""
+    path = outbound_relative_path(day)
+    return path if file_no == 1 else path.replace(".ach", f"_{file_no}.ach")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import ach
@@ -58,10 +58,9 @@ def entry_totals(claims: DataFrame) -> DataFrame:
 VALIDATION_PROBLEMS = ("ROUTING_NULL", "ROUTING_SHORT", "ACCOUNT_NULL", "ACCOUNT_LONG", "AMOUNT_WIDTH")
 
 
-def entry_problems(totals: DataFrame) -> DataFrame:
-    """One row per provider and failed rendering check; zero and negative totals pass when they fit."""
-    routing, account = F.col("routing_number"), F.col("account_number")
-    cents_text = to_cents(F.col("total_amount")).cast("string")
+def failed_checks(routing: Column, account: Column, total_amount: Column) -> Column:
+    """The rendering checks that an entry fails; zero and negative totals pass when they fit."""
+    cents_text = to_cents(total_amount).cast("string")
     checks = F.array(
         F.when(routing.isNull(), F.lit("ROUTING_NULL")),
         F.when(F.length(routing) < ach.ROUTING_WIDTH, F.lit("ROUTING_SHORT")),
@@ -69,8 +68,13 @@ def entry_problems(totals: DataFrame) -> DataFrame:
         F.when(F.length(account) > ach.ACCOUNT_WIDTH, F.lit("ACCOUNT_LONG")),
         F.when(F.length(cents_text) > ach.AMOUNT_WIDTH, F.lit("AMOUNT_WIDTH")),
     )
-    return (totals.select("provider_npi", "total_amount",
-                          F.explode(F.filter(checks, lambda p: p.isNotNull())).alias("problem"))
+    return F.filter(checks, lambda p: p.isNotNull())
+
+
+def entry_problems(totals: DataFrame) -> DataFrame:
+    """One row per provider and failed rendering check."""
+    problems = failed_checks(F.col("routing_number"), F.col("account_number"), F.col("total_amount"))
+    return (totals.select("provider_npi", "total_amount", F.explode(problems).alias("problem"))
             .select("provider_npi", "problem", "total_amount"))
 
 
@@ -125,9 +129,7 @@ def entry_records(sequenced: DataFrame, company_id: str = ach.COMPANY_ID) -> Dat
 
 def _controls(totals: DataFrame, company_id: str) -> DataFrame:
     """(batch_date, record_type, line, line_no) of both control lines, straight from the totals row."""
-    e = F.when(F.col("entry_count") > ach.MAX_ENTRIES,
-               F.raise_error(F.lit("more than 999,999 entries in one file"))).otherwise(F.col("entry_count"))
-    t = F.col("total_cents")
+    e, t = F.col("entry_count"), F.col("total_cents")
     return (totals.filter(F.col("entry_count") > 0)
             .select("batch_date", F.explode(F.array(
                 F.struct(F.lit("BATCH_CONTROL").alias("record_type"), ach.batch_control(e, t, company_id).alias("line"),

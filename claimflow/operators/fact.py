@@ -62,3 +62,18 @@ def increment(rows: DataFrame, high_water: dt.date | None, lookback_days: int =
 def upsert(target: DataFrame, new_rows: DataFrame, key: str = "payment_id") -> DataFrame:
     """Target rows whose key is absent from ``new_rows``, plus all of ``new_rows``."""
     return target.join(new_rows.select(key).distinct(), key, "left_anti").unionByName(new_rows)
+
+
+def changed_payments(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(payment_id, payment_batch_date, rows_after) of the payments whose rows differ between two facts.
+
+    Nulls equal nulls, repeated rows count and ``_loaded_at`` is not compared. Both sides are added up
+    per distinct row, so equal rows cancel out before anything is compared by payment.
+    """
+    compared = [c for c in PAYMENT_FACT_COLUMNS if c != "_loaded_at"]
+    both = (before.select(*compared, F.lit(-1).alias("_sign"), F.lit(0).alias("_after"))
+            .unionByName(after.select(*compared, F.lit(1).alias("_sign"), F.lit(1).alias("_after"))))
+    per_row = both.groupBy(*compared).agg(F.sum("_sign").alias("_more"), F.sum("_after").alias("_after"))
+    return (per_row.groupBy("payment_id", "payment_batch_date")
+            .agg(F.max(F.abs("_more")).alias("_differs"), F.sum("_after").alias("rows_after"))
+            .filter("_differs > 0").select("payment_id", "payment_batch_date", "rows_after"))

@@ -3,13 +3,13 @@
 Order of work in ``run_daily_batch`` (recording comes before the file is written, so a failure
 between the two can never pay a batch twice):
 
-1. select payable claims for ``d`` and hold back providers whose entry cannot be rendered;
-2. stage the batch (with bank details) in the run folder, cutting its lineage: the selection
+1. refuse a submission at or after 17:00 US Eastern;
+2. select payable claims for ``d`` and hold back providers whose entry cannot be rendered;
+3. stage the batch (with bank details) in the run folder, cutting its lineage: the selection
    anti-joins the payments table that step 5 appends to;
-3. stop if a claim id occurs twice in the batch;
-4. refuse a submission at or after 17:00 US Eastern;
+4. stop if a claim id occurs twice in the batch;
 5. append the batch to payments (existing claim rows win, so a rerun adds nothing);
-6. render the file from the staged batch and write it as one text file.
+6. write the file from all payments recorded for ``d`` and check it by reading it back.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from claimflow.operators import monitoring
 from claimflow.operators.common import global_row_number
 from claimflow.plans import NEW_BATCH_DATE
 from claimflow.plans import claims as claim_sql
+from claimflow.plans.files import write_recorded_files
 from claimflow.session import new_run_dir
 from claimflow.sinks.tables import append_rows, create_table, exists, finish_swaps, insert_new, overwrite_partitions, stage
 from claimflow.sinks.text import write_single_text_file
-from claimflow.sources.tables import Tables, read_table
+from claimflow.sources.tables import Source, Tables, read_table
 
 PAYMENTS_PARTITION = "payment_batch_date"
 
@@ -241,14 +242,14 @@ def processing_date_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Payments store and the daily job
 
 
-def payments_store(spark: SparkSession, store_dir: str, landed_payments: str) -> str:
-    """The writable payments table of a store folder, created from the landed table on first use. Swaps
-    that a stopped job left are finished first."""
+def payments_store(spark: SparkSession, store_dir: str, landed: DataFrame) -> str:
+    """The writable payments table of a store folder, created from the ``landed`` payments on first use.
+    Swaps that a stopped job left are finished first."""
     path = f"{store_dir.rstrip('/')}/payments"
     if exists(spark, path):
         finish_swaps(spark, path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
     else:
-        create_table(read_table(spark, landed_payments, schemas.PAYMENTS), path, [PAYMENTS_PARTITION])
+        create_table(landed, path, [PAYMENTS_PARTITION])
     return path
 
 
@@ -270,7 +271,7 @@ def payments_insert_new(spark: SparkSession, tables_dir: str, d: dt.date = NEW_B
     """Append the submissions of ``d`` to payments; existing claim rows win. Returns the new table."""
     store = store_dir or new_run_dir(spark, "payments-store")
     t = Tables(spark, tables_dir)
-    path = payments_store(spark, store, t.path("payments"))
+    path = payments_store(spark, store, t.payments)
     claims = claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, path), d)
     run_dir = new_run_dir(spark, "insert")
     submissions = stage(submission_records(claims, d, names.scheduled_batch_id(d)), f"{run_dir}/submissions")
@@ -287,39 +288,39 @@ def is_after_cutoff(at: dt.datetime, hour: int = monitoring.CUTOFF_HOUR) -> bool
 class BatchRun:
     """Outcome of one daily run."""
 
+    batch_id: str
     batch: DataFrame          # recorded rows, payments layout
     held_back: DataFrame      # providers whose entries could not be rendered (also under held_back/)
     payments_path: str
     file_path: str | None
 
 
-def _run_start(batch_runs: DataFrame, d: dt.date, run_id: str | None) -> tuple[str, dt.datetime]:
-    """The run's id and the instant it started: run ``run_id``, else the scheduled run of ``d``. A run
-    that the table doesn't have yet is taken to start at its planned time, 14:00 UTC."""
+def run_submission(batch_runs: DataFrame, d: dt.date, run_id: str | None) -> tuple[str, dt.datetime]:
+    """The id of run ``run_id``, else of the scheduled run of ``d``, and the instant its file was sent.
+
+    A run that hasn't sent its file yet is judged by its start, and one that the table doesn't have by the
+    planned time, 14:00 UTC.
+    """
     wanted = F.col("run_id") == run_id if run_id else F.col("run_type") == "scheduled"
     rows = (batch_runs.filter((F.col("batch_date") == F.lit(d)) & wanted).orderBy("started_at")
-            .select("run_id", F.unix_micros("started_at").alias("micros")).take(1))
+            .select("run_id", F.unix_micros(F.coalesce("file_submitted_at", "started_at")).alias("micros")).take(1))
     if rows and rows[0]["micros"] is not None:
         return rows[0]["run_id"], dt.datetime.fromtimestamp(rows[0]["micros"] / 1e6, dt.timezone.utc)
     planned = dt.datetime(d.year, d.month, d.day, 14, tzinfo=dt.timezone.utc)
     return run_id or f"scheduled__{d:%Y-%m-%d}T14:00:00+00:00", planned
 
 
-def write_recorded_file(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.date = NEW_BATCH_DATE,
+def write_recorded_file(spark: SparkSession, tables_dir: str | Source, store_dir: str, d: dt.date = NEW_BATCH_DATE,
                         company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> str | None:
-    """Write the disbursement file of ``d`` from every payment recorded for that date.
+    """Write the disbursement file of ``d`` from every payment recorded for that date, and check it.
 
     It replaces an earlier file of the date, so it can be called again, or alone, whenever the file is
-    missing or payments were added. None if nothing is recorded for the date.
+    missing or payments were added. None if nobody can be paid for the date.
     """
     t = Tables(spark, tables_dir)
-    recorded = read_payments(spark, payments_store(spark, store_dir, t.path("payments"))).filter(
-        F.col(PAYMENTS_PARTITION) == F.lit(d))
-    # A provider whose bank row is gone fails the file instead of leaving recorded money out of it.
-    banked = recorded.join(claim_ops.first_bank_row(t.provider_bank), "provider_npi", "left")
-    totals = ops.entry_totals(banked).checkpoint()
-    lines = ops.file_lines(ops.sequence_entries(totals), d, company_id, company_name)
-    return write_ach_file(lines, f"{store_dir.rstrip('/')}/outbound", d)
+    recorded, root = read_payments(spark, payments_store(spark, store_dir, t.payments)), f"{store_dir.rstrip('/')}/outbound"
+    lines = write_recorded_files(spark, recorded, t.provider_bank, root, d, d, company_id, company_name)
+    return None if lines.isEmpty() else f"{root}/{names.outbound_relative_path(d)}"
 
 
 def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.date = NEW_BATCH_DATE,
@@ -327,13 +328,15 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
                     company_id: str = ach.COMPANY_ID, company_name: str = ach.COMPANY_NAME) -> BatchRun:
     """Select, record and render the payment batch of ``d``; see the module docstring for the order."""
     t = Tables(spark, tables_dir)
-    run_id, started_at = _run_start(t.batch_runs, d, run_id)
-    submit_at = submitted_at or started_at
+    run_id, sent_at = run_submission(t.batch_runs, d, run_id)
+    submit_at = submitted_at or sent_at
     if submit_at.tzinfo is None:
         submit_at = submit_at.replace(tzinfo=dt.timezone.utc)
     batch_id = f"ACH_{d:%Y%m%d}_{run_id[:8]}"
+    if is_after_cutoff(submit_at):
+        raise RuntimeError(f"batch {batch_id}: submission at {submit_at.isoformat()} is at or after the cutoff")
     run_dir = new_run_dir(spark, f"batch-{d:%Y%m%d}")
-    payments_path = payments_store(spark, store_dir, t.path("payments"))
+    payments_path = payments_store(spark, store_dir, t.payments)
 
     # Selected once: the held-back check and the batch both read this copy, not the decision history.
     claims = stage(claim_ops.payable_claims(t.adjudications, t.provider_bank, read_payments(spark, payments_path), d),
@@ -349,13 +352,11 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, store_dir: str, d: dt.
         raise RuntimeError(f"batch {batch_id}: a claim id occurs twice; nothing recorded")
     earlier = read_payments(spark, payments_path).filter(F.col(PAYMENTS_PARTITION) == F.lit(d))
     if staged.isEmpty() and earlier.isEmpty():
-        return BatchRun(spark.createDataFrame([], schemas.PAYMENTS), held_back, payments_path, None)
-    if is_after_cutoff(submit_at):
-        raise RuntimeError(f"batch {batch_id}: submission at {submit_at.isoformat()} is at or after the cutoff")
+        return BatchRun(batch_id, spark.createDataFrame([], schemas.PAYMENTS), held_back, payments_path, None)
 
     recorded = record_payments(spark, payments_path, submission_records(staged, d, batch_id), run_dir)
     file_path = write_recorded_file(spark, tables_dir, store_dir, d, company_id, company_name)
-    return BatchRun(recorded, held_back, payments_path, file_path)
+    return BatchRun(batch_id, recorded, held_back, payments_path, file_path)
 
 
 def daily_payment_batch(spark: SparkSession, tables_dir: str, d: dt.date = NEW_BATCH_DATE,

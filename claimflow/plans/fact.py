@@ -12,7 +12,7 @@ from claimflow.functions.keys import payment_id as payment_key
 from claimflow.operators import fact as ops
 from claimflow.operators import monitoring
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import discard, exists, overwrite_partitions_in_order, partition_values, stage, write_table
+from claimflow.sinks.tables import create_table, discard, exists, finish_swaps, partition_values, stage, swap_partitions, write_table
 from claimflow.sources.tables import Tables, read_table
 
 FACT_PARTITION = "payment_batch_date"
@@ -128,23 +128,61 @@ def high_water_mark(spark: SparkSession, target_path: str) -> dt.date | None:
     return dt.date.fromisoformat(values[-1]) if values else None
 
 
+def open_fact(spark: SparkSession, target_path: str) -> bool:
+    """Finish the swaps that a stopped load left in the stored fact; False if nothing is stored yet."""
+    if not exists(spark, target_path):
+        return False
+    finish_swaps(spark, target_path, [FACT_PARTITION], schemas.PAYMENT_FACT)
+    return True
+
+
 def upsert_store(spark: SparkSession, target_path: str, new_rows: DataFrame) -> DataFrame:
     """Replace target rows by ``payment_id`` with ``new_rows``, rewriting only touched partitions.
 
     A payment id contains its batch date, so the touched partitions are the batch dates of the new rows.
-    Their new contents are staged first (partitioned by date), then swapped in one date at a time
-    in ascending order, so a run stopped midway leaves whole partitions, never a half-written one.
-    Returns the target.
+    Their new contents are kept whole beside the table until they are in place; the next load finishes
+    what a stopped one left. Returns the target.
     """
+    if not open_fact(spark, target_path):
+        create_table(new_rows, target_path, [FACT_PARTITION])
+        return read_fact(spark, target_path)
     run_dir = new_run_dir(spark, "fact-upsert")
-    new_rows = stage(new_rows, f"{run_dir}/new_rows", schemas.PAYMENT_FACT)
-    staged, contents = f"{run_dir}/partitions", new_rows
-    if exists(spark, target_path):
-        # One row per batch date: bounded by the calendar, not by the data volume.
-        dates = [r[0] for r in new_rows.select(FACT_PARTITION).distinct().collect()]
-        contents = ops.upsert(read_fact(spark, target_path).filter(F.col(FACT_PARTITION).isin(dates)), new_rows)
-    write_table(contents, staged, [FACT_PARTITION])
-    overwrite_partitions_in_order(spark, staged, target_path, FACT_PARTITION, schemas.PAYMENT_FACT)
+    new_rows = stage(new_rows, run_dir, schemas.PAYMENT_FACT)
+    # One row per batch date: bounded by the calendar, not by the data volume.
+    dates = [r[0] for r in new_rows.select(FACT_PARTITION).distinct().collect()]
+    if dates:
+        target = read_fact(spark, target_path).filter(F.col(FACT_PARTITION).isin(dates))
+        swap_partitions(ops.upsert(target, new_rows), target_path, [FACT_PARTITION], schemas.PAYMENT_FACT)
+    discard(spark, run_dir)
+    return read_fact(spark, target_path)
+
+
+def refresh_fact(spark: SparkSession, rows: DataFrame, target_path: str) -> DataFrame:
+    """Bring the stored fact to ``rows``, the full fact as it is now, rewriting only dates that changed.
+
+    Responses change payments of dates that are long loaded, which an incremental load never visits
+    again. All target rows of a ``payment_id`` that differs are replaced by its new rows with their
+    ``_loaded_at``; every other row keeps its own, so a second run changes nothing. A date whose rows
+    have all gone fails the job before anything is written: a source table is then incomplete.
+    Returns the target.
+    """
+    if not open_fact(spark, target_path):
+        create_table(rows, target_path, [FACT_PARTITION])
+        return read_fact(spark, target_path)
+    run_dir = new_run_dir(spark, "fact-refresh")
+    target = read_fact(spark, target_path)
+    changed = stage(ops.changed_payments(target, rows), run_dir)
+    # Two numbers per batch date: bounded by the calendar.
+    dates = changed.groupBy(FACT_PARTITION).agg(F.sum("rows_after").alias("rows_after")).collect()
+    if dates:
+        of_dates = F.col(FACT_PARTITION).isin([r[0] for r in dates])
+        ids = changed.select("payment_id")
+        kept = target.filter(of_dates).join(ids, "payment_id", "left_anti")
+        emptied = {r[0] for r in dates if not r["rows_after"]}
+        if emptied - {r[0] for r in kept.filter(F.col(FACT_PARTITION).isin(list(emptied))).select(FACT_PARTITION).distinct().collect()}:
+            raise RuntimeError(f"no rows are left for {sorted(map(str, emptied))}; load the fact in full if that is right")
+        new_rows = rows.filter(of_dates).join(ids, "payment_id", "left_semi")
+        swap_partitions(kept.unionByName(new_rows), target_path, [FACT_PARTITION], schemas.PAYMENT_FACT)
     discard(spark, run_dir)
     return read_fact(spark, target_path)
 
@@ -153,10 +191,11 @@ def load_increment(spark: SparkSession, rows: DataFrame, target_path: str, lookb
     """Incremental load of fact ``rows`` into the stored fact at ``target_path``.
 
     Reads the high-water mark from the target, keeps rows dated strictly after it (all rows for a
-    missing or empty target) and upserts them by ``payment_id``. Because partitions are swapped in
-    date order, a rerun after a stop finds the mark at the last complete date and finishes the
-    load. A run with no newer dates changes nothing. Returns the target after the run.
+    missing or empty target) and upserts them by ``payment_id``. What a stopped load left is put in
+    place before the mark is read. A run with no newer dates changes nothing. Returns the target after
+    the run.
     """
+    open_fact(spark, target_path)
     mark = high_water_mark(spark, target_path)
     return upsert_store(spark, target_path, ops.increment(rows, mark, lookback_days))
 

@@ -14,9 +14,9 @@ from claimflow.operators import monitoring
 from claimflow.operators import reconciliation as ops
 from claimflow.plans import ANSWERED_BATCH_DATE, SUMMARY_BATCH_DATE
 from claimflow.session import new_run_dir
-from claimflow.sinks.tables import discard, overwrite_partitions, stage
+from claimflow.sinks.tables import create_table, exists, finish_swaps, swap_partitions
 from claimflow.sources.ledger import ledger_lines
-from claimflow.sources.tables import Tables, read_table
+from claimflow.sources.tables import Source, Tables, read_table
 
 REPORT_COLUMNS = schemas.VARIANCE_REPORT_COLUMNS
 REPORT_PARTITION = "payment_date"
@@ -206,13 +206,20 @@ def ledger_page_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replace_report_date(spark: SparkSession, report_path: str, new_rows: DataFrame) -> DataFrame:
-    """Replace the stored rows of the dates in ``new_rows``; other dates stay; empty changes nothing."""
-    overwrite_partitions(new_rows.select(*REPORT_COLUMNS, *[c for c in new_rows.columns if c not in REPORT_COLUMNS]),
-                         report_path, [REPORT_PARTITION])
+    """Replace the stored rows of the dates in ``new_rows``; other dates stay; empty changes nothing.
+
+    The new rows are kept whole beside the report until they are in place, so a stop loses no date.
+    """
+    rows = new_rows.select(*REPORT_COLUMNS, *[c for c in new_rows.columns if c not in REPORT_COLUMNS])
+    if exists(spark, report_path):
+        finish_swaps(spark, report_path, [REPORT_PARTITION], rows.schema)
+        swap_partitions(rows, report_path, [REPORT_PARTITION], rows.schema)
+    else:
+        create_table(rows, report_path, [REPORT_PARTITION])
     return read_table(spark, report_path, new_rows.schema)
 
 
-def run_reconciliation(spark: SparkSession, tables_dir: str, report_path: str, d: dt.date = ANSWERED_BATCH_DATE,
+def run_reconciliation(spark: SparkSession, tables_dir: str | Source, report_path: str, d: dt.date = ANSWERED_BATCH_DATE,
                        statuses: Sequence[str] = ops.DEFAULT_STATUSES, at: dt.datetime | None = None) -> DataFrame:
     """The reconciliation job of date ``d``: compute, stamp, and replace the date in the report.
 
@@ -220,11 +227,7 @@ def run_reconciliation(spark: SparkSession, tables_dir: str, report_path: str, d
     """
     payments, lines = reconciliation_inputs(spark, tables_dir)
     rows = stamp(ops.reconcile(payments, lines, d, statuses), "reconciled_at", at or dt.datetime.now(dt.timezone.utc))
-    run_dir = new_run_dir(spark, f"reconcile-{d:%Y%m%d}")
-    staged = stage(rows, run_dir)
-    replace_report_date(spark, report_path, staged)
-    discard(spark, run_dir)
-    return (read_table(spark, report_path, staged.schema).filter(F.col(REPORT_PARTITION) == F.lit(d))
+    return (replace_report_date(spark, report_path, rows).filter(F.col(REPORT_PARTITION) == F.lit(d))
             .select(*REPORT_COLUMNS, "reconciled_at"))
 
 

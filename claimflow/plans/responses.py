@@ -198,7 +198,7 @@ def processor_response_apply(spark: SparkSession, tables_dir: str, d: dt.date =
     """
     t = Tables(spark, tables_dir)
     store = store_dir or new_run_dir(spark, "payment-store")
-    path = payments_store(spark, store, t.path("payments"))
+    path = payments_store(spark, store, t.payments)
     run_dir = new_run_dir(spark, f"responses-{d:%Y%m%d}")
     conf, rej = first_delivery_entries(t, d)
     conf = stage(conf, f"{run_dir}/confirmations")

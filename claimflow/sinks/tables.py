@@ -123,26 +123,6 @@ def partition_values(spark: SparkSession, path: str, partition_col: str) -> list
                   if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
-def overwrite_partitions_in_order(spark: SparkSession, staged_path: str, path: str, partition_col: str,
-                                  schema: T.StructType) -> list[str]:
-    """Swap the partitions of a staged, partitioned table into ``path`` one value at a time, ascending.
-
-    Each swap replaces one partition folder, so a run stopped midway leaves a prefix of the new
-    partitions; a high-water-mark rerun then continues from the last complete one. Every swap
-    reads only its own staged folder and writes it without another shuffle.
-    """
-    values = partition_values(spark, staged_path, partition_col)
-    for value in values:
-        part = read_table(spark, f"{staged_path}/{partition_col}={value}", _without(schema, partition_col))
-        part = part.withColumn(partition_col, F.lit(value).cast(schema[partition_col].dataType))
-        overwrite_partitions(part.select(*schema.fieldNames()), path, [partition_col], cluster=False)
-    return values
-
-
-def _without(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType([f for f in schema.fields if f.name != name])
-
-
 def insert_new(existing: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
     """Rows of ``new_rows`` whose key is absent from ``existing``: existing rows win."""
     return new_rows.join(existing.select(key), key, "left_anti").select(*new_rows.columns)

@@ -2,11 +2,15 @@
 
 A table lives at ``<tables_dir>/<name>.parquet`` (one file or a folder of files, possibly
 partitioned). Columns come back in the declared order, so partition columns of a written store
-do not move to the end.
+do not move to the end. A job that should read some tables elsewhere takes a ``Source`` in place of
+the folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -23,18 +27,35 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a job reads its input tables.
+
+    A table named in ``paths`` is read from that Parquet folder or file. Any other one is read by name
+    from the catalog ``schema`` when that is given, and from ``folder`` otherwise.
+    """
+
+    folder: str = ""
+    schema: str = ""
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+
 class Tables:
-    """The named input tables of one folder, e.g. ``Tables(spark, folder).adjudications``."""
+    """The input tables of a folder or ``Source``, e.g. ``Tables(spark, folder).adjudications``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | Source):
         prepare(spark)
         self.spark = spark
-        self.tables_dir = tables_dir
+        self.source = tables_dir if isinstance(tables_dir, Source) else Source(tables_dir)
 
     def path(self, name: str) -> str:
-        return table_path(self.tables_dir, name)
+        if name not in self.source.paths and self.source.schema:
+            raise ValueError(f"{name} is read by name from {self.source.schema}; this job needs its files")
+        return self.source.paths.get(name) or table_path(self.source.folder, name)
 
     def read(self, name: str) -> DataFrame:
+        if name not in self.source.paths and self.source.schema:
+            return self.spark.table(f"{self.source.schema}.{name}").select(*schemas.TABLES[name].fieldNames())
         return read_table(self.spark, self.path(name), schemas.TABLES[name])
 
     def __getattr__(self, name: str) -> DataFrame:

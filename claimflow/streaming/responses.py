@@ -136,7 +136,7 @@ def responses_stream(spark: SparkSession, tables_dir: str, store_dir: str | None
     """Apply all landed settlement and rejection files as streams; returns payments after all files."""
     t = Tables(spark, tables_dir)
     store = store_dir or new_run_dir(spark, "payment-store")
-    path = payments_store(spark, store, t.path("payments"))
+    path = payments_store(spark, store, t.payments)
     return run_response_stream(spark, t.path("settlement_files"), t.path("rejection_files"), t.batch_runs, path,
                                f"{store}/response-stream")
 
@@ -148,5 +148,5 @@ def landed_responses_stream(spark: SparkSession, tables_dir: str, landing_root:
     documents landed since; returns the payments after all documents.
     """
     t = Tables(spark, tables_dir)
-    path = payments_store(spark, store_dir, t.path("payments"))
+    path = payments_store(spark, store_dir, t.payments)
     return run_landed_document_stream(spark, landing_root, t.batch_runs, path, f"{store_dir.rstrip('/')}/landed-stream")

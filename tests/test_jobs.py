@@ -62,7 +62,7 @@ def test_a_stop_between_recording_and_writing_loses_no_payment(spark, sf0001, sc
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(disbursement, "write_ach_file", stopped)
+        m.setattr(disbursement, "write_recorded_files", stopped)
         with pytest.raises(KeyboardInterrupt):
             disbursement.run_daily_batch(spark, sf0001, scratch, D)
     run = disbursement.run_daily_batch(spark, sf0001, scratch, D)
@@ -71,7 +71,7 @@ def test_a_stop_between_recording_and_writing_loses_no_payment(spark, sf0001, sc
 
 
 def test_a_second_run_with_late_claims_keeps_the_first_runs_payments_in_the_file(spark, sf0001, scratch):
-    path = disbursement.payments_store(spark, scratch, Tables(spark, sf0001).path("payments"))
+    path = disbursement.payments_store(spark, scratch, Tables(spark, sf0001).payments)
     claims = disbursement.submission_records_query(spark, sf0001, D).orderBy("claim_id").limit(5)
     disbursement.record_payments(spark, path, claims, f"{scratch}/first")
     run = disbursement.run_daily_batch(spark, sf0001, scratch, D)
@@ -81,17 +81,19 @@ def test_a_second_run_with_late_claims_keeps_the_first_runs_payments_in_the_file
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_the_gate_judges_the_given_run_in_any_local_time_zone(spark, zone, monkeypatch):
-    runs = spark.sql("""SELECT * FROM VALUES ('scheduled__a', DATE '2025-11-28', 'scheduled', TIMESTAMP '2025-11-28 14:00:00+00:00'),
-        ('manual__b', DATE '2025-11-28', 'manual', TIMESTAMP '2025-11-28 22:30:00+00:00') t(run_id, batch_date, run_type, started_at)""")
+    runs = spark.sql("""SELECT * FROM VALUES ('scheduled__a', DATE '2025-11-28', 'scheduled', TIMESTAMP '2025-11-28 14:00:00+00:00', NULL),
+        ('manual__b', DATE '2025-11-28', 'manual', TIMESTAMP '2025-11-28 22:30:00+00:00', NULL),
+        ('manual__c', DATE '2025-11-28', 'manual', TIMESTAMP '2025-11-28 14:00:00+00:00', TIMESTAMP '2025-11-28 22:30:00+00:00')
+        t(run_id, batch_date, run_type, started_at, file_submitted_at)""")
     monkeypatch.setenv("TZ", zone)
     time.tzset()
     try:
-        started = [disbursement._run_start(runs, D, run)[1] for run in (None, "manual__b")]
+        started = [disbursement.run_submission(runs, D, run)[1] for run in (None, "manual__b", "manual__c")]
     finally:
         monkeypatch.undo()
         time.tzset()
-    assert started == [ts(2025, 11, 28, 14), dt.datetime(2025, 11, 28, 22, 30, tzinfo=dt.timezone.utc)]
-    assert [disbursement.is_after_cutoff(at) for at in started] == [False, True]
+    assert started == [ts(2025, 11, 28, 14), ts(2025, 11, 28, 22, 30), ts(2025, 11, 28, 22, 30)]
+    assert [disbursement.is_after_cutoff(at) for at in started] == [False, True, True]
 
 
 def test_replacing_a_table_removes_its_old_partitions(spark, scratch):
@@ -109,8 +111,7 @@ def test_row_numbers_of_a_large_wide_table_have_no_gaps_or_repeats(spark, scratc
 def test_submission_after_cutoff_is_refused_before_recording(spark, sf0001, scratch):
     with pytest.raises(RuntimeError, match="cutoff"):
         disbursement.run_daily_batch(spark, sf0001, scratch, D, submitted_at=ts(2025, 11, 28, 22))
-    stored = read_table(spark, f"{scratch}/payments", schemas.PAYMENTS)
-    assert stored.count() == Tables(spark, sf0001).payments.count()
+    assert not os.path.exists(f"{scratch}/payments")
 
 
 def test_insert_new_is_a_fixed_point(spark, sf0001, scratch):
