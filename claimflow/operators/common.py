@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,3 +48,15 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str,
     return (numbered.withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1)
                                 .cast("long"))
             .drop("_mid", "_part", "_idx", "_offset"))
+
+
+def number_within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of every key from 1 by ``order_cols``; null keys are keys.
+
+    A window would take all rows of a key into one task. Here all rows are numbered as one sequence and
+    each key's first number is subtracted. ``order_cols`` must be unique within a key.
+    """
+    rows = global_row_number(df, [*keys, *order_cols], "_number")
+    first = rows.groupBy(*keys).agg(F.min("_number").alias("_first")).select(*[F.col(k).alias(f"_of_{k}") for k in keys], "_first")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(first, same).withColumn(name, F.col("_number") - F.col("_first") + 1).select(*df.columns, name)

@@ -238,8 +238,9 @@ def test_rewriting_a_date_replaces_its_file(spark, sf0001, scratch):
     assert first == second and len(files) == 1
 
 
-def test_command_line_runs_the_daily_batch(spark, sf0001, scratch, capsys):
+def test_command_line_runs_the_daily_batch(spark, sf0001, scratch, capsys, monkeypatch):
     from claimflow.__main__ import main
+    monkeypatch.setattr(disbursement, "is_after_cutoff", lambda at: False)  # the job sends its file now, at any hour
     assert main(["daily-batch", "--tables", sf0001, "--store", scratch, "--date", "2025-11-28"]) == 0
     assert "recorded" in capsys.readouterr().out
     assert glob.glob(f"{scratch}/outbound/ach/2025-11-28/INSURER_ACH_20251128.ach")
