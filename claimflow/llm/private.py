@@ -51,6 +51,7 @@ DATE = re.compile(r"(?:19|20)[0-9]{2}[-./ ][01]?[0-9][-./ ][0-3]?[0-9]|[0-3]?[0-
 NATIONAL_PHONE = re.compile(r"\(0?[0-9]{2,5}\) ?[0-9]{3,4}[ -][0-9]{3,5}|[0-9]{3}-[0-9]{3}-[0-9]{4}")
 
 PRIVATE, HARMLESS = 1, 2  # votes; 0 abstains
+PRIOR = 0.3  # share of private spans among candidates on which nobody votes
 WINDOW = 24  # characters before a span in which words count
 
 
@@ -168,21 +169,17 @@ def patterns(docs: DataFrame) -> pd.DataFrame:
 def reliabilities(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """Expectation-maximisation over vote patterns (rows) and their counts.
 
-    Returns how likely each pattern is private, and each labeller's probability of each vote for harmless
-    and private spans. It begins with the majority, and a few made-up votes that agree with it keep a
-    labeller that hardly votes from being believed.
+    Returns how likely each pattern is private, and how often each labeller's votes are right. Abstaining
+    tells nothing. A labeller is right at least half the time, or else its votes would turn into their
+    opposite, and a few made-up votes keep one that hardly votes from being believed.
     """
-    for_it, against = (votes == PRIVATE).sum(axis=1), (votes == HARMLESS).sum(axis=1)
-    private = np.where(for_it > against, 0.9, np.where(for_it < against, 0.1, 0.5))
-    supposed = np.array([[3.0, 1.0, 3.0], [3.0, 3.0, 1.0]])  # harmless, private: abstains, private, harmless
+    right = np.full(votes.shape[1], 0.75)
     for _ in range(rounds):
-        shares = np.stack([n * (1 - private), n * private])
-        chances = np.stack([[supposed[z] + [shares[z][votes[:, i] == v].sum() for v in range(3)] for i in range(votes.shape[1])] for z in range(2)])
-        chances /= chances.sum(axis=2, keepdims=True)
-        prior = np.clip((shares.sum(axis=1) + 1) / (n.sum() + 2), 0.05, 0.95)
-        logs = np.stack([np.log(prior[z]) + sum(np.log(chances[z, i, votes[:, i]]) for i in range(votes.shape[1])) for z in range(2)])
-        private = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
-    return private, chances
+        weight = np.log(right / (1 - right))
+        private = 1 / (1 + np.exp(-np.log(PRIOR / (1 - PRIOR)) - ((votes == PRIVATE) * weight - (votes == HARMLESS) * weight).sum(axis=1)))
+        agreeing = np.where(votes == PRIVATE, private[:, None], 1 - private[:, None]) * (votes > 0) * n[:, None]
+        right = np.clip((agreeing.sum(axis=0) + 3) / (((votes > 0) * n[:, None]).sum(axis=0) + 4), 0.5, 0.99)
+    return private, right
 
 
 def bits(features: np.ndarray) -> np.ndarray:

@@ -86,3 +86,9 @@ def test_query_columns_odd_rows_and_masking(spark, scratch):
     masked = [r.text for r in private.mask(docs, private.fit(docs)).collect()]
     assert masked == ["é <email>, <phone>; <ip> or <card>."] * 2 + [None, ""]
     assert private.find(docs.limit(0), private.fit(docs.limit(0))).count() == 0
+
+
+def test_spans_that_only_gather_votes_for_private_stay_private():
+    votes = private.np.array([[1, 0, 0, 1], [0, 1, 1, 0], [0, 2, 2, 0], [0, 0, 0, 0]])
+    found, right = private.reliabilities(votes, private.np.array([900.0, 300.0, 20.0, 50.0]))
+    assert (found > 0.5).tolist() == [True, True, False, False] and (right >= 0.5).all()
