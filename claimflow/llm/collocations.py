@@ -21,14 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimflow.llm.bits import BITS, BLOCK_BITS, blocks
 from claimflow.llm.texts import read, settled
 
 LEAST = 30            # occurrences of a phrase
 DEPTH = 4             # words of a phrase
 CONTAINED = 80        # percent of a phrase's occurrences that lie in a longer one, from which it's dropped
 TOP = 2000            # phrases reported for a language
-SEEN_BITS = 1 << 26   # of a table telling which hashes occur often; others may pass, none is missed
-BLOCK_BITS = 32768    # of that table in one row, as Spark's bitmap functions have it
 PREFIX_BITS = 16      # of a word's hash that name its prefix bucket
 GROUP_ROWS = 1 << 20  # suffixes of a subtree group
 UNKNOWN = "und"
@@ -95,17 +94,15 @@ def word_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
 
 def seen_often(hashes: DataFrame) -> Broadcast:
-    """The column ``key`` as a table of ``SEEN_BITS`` bits, whatever the number of rows."""
-    place = F.col("key").bitwiseAND(SEEN_BITS - 1) + 1
-    blocks = hashes.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    table = np.zeros((SEEN_BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
-    for block, bits in blocks.collect():
+    """The column ``key`` as a table of bits, of one size for any number of rows."""
+    table = np.zeros((BITS // BLOCK_BITS, BLOCK_BITS // 8), dtype=np.uint8)
+    for block, bits in blocks(hashes, "key").collect():
         table[block - 1] = np.frombuffer(bits, dtype=np.uint8)
     return hashes.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
 
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(SEEN_BITS - 1)
+    place = hashes & np.uint64(BITS - 1)
     return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 != 0
 
 
