@@ -19,11 +19,17 @@ def blocks(hashes: DataFrame, column: str) -> DataFrame:
     return hashes.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
 
 
-def perhaps_among(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``column`` isn't among the hashes in the column of that name."""
+def marked(rows: DataFrame, column: str, hashes: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``name``, false only where ``column`` isn't among the hashes in the column of that name."""
     place = F.col(column).bitwiseAND(BITS - 1)
     table = blocks(hashes, column).select(F.col("block").alias("_block"), F.col("bits").alias("_bits"))
     byte = F.substring("_bits", F.floor(place % BLOCK_BITS / 8).cast("int") + 1, F.lit(1))
     held = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
     # At most BITS / BLOCK_BITS rows of 4 KB.
-    return rows.join(F.broadcast(table), F.bitmap_bucket_number(place + 1) == F.col("_block")).filter(held).drop("_block", "_bits")
+    both = rows.join(F.broadcast(table), F.bitmap_bucket_number(place + 1) == F.col("_block"), "left")
+    return both.withColumn(name, F.coalesce(held, F.lit(False))).drop("_block", "_bits")
+
+
+def perhaps_among(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't among the hashes in the column of that name."""
+    return marked(rows, column, hashes, "_perhaps").filter("_perhaps").drop("_perhaps")

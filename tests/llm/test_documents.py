@@ -54,6 +54,14 @@ def test_different_texts_under_one_id_or_none_all_stay(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, a), (None, b), (1, c), (1, d), (3, e), (None, None), (1, "")])
 
 
+def test_columns_of_any_name_come_back_as_they_were(spark):
+    names = ["node", "kept", "_id", "_kept", "_rows", "doc", "id", "open", "a.b"]
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(i, text, *range(len(names))) for i in range(3)], ["doc_id", "text", *names])
+    kept = similarity.one_per_component(docs)
+    assert kept.columns == docs.columns and kept.collect() == [(0, text, *range(len(names)))]
+
+
 def test_the_pipeline_drops_copies_with_a_few_changed_words(spark):
     words = [f"w{i}" for i in range(100)]
     changed = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 88 % of three-word runs, 81 % of five
