@@ -130,12 +130,16 @@ def reconcile_all_dates(payments: DataFrame, lines: DataFrame,
     ledger = (lines.filter(is_claim_payment(F.col("description")) & F.col("accountingDate").isNotNull())
               .groupBy(F.col("accountingDate").alias("payment_date"), F.col("reference3").alias("provider_npi"))
               .agg(F.sum(zero_if_null(F.col("enteredDebit"), "decimal(18,6)")).alias("ledger")))
+    return reconcile_sums(paid, ledger)
+
+
+def reconcile_sums(paid: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Report rows from sums per (payment_date, provider_npi): ``paid`` on one side and ``ledger`` on the other."""
     paired = _pair(paid, ledger, ["payment_date", "provider_npi"])
     return classify(paired).select("provider_npi", "payments_amount_usd", "ledger_amount_usd", "variance_usd",
                                    "status", "payment_date")
 
 
-
 def reconcile_with_settled(payments: DataFrame, lines: DataFrame, d: dt.date | None = None) -> DataFrame:
     """Every date (or only ``d``) reconciled twice: with SUBMITTED payments only, and with SUBMITTED
     and SETTLED ones.

@@ -18,6 +18,8 @@ file. No keyed streaming state is needed; the received files are the state, on s
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,28 @@ def landed_document_stream(spark: SparkSession, landing_root: str, max_files_per
         one("rejections", schemas.REJECTION_DOCUMENT, "REJECTION"), allowMissingColumns=True)
 
 
+def record_files(files: DataFrame, micro_batch: int, received_path: str) -> list[dt.date]:
+    """Keep the file rows of a micro-batch, replacing what an earlier try of it wrote; returns their batch dates."""
+    rows = (files.withColumn("batch_date", src.folder_date(F.col("file_name")))
+            .withColumn("micro_batch", F.lit(micro_batch).cast("long")))
+    rows = rows.select("file_name", "landed_at", "settled_claims", "rejected_claims", "kind", "batch_date", "micro_batch")
+    overwrite_partitions(rows, received_path, ["batch_date", "micro_batch"])
+    return [r[0] for r in rows.select("batch_date").distinct().collect() if r[0] is not None]
+
+
+def received_files(spark: SparkSession, received_path: str) -> DataFrame:
+    """All file rows recorded so far, of any batch date."""
+    return spark.read.schema(RECEIVED_SCHEMA).parquet(received_path)
+
+
+def received_entries(received: DataFrame, batch_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Settled and rejected claims of the first delivery of each file, with the batch id that their date
+    applies to; dates without a successful run drop out."""
+    firsts = ops.first_deliveries(received.drop("batch_date", "micro_batch"))
+    return (src.confirmation_entries(firsts.filter(F.col("kind") == "SETTLEMENT")).join(batch_ids, "batch_date", "inner"),
+            src.rejection_entries(firsts.filter(F.col("kind") == "REJECTION")).join(batch_ids, "batch_date", "inner"))
+
+
 class ResponseApplier:
     """``foreachBatch`` function applying each micro-batch of response files to stored payments."""
 
@@ -72,30 +96,21 @@ class ResponseApplier:
         self.received_path = received_path
         self.batch_ids = batch_ids
 
-    def _keyed(self, entries: DataFrame) -> DataFrame:
-        """Entries with the batch id their date applies to; dates without a successful run drop out."""
-        return entries.join(self.batch_ids, "batch_date", "inner")
-
-    def __call__(self, files: DataFrame, micro_batch: int) -> None:
+    def __call__(self, files: DataFrame, micro_batch: int) -> list[dt.date]:
+        """Returns the dates whose payments were written again."""
         spark = files.sparkSession
-        rows = (files.withColumn("batch_date", src.folder_date(F.col("file_name")))
-                .withColumn("micro_batch", F.lit(micro_batch).cast("long")))
-        rows = rows.select("file_name", "landed_at", "settled_claims", "rejected_claims", "kind",
-                           "batch_date", "micro_batch")
-        overwrite_partitions(rows, self.received_path, ["batch_date", "micro_batch"])
-        touched = [r[0] for r in rows.select("batch_date").distinct().collect() if r[0] is not None]
+        touched = record_files(files, micro_batch, self.received_path)
         if not touched:
-            return
-        received = spark.read.schema(RECEIVED_SCHEMA).parquet(self.received_path).filter(
-            F.col("batch_date").isin(touched))
-        firsts = ops.first_deliveries(received.drop("batch_date", "micro_batch"))
-        conf = self._keyed(src.confirmation_entries(firsts.filter(F.col("kind") == "SETTLEMENT")))
-        rej = self._keyed(src.rejection_entries(firsts.filter(F.col("kind") == "REJECTION")))
+            return []
+        received = received_files(spark, self.received_path).filter(F.col("batch_date").isin(touched))
+        conf, rej = received_entries(received, self.batch_ids)
         payments = read_payments(spark, self.payments_path)
         ids = self.batch_ids.filter(F.col("batch_date").isin(touched)).select("ach_batch_id")
-        dates = payments.join(F.broadcast(ids), "ach_batch_id", "left_semi").select(PAYMENTS_PARTITION).distinct()
-        in_touched = payments.join(F.broadcast(dates), PAYMENTS_PARTITION, "left_semi")
+        # Bounded by the calendar, and given as values they keep other partitions from being read.
+        dates = [r[0] for r in payments.join(F.broadcast(ids), "ach_batch_id", "left_semi").select(PAYMENTS_PARTITION).distinct().collect()]
+        in_touched = payments.filter(F.col(PAYMENTS_PARTITION).isin(dates))
         swap_partitions(ops.apply_keyed_responses(in_touched, conf, rej), self.payments_path, [PAYMENTS_PARTITION], schemas.PAYMENTS)
+        return dates
 
 
 def run_response_stream(spark: SparkSession, settlement_path: str, rejection_path: str, batch_runs: DataFrame,
