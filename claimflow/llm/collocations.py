@@ -30,6 +30,7 @@ CONTAINED = 80        # percent of a phrase's occurrences that lie in a longer o
 TOP = 2000            # phrases reported for a language
 PREFIX_BITS = 16      # of a word's hash that name its prefix bucket
 GROUP_ROWS = 1 << 20  # suffixes of a subtree group
+LIST_TOKENS = 1 << 19  # tokens that a task hashes at a time
 UNKNOWN = "und"
 SUFFIX = [f"w{i + 1}" for i in range(DEPTH)]
 
@@ -69,19 +70,26 @@ def pair_keys(first: np.ndarray, second: np.ndarray, lang: str) -> np.ndarray:
 
 
 def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    """The tokens of all texts of each language in a batch of (lang, text)."""
+    """The tokens of all texts of each language in a batch of (lang, text), whole texts in lists of about
+    ``LIST_TOKENS``."""
     found: dict[str, list[bytes]] = {}
     for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-        found.setdefault(lang.as_py() or UNKNOWN, []).extend(tokens(text.as_py()))
-    return iter(found.items())
+        name = lang.as_py() or UNKNOWN
+        found.setdefault(name, []).extend(tokens(text.as_py()))
+        if len(found[name]) >= LIST_TOKENS:
+            yield name, found.pop(name)
+    while found:
+        yield found.popitem()
 
 
 def word_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """(lang, word, key, n) of every word with ``least`` occurrences; the row without a word has the sum of all."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            of_lang: dict[str, Counter] = {}
             for lang, found in by_language(batch):
-                counts = Counter(found)
+                of_lang.setdefault(lang, Counter()).update(found)
+            for lang, counts in of_lang.items():
                 del counts[END]
                 words, n = list(counts), list(counts.values())
                 yield pa.RecordBatch.from_arrays(
