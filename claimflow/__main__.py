@@ -1,6 +1,7 @@
 """Command line for the daily jobs: ``python -m claimflow <job> --tables DIR --store DIR [--date D]``.
 
-Jobs: ``daily-batch`` (select, record, write the ACH file), ``responses`` (apply the processor's
+Jobs: ``daily-batch`` (select, record, write the ACH file), ``payment-day`` (the batch, its responses and the
+reconciliation of a date), ``responses`` (apply the processor's
 files of a date), ``responses-stream`` (apply every landed file as a stream), ``responses-landed`` (the same over
 JSON documents landed under ``--landing``), ``reconcile`` (ledger
 variance report of a date), ``fact-load`` and ``fact-incremental`` (payment fact). The session must
@@ -19,7 +20,7 @@ from claimflow.session import build_session
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="claimflow", description=__doc__.splitlines()[0])
-    p.add_argument("job", choices=["daily-batch", "responses", "responses-stream", "responses-landed",
+    p.add_argument("job", choices=["daily-batch", "payment-day", "responses", "responses-stream", "responses-landed",
                                    "reconcile", "fact-load",
                                    "fact-incremental"])
     p.add_argument("--tables", required=True, help="folder of <name>.parquet input tables")
@@ -34,13 +35,16 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
-    from claimflow.plans import disbursement, fact, reconciliation, responses
+    from claimflow.plans import cycle, disbursement, fact, reconciliation, responses
     from claimflow.streaming import responses as response_stream
     if args.job == "daily-batch":
         run = disbursement.run_daily_batch(spark, args.tables, args.store, args.date or NEW_BATCH_DATE, args.run_id,
                                            submitted_at=dt.datetime.now(dt.timezone.utc))
         print(f"recorded {run.batch.count()} payments; held back {run.held_back.count()} provider problems; "
               f"file {run.file_path or 'none'}")
+    elif args.job == "payment-day":
+        out = cycle.daily_payment_cycle(spark, args.tables, args.date or ANSWERED_BATCH_DATE, args.run_id, args.store)
+        print(f"providers of the day: {out.count()}")
     elif args.job == "responses":
         out = responses.processor_response_apply(spark, args.tables, args.date or ANSWERED_BATCH_DATE,
                                                  store_dir=args.store)

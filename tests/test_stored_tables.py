@@ -124,6 +124,12 @@ def test_a_payment_day_keeps_every_cent_and_a_second_run_changes_nothing(spark,
     assert _rows(cycle.daily_payment_cycle(spark, sf0001, D, store_dir=scratch)) == rows
 
 
+def test_command_line_runs_a_payment_day(sf0001, scratch, capsys):
+    from claimflow.__main__ import main
+    assert main(["payment-day", "--tables", sf0001, "--store", scratch, "--date", "2025-11-27"]) == 0
+    assert "providers of the day" in capsys.readouterr().out
+
+
 def test_a_late_submission_fails_the_day_before_anything_is_written(spark, sf0001, scratch):
     with pytest.raises(RuntimeError, match="cutoff"):
         cycle.daily_payment_cycle(spark, sf0001, dt.date(2025, 11, 19), store_dir=f"{scratch}/store")
