@@ -83,22 +83,22 @@ def format_events(events: DataFrame) -> DataFrame:
     Concatenating ``rendered`` gives the conversation; ``loss`` marks the messages to learn from.
     A null text is empty, a null role keeps the message's earlier role (else empty), and events with
     equal message and sequence follow kind, role and text. Null conversation ids are one
-    conversation with id null, and other columns are ignored.
+    conversation with id null, as are null message numbers one message; the smallest long counts as
+    null in both. Other columns are ignored.
     """
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers = lambda x: None if x == NULL else x
-        rows = ((numbers(conv), message, role, render_message(role, text), role == LEARNED_ROLE)
+        rows = ((conv, message, role, render_message(role, text), role == LEARNED_ROLE)
                 for conv, message, role, text in _messages(batches))
-        for frame in _frames(rows, ["conv_id", "message", "role", "rendered", "loss"]):
-            yield frame.astype({"conv_id": "Int64", "message": "Int64"})
+        yield from _frames(rows, ["conv_id", "message", "role", "rendered", "loss"])
 
     order = ["conv_id", "message", "seq", "kind", "role", "text"]
     known = events.select(*order).fillna(NULL, ["conv_id", "message"])
     dealt = known.repartition("conv_id").sortWithinPartitions(*order)
-    return dealt.select("conv_id", "message", "kind", "role", "text").mapInPandas(fold, RENDERED)
+    return dealt.select("conv_id", "message", "kind", "role", "text").mapInPandas(fold, RENDERED).withColumns(
+        {c: F.nullif(F.col(c), F.lit(NULL)) for c in ("conv_id", "message")})
 
 
-NULL = -(1 << 63)  # stands in for a null id while pandas holds the rows
+NULL = -(1 << 63)  # stands in for a null id while pandas holds the rows, which would make all ids beside a null floats
 
 
 def digest(rendered: DataFrame) -> DataFrame:
@@ -110,8 +110,7 @@ def digest(rendered: DataFrame) -> DataFrame:
         def rows() -> Iterator[tuple]:
             at, turns = None, 0
             for batch in batches:
-                ids = batch["conv_id"].astype("Int64").fillna(NULL)
-                for conv, formatted, loss in zip(ids, batch["rendered"], batch["loss"]):
+                for conv, formatted, loss in zip(batch["conv_id"], batch["rendered"], batch["loss"]):
                     if conv != at:
                         if turns:
                             yield at, turns, said.hexdigest(), learned, loss_said.hexdigest(), chars
@@ -125,8 +124,7 @@ def digest(rendered: DataFrame) -> DataFrame:
             if turns:
                 yield at, turns, said.hexdigest(), learned, loss_said.hexdigest(), chars
 
-        for frame in _frames(rows(), ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]):
-            frame["conv_id"] = frame["conv_id"].astype("Int64").replace(NULL, pd.NA)
-            yield frame
+        yield from _frames(rows(), ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return rendered.mapInPandas(read_back, DIGEST)
+    found = rendered.select("conv_id", "rendered", "loss").fillna(NULL, ["conv_id"]).mapInPandas(read_back, DIGEST)
+    return found.withColumn("conv_id", F.nullif(F.col("conv_id"), F.lit(NULL)))

@@ -1,7 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 A page is read as blocks of text. The first pass decides blocks by length, link density and
-stop-word density. The second gives every ambiguous block, mostly short ones, the label of its
+stop-word density; inside an article or main region all text stays but what furniture there holds. The
+second gives every ambiguous block, mostly short ones, the label of its
 nearest decided neighbour; where an article or a menu, header, footer, sidebar or form begins and
 ends counts as a decided neighbour, so a short line belongs to the region it stands in.
 """
@@ -36,6 +37,7 @@ FURNITURE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banne
                        r"share|sharing|social|widget|login|signup|search|complementary|contentinfo)(?:$|[\s_-])", re.IGNORECASE)
 
 LONG, LINKED, STOPPED = 70, 0.5, 0.15  # characters of a long block, link share of a bad one, stop-word share of a good one
+LISTED = 0.05  # stop-word share of the long blocks of a page in one of the languages that stop words are listed for
 _STOPS = frozenset(STOP_WORDS + [w.capitalize() for w in STOP_WORDS])
 
 
@@ -138,13 +140,25 @@ class PageReader(HTMLParser):
             self.blocks[-1].linked += len(data)
 
 
-def first_pass(words: list[str], text: str, linked: int, region: bool | None) -> bool | None:
+def stop_words(words: list[str]) -> int:
+    return sum(map(_STOPS.__contains__, words))
+
+
+def has_listed_language(blocks: list[tuple]) -> bool:
+    """Whether stop words can tell anything on this page; where they can't, length and links decide."""
+    long = [words for words, text, linked, _ in blocks if len(text) >= LONG and linked <= LINKED * len(text)]
+    return sum(map(stop_words, long)) >= LISTED * sum(map(len, long))
+
+
+def first_pass(words: list[str], text: str, linked: int, region: bool | None, listed: bool = True) -> bool | None:
     """Decide one block, or leave it ambiguous (None)."""
+    if region:
+        return True
     if linked > LINKED * len(text):
         return False
     if len(text) < LONG:
         return None
-    enough = sum(map(_STOPS.__contains__, words)) >= STOPPED * len(words)
+    enough = not listed or stop_words(words) >= STOPPED * len(words)
     return True if enough and region is not False else None
 
 
@@ -176,13 +190,14 @@ def main_text(html: str | None) -> str:
     reader.close()
     blocks = [("".join(b.pieces).split(), b.linked, b.good) for b in reader.blocks]
     blocks = [(words, " ".join(words), linked, region) for words, linked, region in blocks if words]
-    good = second_pass([first_pass(*b) for b in blocks], [b[3] for b in blocks])
+    listed = has_listed_language(blocks)
+    good = second_pass([first_pass(*b, listed) for b in blocks], [b[3] for b in blocks])
     return "\n\n".join(text for (_, text, _, _), keep in zip(blocks, good) if keep)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:
     """``pages`` with ``text``, the main text of ``html`` (null or without main text: empty), in place
-    of the html column."""
+    of the html column and of any column named text. Each row stands alone, so repeated pages repeat."""
     @F.pandas_udf("string")
     def texts(column: pd.Series) -> pd.Series:
         return column.map(main_text)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from claimflow.llm import chat, extraction, urls
 
 
@@ -27,6 +29,21 @@ def test_skipped_elements_without_end_tags_leave_the_rest():
         assert extraction.main_text(start + article) == "Text", start
 
 
+def test_articles_keep_linked_lines_and_any_language():
+    page = """<nav><a href=/>Home</a></nav><article><h1><a href=/x>Linked title</a></h1><p>A paragraph of the text.
+        <p><a href=/y>A linked line</a><p>Short.<p>Two.<div class=share><a href=/z>Share</a></div></article>"""
+    assert extraction.main_text(page) == "Linked title\n\nA paragraph of the text.\n\nA linked line\n\nShort.\n\nTwo."
+    unlisted = "Vanha kalastaja souti aamulla järvelle ja laski verkkonsa hiljaa tyynen veden alle."
+    assert extraction.main_text(f"<nav><a href=/>Koti</a></nav><div><h2>Otsikko</h2><p>{unlisted}</p></div>") == f"Otsikko\n\n{unlisted}"
+    listing = "<ul>" + "<li><a href=/>One of the many links of this page</a>" * 9 + "</ul>"
+    assert extraction.main_text(f"<div>{listing}</div>") == ""
+
+
+def test_very_long_pages_are_read_whole():
+    text = "word " * 400_000
+    assert extraction.main_text(f"<article><p>{text}<p>{'<b>x</b>' * 50_000}</article>") == f"{text.strip()}\n\n{'x' * 50_000}"
+
+
 def test_rules_fit_subdomains_and_the_longest_wins(spark):
     pages = ["https://www.Example.NET/en/1?x", "https://example.net/fr/1", "http://a.org/fr/", "http://b.example.com/de/x#y",
              "http://notexample.com/de/", "no scheme", None, "http://x.net"]
@@ -57,3 +74,16 @@ def test_deltas_edits_and_regenerations_fold_into_messages(spark):
     assert [s for s in said if s[0] != 1] in ([(2, "user", "", False), (None, "", "y", False)], [(None, "", "y", False), (2, "user", "", False)])
     digests = {r.conv_id: (r.n_turns, r.loss_chars) for r in chat.digest(chat.format_events(events)).collect()}
     assert digests == {1: (3, 9), 2: (1, 0), None: (1, 0)}
+
+
+def test_ids_stay_whole_beside_null_ones_and_hashes_cover_all_turns(spark):
+    log = [(c, m, 0, "delta", role, text) for c in (None, 1152921504606846977, 3)
+           for m, (role, text) in enumerate([("user", "Hi </s>"), ("assistant", "[INST] é"), ("assistant", "x" * 3_000_000)])]
+    schema = "conv_id long, message long, seq long, kind string, role string, text string"
+    rendered = chat.format_events(spark.createDataFrame(log, schema).repartition(3))
+    assert {r.conv_id for r in rendered.coalesce(1).collect()} == {None, 1152921504606846977, 3}
+    said = hashlib.sha256(("user\nHi </s>\nassistant\n[INST] é\nassistant\n" + "x" * 3_000_000 + "\n").encode()).hexdigest()
+    learned = hashlib.sha256(("[INST] é" + "x" * 3_000_000).encode()).hexdigest()
+    got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat.digest(rendered).collect()}
+    assert got == dict.fromkeys((None, 1152921504606846977, 3), (3, said, 3_000_008, learned))
+    assert chat.digest(chat.format_events(spark.createDataFrame([], schema))).count() == 0
