@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.texts import let, read, settled, word_count
+from claimflow.llm.texts import let, read, settled, word_count, unused
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -145,11 +145,12 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES) -> DataF
 
     Sources are weighed by number of words. Null sources are one source; an empty table stays empty.
     """
-    keyed = docs.withColumn("_key", row_key(docs))
-    sizes = settled(keyed.select("source", F.col("_key").alias("key"), word_count(F.col("text")).alias("size")))
-    copies = plan_copies(sizes, weights, max_copies).filter("copies > 0").select(F.col("key").alias("_key"), F.col("copies").alias("_copies"))
-    return (keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[keyed[c] for c in docs.columns]))
+    key, times = unused(docs, "key"), unused(docs, "copies")
+    keyed = docs.withColumn(key, row_key(docs))
+    sizes = settled(keyed.select("source", F.col(key).alias("key"), word_count(F.col("text")).alias("size")))
+    copies = plan_copies(sizes, weights, max_copies).filter("copies > 0").select(F.col("key").alias(key), F.col("copies").alias(times))
+    repeated = keyed.join(copies, key)
+    return repeated.select(*[keyed[f"`{c}`"] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col(times))).alias(key)).drop(key)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

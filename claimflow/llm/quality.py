@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.texts import SPACE_CLASS, SPACES, let, read
+from claimflow.llm.texts import SPACE_CLASS, SPACES, let, read, unused
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -111,11 +111,12 @@ def judge(docs: DataFrame, text: str = "text", thresholds=None) -> DataFrame:
     repeated windows) and ``kept``. Columns of those names in the input are replaced; a null, empty
     or blank text has no words and is not kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measured = docs.withColumn("_m", measures(F.col(text)))
-    m = F.col("_m")
+    held = unused(docs, "measures")
+    measured = docs.withColumn(held, measures(F.col(text)))
+    m = F.col(held)
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
     verdict = passes(m, THRESHOLDS if thresholds is None else thresholds)
-    return measured.withColumns({c: m[c] for c in counts} | {"base_failed": failed, "kept": ~failed & verdict}).drop("_m")
+    return measured.withColumns({c: m[c] for c in counts} | {"base_failed": failed, "kept": ~failed & verdict}).drop(held)
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.texts import read, settled
+from claimflow.llm.texts import read, settled, unused
 
 SHARDS = 24
 GROUPS = 1 << 16
@@ -85,12 +85,13 @@ def shard_table(sizes: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, text: str = "text") -> DataFrame:
-    """``docs`` with ``shard``, 0 to ``shards`` - 1, near equal in bytes, equal texts together. Rows
-    stay where they are: only the table of groups is sent to them."""
-    grouped = docs.withColumn("_grp", group_of(F.col(text)))
-    table = shard_table(grouped.select(F.col("_grp").alias("grp"), size_of(F.col(text)).alias("size")), shards)
-    table = table.withColumnsRenamed({"grp": "_grp", "shard": "_shard"})
-    return (grouped.drop("shard").join(F.broadcast(table), "_grp").drop("_grp").withColumnRenamed("_shard", "shard"))
+    """``docs`` with ``shard``, 0 to ``shards`` - 1, near equal in bytes, equal texts together. Any column
+    named shard is replaced. Rows stay where they are: only the table of groups is sent to them."""
+    group, shard = unused(docs, "grp"), unused(docs, "shard")
+    grouped = docs.withColumn(group, group_of(F.col(text)))
+    table = shard_table(grouped.select(F.col(group).alias("grp"), size_of(F.col(text)).alias("size")), shards)
+    placed = grouped.join(F.broadcast(table.select(F.col("grp").alias(group), F.col("shard").alias(shard))), group).drop(group)
+    return placed if shard == "shard" else placed.drop("shard").withColumnRenamed(shard, "shard")
 
 
 def number_rows(rows: DataFrame) -> DataFrame:

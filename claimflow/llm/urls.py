@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.texts import LOWER, UPPER, read, settled
+from claimflow.llm.texts import LOWER, UPPER, let, read, settled, unused
 
 #: Verdict, host and path. A rule fits its host and all subdomains if the path starts with the rule's.
 RULES = [
@@ -24,7 +24,7 @@ RULES = [
 
 LONGEST = 5  # characters of the longest n-gram: one and its context of up to four
 PRIOR = 2.0  # weight of the next shorter context's estimate
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 1_000_000  # of an n-gram and a number each, so at most some 60 MB
 
 
 def host_of(url: Column) -> Column:
@@ -48,10 +48,13 @@ def ruling(host: Column, path: Column, rules=RULES) -> Column:
 
 def ngrams(text: Column) -> Column:
     """All n-grams of up to ``LONGEST`` characters; a text starts after a mark and ends with one."""
-    marked = F.concat(F.lit("\x02"), text, F.lit("\x03"))
-    size = F.length(marked)
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda n: F.when(
-        size >= n, F.transform(F.sequence(F.lit(1), size - n + 1), lambda i: F.substring(marked, i, n))).otherwise(F.array())))
+    marked = F.split(F.concat(F.lit("\x02"), text, F.lit("\x03")), "")
+
+    def of_length(characters: Column, n: int) -> Column:
+        starts = F.slice(characters, 1, F.greatest(F.size(characters) - (n - 1), F.lit(0)))
+        return F.transform(starts, lambda c, i: F.concat(c, *[F.get(characters, i + k) for k in range(1, n)]))
+
+    return let(marked, lambda characters: F.flatten(F.array(*[of_length(characters, n) for n in range(1, LONGEST + 1)])))
 
 
 def ngram_ratios(labelled: DataFrame, least: int = 2) -> DataFrame:
@@ -90,7 +93,9 @@ def score(texts: DataFrame, ratios: DataFrame) -> DataFrame:
     """``texts`` (text) with ``score``: the log-likelihood ratio per character, 0 where nothing is known."""
     if ratios.count() <= BROADCAST_ROWS:
         ratios = F.broadcast(ratios)
-    grams = texts.select("text", F.explode(ngrams(F.col("text"))).alias("gram"))
+    # Texts are short and their n-grams many, so the few partitions that would do for the texts are too few here.
+    spread = texts.repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, "text")
+    grams = spread.select("text", F.explode(ngrams(F.col("text"))).alias("gram"))
     sums = grams.join(ratios, "gram").groupBy("text").agg(F.sum("ratio").alias("sum"))
     return texts.join(sums, "text", "left").select("text", (F.coalesce("sum", F.lit(0.0)) / (F.length("text") + 1)).alias("score"))
 
@@ -107,19 +112,21 @@ def judge(pages: DataFrame, rules=RULES) -> DataFrame:
     """``pages`` (url and others) with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     A null url, or one without ``://``, has an empty host and path and is judged by the models like
-    any other. Columns of those names in the input are replaced.
+    any other. Columns of those names in the input are replaced. Rows with equal urls get equal verdicts,
+    and a score at the threshold allows.
     """
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
     split = pages.select(*kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    ruled = split.withColumn("_r", ruling(F.col("host"), F.col("path"), rules)).withColumn("_text", F.concat("host", "path"))
-    texts = settled(ruled.groupBy(F.col("_text").alias("text")).agg(F.min("_r.verdict").alias("verdict")))
+    rule, text = unused(split, "ruling"), unused(split, "text")
+    ruled = split.withColumn(rule, ruling(F.col("host"), F.col("path"), rules)).withColumn(text, F.concat("host", "path"))
+    texts = settled(ruled.groupBy(F.col(text).alias("text")).agg(F.min(f"{rule}.verdict").alias("verdict")))
     labels = texts.filter("verdict is not null").select("text", (F.col("verdict") == "allow").alias("accepted"))
     calibrating = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     scores = settled(score(texts.select("text"), ngram_ratios(labels.filter(~calibrating))))
     threshold = calibrate(labels.filter(calibrating).join(scores, "text"))
     judged = F.when(F.col("score") >= threshold, F.lit("allow")).otherwise(F.lit("block"))
-    return ruled.join(scores.withColumnRenamed("text", "_text"), "_text").select(
-        *kept, "host", "path", F.col("_r.rule").alias("rule"), F.coalesce("_r.verdict", judged).alias("verdict"), "score")
+    return ruled.join(scores.withColumnRenamed("text", text), text).select(
+        *kept, "host", "path", F.col(f"{rule}.rule").alias("rule"), F.coalesce(f"{rule}.verdict", judged).alias("verdict"), "score")
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,60 @@ def test_benchmark_items_are_found_with_edits_and_clean_texts_stay(spark, texts)
     assert decontamination.decontaminate(docs, bench.limit(0)).count() == docs.count()
 
 
+def test_benchmark_search_equals_all_alignments():
+    def fewest_edits(item, text):
+        row = [0] * (len(text) + 1)
+        for i, a in enumerate(item, 1):
+            new = [i]
+            for j, b in enumerate(text, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+            row = new
+        return min(row)
+
+    r, hits = random.Random(1), 0
+    for _ in range(40):
+        letters, items, text = r.choice(["ab", "_ab", "abcdefghij"]), [], ""
+        for i in range(3):
+            made = "".join(r.choice(letters) for _ in range(r.randrange(20, 90)))
+            items.append((i, made[:10] + "_" * r.choice([0, 30, 60]) + made[10:]))
+        for _ in range(4):
+            part = list(r.choice(items)[1])
+            for _ in range(r.randrange(5)):
+                at = r.randrange(len(part) + 1)
+                part[at:at + r.randrange(2)] = r.choice(["", "_", "z"])
+            text += "".join(part) + "_" * r.choice([0, 80])
+        found = {i: fewest_edits(x, text) for i, x in items}
+        expected = {i: found[i] for i, x in items if found[i] <= decontamination.edit_budget(len(x))}
+        assert dict(decontamination.Index(items).search(text)) == expected
+        hits += len(expected)
+    assert hits > 40
+
+
+def test_long_rules_of_one_character_are_searched_in_seconds():
+    items = [(i, f"question {i}: name the answer {'_' * 60} and sign here {i * 7919}") for i in range(20)]
+    index, start = decontamination.Index(items), time.monotonic()
+    assert (3, 0) in index.search("_" * 1_000_000 + items[3][1])  # the others are near copies of it
+    assert time.monotonic() - start < 60
+
+
+def test_a_large_benchmark_is_searched_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
+    items = [(i, f"Which of the {i} bridges was built in the year {i * 37}?") for i in range(8)]
+    docs = _docs(spark, ["clean", *[f"so: {t}" for _, t in items]]).withColumn("found", F.lit(1))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated(docs, bench).select("doc_id", F.explode("matches.item_id").alias("i")).collect()
+    assert {(i + 1, i) for i in range(8)} <= {tuple(r) for r in found}
+    assert {tuple(r) for r in decontamination.decontaminate(docs, bench).select("doc_id", "found").collect()} == {(0, 1), (None, 1)}
+
+
+def test_extra_columns_of_any_name_come_through(spark, texts):
+    names = ["key", "_key", "copies", "grp", "found", "measures", "ruling", "a.b"]
+    docs = _docs(spark, texts[:20]).drop("shard", "kept").withColumns({c: F.lit(c) for c in names})
+    said = lambda df: {tuple(r) for r in df.select(*[f"`{c}`" for c in names]).collect()}
+    assert said(mixing.mix(docs)) == said(shards.assign_shards(docs, 3)) == said(quality.judge(docs)) == {tuple(names)}
+    assert mixing.mix(docs).columns == docs.columns and shards.assign_shards(docs, 3).columns == [*docs.columns, "shard"]
+
+
 def test_sources_meet_their_targets_and_reruns_agree(spark, texts):
     docs = _docs(spark, texts[:-1] * 6)  # of up to 120 words
     sized = docs.select("source", mixing.row_key(docs).alias("key"), mixing.word_count(F.col("text")).alias("size"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from claimflow.llm import chat, extraction, urls
 
 
@@ -87,3 +89,11 @@ def test_ids_stay_whole_beside_null_ones_and_hashes_cover_all_turns(spark):
     got = {r.conv_id: (r.n_turns, r.turns_sha256, r.loss_chars, r.loss_sha256) for r in chat.digest(rendered).collect()}
     assert got == dict.fromkeys((None, 1152921504606846977, 3), (3, said, 3_000_008, learned))
     assert chat.digest(chat.format_events(spark.createDataFrame([], schema))).count() == 0
+
+
+def test_ngrams_are_all_runs_of_characters_and_take_linear_time(spark):
+    urls_seen = ["a", "", "x.é/\U0001f600b", "ab" * 50_000]
+    df = spark.createDataFrame([(t,) for t in urls_seen], "text string").select("text", urls.ngrams(F.col("text")).alias("grams"))
+    for r in df.collect():
+        marked = f"\x02{r.text}\x03"
+        assert r.grams == [marked[i:i + n] for n in range(1, urls.LONGEST + 1) for i in range(len(marked) - n + 1)]
