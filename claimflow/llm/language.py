@@ -3,12 +3,14 @@
 A text becomes the counts of its letter n-grams (one to three letters, hashed into a fixed number
 of dimensions), damped, weighed by how few training texts have the n-gram, and scaled to length 1.
 Each language is described by a few centroids, found by clustering its training texts, and a text
-gets the language of the centroid with the largest cosine. Texts far from every centroid are rejected.
+gets the language of the centroid with the largest cosine. Texts far from every centroid are rejected;
+how far is learned for each language and length from texts kept out of the clustering.
 """
 
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,22 +19,27 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.llm.texts import read, settled
+from claimflow.llm.texts import read, settled, unused
 
 DIMENSIONS = 1 << 13
 PIECE = 1 << 20  # characters counted at a time, so that a very long text needs little memory
 UNKNOWN = "und"
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Fractions, raised digits, Roman and circled numbers count as word characters but aren't letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+SIZES = (16, 64, 256, 1024)  # characters from which on a text must be nearer to a centroid
+LEAST_TEXTS = 20  # texts kept out of the clustering from which a distance can be learned
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one column each, of length 1), the language of each, and the n-gram weights."""
+    """Centroids (one column each, of length 1), the language of each, the n-gram weights, and the least
+    cosine to each centroid (row) of texts below the first of ``SIZES``, the second, and so on."""
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
-    least_cosine: float
+    least: np.ndarray
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -66,9 +73,21 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centroids
 
 
+def _least_cosines(texts: list[str], centroids: np.ndarray, weights: np.ndarray) -> list[float]:
+    """Half the cosine that 99 % of excerpts of ``texts`` reach, for each of ``SIZES``; 0 if too few are that long."""
+    out = [0.0]
+    for size in SIZES:
+        counts = [c for c in (ngram_counts(t[len(t) // 3:][:size]) for t in texts if len(t) >= 1.5 * size) if c is not None]
+        reached = (_vectors(counts, weights) @ centroids.T).max(axis=1) if len(counts) >= LEAST_TEXTS else [0.0]
+        out.append(max(out[-1], float(np.percentile(reached, 1)) / 2))
+    return out
+
+
 def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_cosine: float = 0.06) -> LanguageModel:
     """Learn from ``labelled`` (doc_id, text, lang), reading about ``per_language`` texts of each
-    language: those whose ids hash lowest. Rows with a null or letterless text teach nothing."""
+    language: those whose ids hash lowest. Rows with a null or letterless text teach nothing, and repeated
+    texts teach once. ``least_cosine`` holds for texts of any length. A language with too few texts to learn its distance
+    takes the loosest of the others."""
     labelled = labelled.filter("lang is not null and text is not null")
     sizes = labelled.groupBy(F.col("lang").alias("of")).agg(F.count(F.lit(1)).alias("n"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -88,27 +107,35 @@ def fit(labelled: DataFrame, per_language: int = 400, clusters: int = 4, least_c
     weights = (np.log((1 + seen[0]) / (1 + seen[1:])) + 0.1).astype(np.float32)
 
     def centroids(texts: pd.DataFrame) -> pd.DataFrame:
-        counts = [c for c in map(ngram_counts, texts["text"].sort_values()) if c is not None]
-        found = _cluster(_vectors(counts, weights), clusters) if counts else []
-        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [c.tolist() for c in found]})
-
-    rows = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>").collect())
+        known = [(t, c) for t, c in ((t, ngram_counts(t)) for t in texts["text"].sort_values()) if c is not None]
+        apart = [t for t, _ in known[::5]] if len(known) >= 5 * LEAST_TEXTS else []
+        counts = [c for i, (_, c) in enumerate(known) if i % 5 or not apart]
+        found = _cluster(_vectors(counts, weights), clusters) if counts else np.empty((0, DIMENSIONS))
+        least = _least_cosines(apart, found, weights)
+        return pd.DataFrame({"lang": texts["lang"].iloc[0], "centroid": [c.tolist() for c in found], "least": [least] * len(found)})
+
+    rows = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid array<float>, least array<double>").collect())
     matrix = np.array([r.centroid for r in rows], dtype=np.float32).reshape(-1, DIMENSIONS).T
-    return LanguageModel([r.lang for r in rows], matrix, weights, least_cosine)
+    least = np.array([r.least for r in rows]).reshape(-1, len(SIZES) + 1)
+    learned = least[least[:, -1] > 0]
+    if len(learned):
+        least[least[:, -1] == 0] = learned.min(axis=0)
+    return LanguageModel([r.lang for r in rows], matrix, weights, np.maximum(least, least_cosine))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (cosine to the nearest centroid, 0 to 1) and ``rejected``.
 
     A null text or one without a letter is ``und`` with score 0 and rejected, as is every text when
-    nothing was learned; otherwise a text is rejected when no centroid is as near as the model asks.
+    nothing was learned; otherwise a text is rejected when its nearest centroid (of equally near ones the
+    first in order of language) is farther than the model allows for its length. Columns of those
+    names in the input are replaced, and equal texts get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.centroids, model.weights))
-    least_cosine = model.least_cosine
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.centroids, model.weights, model.least))
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        languages, centroids, weights = shared.value
+        languages, centroids, weights, least = shared.value
         for texts in batches:
             out = []
             for counts in map(ngram_counts, texts):
@@ -116,13 +143,13 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                     out.append((UNKNOWN, 0.0, True))
                     continue
                 cosines = _vectors([counts], weights)[0] @ centroids
-                best = int(cosines.argmax())
-                out.append((languages[best], float(min(1.0, max(0.0, cosines[best]))), bool(cosines[best] < least_cosine)))
+                best, size = int(cosines.argmax()), int(np.searchsorted(SIZES, counts.sum() / 3, side="right"))  # three n-grams a character
+                out.append((languages[best], float(min(1.0, max(0.0, cosines[best]))), bool(cosines[best] < least[best, size])))
             yield pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
 
-    found = F.col("_found")
-    return docs.withColumn("_found", predict(F.col(text))).withColumns(
-        {c: found[c] for c in ("lang_pred", "score", "rejected")}).drop("_found")
+    found = unused(docs, "found")
+    return docs.withColumn(found, predict(F.col(text))).withColumns(
+        {c: F.col(found)[c] for c in ("lang_pred", "score", "rejected")}).drop(found)
 
 
 def held_out(doc_id: Column) -> Column:

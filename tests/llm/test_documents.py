@@ -204,6 +204,19 @@ def test_languages_are_told_apart_and_other_scripts_rejected(spark):
     assert language.identify(new, language.fit(train.limit(0))).filter("rejected").count() == 5
 
 
+def test_unlearned_languages_are_rejected_and_numbers_are_no_letters(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    model = language.fit_on_documents(docs)
+    unlearned = ["Eilen illalla kävelimme joen rantaan katsomaan auringonlaskua, mutta taivas oli pilvinen ja palasimme kotiin hyvin väsyneinä.",
+                 "Dün akşam gün batımını izlemek için nehrin kıyısına yürüdük ama gökyüzü bulutluydu ve eve çok yorgun ama mutlu döndük."]
+    new = spark.createDataFrame([(t, "x") for t in [*unlearned, "½ ²³ Ⅷ ①", "", "xq " * 700_000]], "text string, found string")
+    got = language.identify(new, model).collect()
+    assert all(r.rejected and r.found == "x" for r in got) and [r.lang_pred for r in got[2:4]] == ["und", "und"]
+    held = language.identify(docs.filter(language.held_out(F.col("doc_id")) & F.col("lang").isNotNull()), model)
+    right, kept = held.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int")), F.avg((~F.col("rejected")).cast("int"))).first()
+    assert right > 0.97 and kept > 0.99
+
+
 def test_quality_counts_equal_direct_counts(spark, texts):
     odd = ["a b c d e " * 4, "x\nx\n\nx y\n", "#1 *2*", *texts]
     for r, text in zip(quality.judge(_docs(spark, odd)).orderBy(F.col("doc_id").asc_nulls_last()).collect(), odd):
