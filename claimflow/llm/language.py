@@ -25,8 +25,8 @@ DIMENSIONS = 1 << 13
 PIECE = 1 << 20  # characters counted at a time, so that a very long text needs little memory
 UNKNOWN = "und"
 #: Fractions, raised digits, Roman and circled numbers count as word characters but aren't letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-NOT_LETTERS = re.compile(rf"[\W\d_{NUMBERS}]+")
+NUMBERS = frozenset(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+NOT_LETTERS = re.compile(r"[\W\d_]+")
 SIZES = (16, 64, 256, 1024)  # characters from which on a text must be nearer to a centroid
 LEAST_TEXTS = 20  # texts kept out of the clustering from which a distance can be learned
 
@@ -42,11 +42,20 @@ class LanguageModel:
     least: np.ndarray
 
 
+def letters_of(text: str) -> str:
+    """The letters of ``text`` in lower case, with one space for all that lies between them."""
+    letters = NOT_LETTERS.sub(" ", text.lower())
+    # A pattern with all these numbers in it would be slow on every letter, and few texts have one.
+    if not letters.isascii() and (numbers := NUMBERS.intersection(letters)):
+        letters = NOT_LETTERS.sub(" ", letters.translate(dict.fromkeys(map(ord, numbers), " ")))
+    return letters.strip()
+
+
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Hashed letter n-gram counts of a whole text; None if it has no letter."""
     counts = None
     for start in range(0, len(text or ""), PIECE):
-        letters = NOT_LETTERS.sub(" ", text[start:start + PIECE].lower()).strip()
+        letters = letters_of(text[start:start + PIECE])
         if not letters:
             continue
         codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), dtype=np.uint32)
