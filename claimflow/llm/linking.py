@@ -1,6 +1,7 @@
-"""Similarity links between nodes that share keys, without forming all pairs of a large group.
+"""Similarity links between nodes that share keys or groups, without moving all pairs of a large group.
 
-Nodes that share a key are first paired with the key's centre only, its most typical node. The links
+``in_blocks`` deals groups to tasks that compare all their members. ``link`` finds components from pairs:
+nodes that share a key are first paired with the key's centre only, its most typical node. The links
 found this way join most near copies, so what is left to compare are pairs from different
 components: each node outside a key's largest component against the key's other nodes. No pair that
 could join two components is left out, and a key whose nodes are all joined costs nothing more.
@@ -8,11 +9,63 @@ could join two components is left out, and a key whose nodes are all joined cost
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.texts import settled
 
+BLOCK_NODES = 2048
+BLOCK_SIZE = 1 << 21  # of all nodes of a block together
+BLOCK = ["group", "x", "y"]
+
+
+def in_blocks(members: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``members`` (group, node, n, ...) sorted for ``whole_blocks``, with what ``complete`` adds to each row.
+
+    Groups with too many nodes, or too large ones, are cut into parts. Each two parts x and y meet once, as does each
+    part with itself, so any two nodes of a group are together in some block.
+    """
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_NODES, F.sum("n") / BLOCK_SIZE))
+    large = members.groupBy("group").agg(parts.alias("parts")).filter("parts > 1")
+    # One row for each group that fills more than a block.
+    dealt = members.join(F.broadcast(large), "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("part", F.pmod("node", "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    placed = dealt.withColumn("x", F.least("part", "other")).withColumn("y", F.greatest("part", "other")).drop("parts", "other")
+    return complete(placed).repartition(*BLOCK).sortWithinPartitions(*BLOCK, "part")
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int]]:
+    """Each block of ``in_blocks`` with two or more nodes, and which of them to compare: the first ``left`` with
+    those from ``right`` on. These are the same nodes where a part meets itself."""
+    def whole(held: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, int]]:
+        block = held[0] if len(held) == 1 else pa.concat_batches(held)
+        size, x, y = block.num_rows, block.column("x")[0].as_py(), block.column("y")[0].as_py()
+        left = size if x == y else int((block.column("part").to_numpy() == x).sum())
+        right = 0 if x == y else left
+        if size > 1 and left and right < size:
+            yield block, left, right
+
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names = np.stack([batch.column(c).to_numpy() for c in BLOCK])
+        cuts = np.flatnonzero((names[:, 1:] != names[:, :-1]).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            name = tuple(names[:, start])
+            if held and name != last:
+                yield from whole(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = name
+    if held:
+        yield from whole(held)
+
 
 def around_centres(postings: DataFrame) -> DataFrame:
     """``postings`` (key, node, n, rank) to (key, node, n, centre, n_centre) for keys that several nodes
@@ -69,7 +122,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link(postings: DataFrame, verify, verify_apart=None) -> tuple[DataFrame, DataFrame]:
-    """Components (node, root) of all verified links between nodes sharing a key, and the links found.
+    """Components (node, root) of all verified links between nodes sharing a key, and enough links to join them.
 
     ``verify`` maps candidate pairs (key, a, b, n_a, n_b; a pair may repeat under several keys) to
     the links (a, b) among them. ``verify_apart`` maps the rows of ``still_apart`` to the links between

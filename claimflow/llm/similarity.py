@@ -1,18 +1,18 @@
-"""Jaccard join of documents on word n-grams, filtered by several global token orders.
+"""Jaccard join of documents on word n-grams, filtered by a global token order.
 
 Two sets whose Jaccard similarity reaches the threshold share a token among the first few of each,
-whatever order all tokens are put in. Candidates must share such prefix tokens under every one of
-several orders before they are verified. All orders put tokens that many documents have last, so
-passages that repeat across documents hardly ever make candidates.
+whatever order all tokens are put in. The order puts tokens that many documents have last, so
+passages that repeat across documents hardly ever bring sets together.
 
-In a large group of texts that are alike, but not enough to link, every pair shares prefix tokens.
-There, sets are recoded as their differences from one common set, the centre: two sets that link,
-of which one doesn't link with the centre, must have most of these differences in common.
+Sets that share such a token form a group. A task compares all sets of a group at once, first by how
+many tokens of each class they have, then, where that leaves a partner, by the tokens themselves. It
+returns each set's number of links and what joins the sets, never the pairs, whose number grows with
+the square of a group's size. Large groups are dealt to many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,21 +20,22 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.llm.bits import marked, perhaps_among
-from claimflow.llm.linking import link, open_pairs
+from claimflow.llm.linking import components, in_blocks, whole_blocks
 from claimflow.llm.texts import read, release, settled
 
 WORDS = 3
 PERCENT = 90
-ORDERS = (2654435769, 2246822519)  # odd multipliers: each puts tokens in another order
+ORDER = 2654435769  # an odd multiplier puts tokens of one rank in an order
 PLACES = 1 << 20  # of a count sketch: a hash's leading bits say which count it adds to
-SETS = "doc_id long, node long, n long, rare long, spread array<short>, tokens array<int>, keys array<long>"
+SETS = "doc_id long, node long, n long, rare long, spread array<short>, tokens array<int>, keys array<int>"
 CLASSES = 64  # of tokens, by their leading bits; how many of each a set has tells most unlike sets apart
-FEW = 32  # nodes of a key up to which its open pairs are compared one by one
-DIFFERENCES = "centre long, token int, node long, root long, n long, size long, place long"
+FEW = 16  # sets up to which those that have a token are paired one by one
+COLUMNS = 4096  # tokens that more sets have, looked at together
+MEMBERS = "group long, node long, n long, groups array<long>"
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -86,11 +87,9 @@ def frequencies(docs: DataFrame, words: int = WORDS) -> np.ndarray:
 
 
 def prefix_keys(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of a set under each order: lowest rank first, then by the order's own hash. The order's
-    number stands above the token's 32 bits."""
+    """The prefix of a set: lowest rank first, then by the tokens' own hash."""
     size = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    return np.concatenate([tokens[np.argpartition((ranks << np.uint64(32)) | (tokens * np.uint32(odd)), size - 1)[:size]].astype(np.int64) | (order << 32)
-                           for order, odd in enumerate(ORDERS)])
+    return tokens[np.argpartition((ranks << np.uint64(32)) | (tokens * np.uint32(ORDER)), size - 1)[:size]].view(np.int32)
 
 
 def above_mean(powers: np.ndarray) -> np.ndarray:
@@ -102,11 +101,10 @@ def above_mean(powers: np.ndarray) -> np.ndarray:
 def shingle_sets(docs: DataFrame, shared: Broadcast, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text) to ``SETS``: ``node``, a hash of the set that stands for equal sets, its
     size, how many of its tokens are rare and how many are in each class, its tokens cut to 32 bits, and its
-    prefix keys. ``shared``
-    holds the ``frequencies`` of the same documents.
+    prefix keys. ``shared`` holds the ``frequencies`` of the same documents.
 
     A token ranks by how often its shingle occurs where that stands out of the sketch's mean, and
-    then by how common its words are, so that rare tokens come first under every order.
+    then by how common its words are, so that rare tokens come first.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common = shared.value
@@ -128,9 +126,9 @@ def shingle_sets(docs: DataFrame, shared: Broadcast, words: int = WORDS, percent
                     ranks = (common[place(found)].astype(np.uint64) << np.uint64(8)) + (of_words[first] >> np.uint64(1))
                     keys.append(prefix_keys(t, ranks, percent))
                 else:
-                    keys.append(np.empty(0, dtype=np.int64))
+                    keys.append(np.empty(0, dtype=np.int32))
             lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(x) for x in parts])]), pa.int32()), pa.array(np.concatenate([*parts, empty])))
-                     for parts, empty in ((spread, np.empty(0, dtype=np.int16)), ([t.view(np.int32) for t in tokens], np.empty(0, dtype=np.int32)), (keys, np.empty(0, dtype=np.int64)))]
+                     for parts, empty in ((spread, np.empty(0, dtype=np.int16)), ([t.view(np.int32) for t in tokens], np.empty(0, dtype=np.int32)), (keys, np.empty(0, dtype=np.int32)))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()), *lists],
                 names=["doc_id", "node", "n", "rare", "spread", "tokens", "keys"])
@@ -139,15 +137,13 @@ def shingle_sets(docs: DataFrame, shared: Broadcast, words: int = WORDS, percent
 
 
 def prefix_postings(sets: DataFrame) -> DataFrame:
-    """(key, node, n, rank) for each distinct set and each of its prefix keys under the first order, of
-    which sets that link share one. The set with the fewest rare tokens ranks first: among near
+    """(key, node, n, rank) for each distinct set and each of its prefix keys, of which sets that link share one. The set with the fewest rare tokens ranks first: among near
     copies, that is the text the others were made from.
 
     Most keys belong to one set only. They are found from keys and nodes alone, and nothing else of
     them is moved.
     """
-    first = F.filter("keys", lambda k: F.shiftright(k, 32) == 0)
-    postings = sets.filter("n > 0").select(F.explode(first).alias("key"), "node", "n", F.col("rare").alias("rank"))
+    postings = sets.filter("n > 0").select(F.explode("keys").alias("key"), "node", "n", F.col("rare").alias("rank"))
     shared = postings.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
     return settled(perhaps_among(postings, "key", shared).distinct())
 
@@ -158,126 +154,144 @@ def of_nodes(sets: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
     return perhaps_among(sets.select("node", *columns), "node", nodes).join(nodes, "node").dropDuplicates(["node"])
 
 
-def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` (a, b, ...) with ``columns`` of both nodes, named after them with _a and _b."""
-    found = settled(of_nodes(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), *columns))
+def groups_of(postings: DataFrame) -> DataFrame:
+    """``postings`` to (node, n, groups). Nodes that share a key share a group, named after the key's node of the
+    lowest rank; the many keys that near copies have in common so make one group."""
+    named = postings.groupBy("key").agg(F.min(F.struct("rank", "node")).alias("first"), F.max("node").alias("most"), F.min("node").alias("least"))
+    shared = named.filter("least < most").select("key", F.col("first.node").alias("group"))
+    return postings.join(shared, "key").groupBy("node").agg(F.first("n").alias("n"), F.collect_set("group").alias("groups"))
+
+
+def in_common(values: np.ndarray, lengths: np.ndarray, left: int, right: int) -> np.ndarray:
+    """How many values each of the first ``left`` lists has in common with each list from ``right`` on; of two
+    lists on both sides, only the earlier one's row counts. ``values`` holds all lists, below 2 ** 32."""
+    rows = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
+    held = np.unique((values.astype(np.uint64) << np.uint64(32)) | rows)
+    value, row = held >> np.uint64(32), (held & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.empty(0, dtype=np.int64)
+    sizes = np.diff(np.append(starts, len(value)))
+    counts = np.zeros((left, len(lengths) - right), dtype=np.float32)
+    rare = np.repeat((sizes > 1) & (sizes <= FEW), sizes)
+    v, r = value[rare], row[rare]
+    for step in range(1, FEW):
+        same = v[step:] == v[:-step]
+        if not same.any():
+            break
+        a, b = r[:-step][same], r[step:][same]
+        across = (a < left) & (b >= right)
+        np.add.at(counts, (a[across], b[across] - right), 1)
+    common = np.repeat(sizes > FEW, sizes)
+    column, r = np.repeat(np.cumsum(sizes > FEW) - 1, sizes)[common], row[common]
+    bounds = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + COLUMNS, COLUMNS))
+    for number, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+        has = np.zeros((len(lengths), COLUMNS), dtype=np.float32)
+        has[r[start:end], column[start:end] - number * COLUMNS] = 1
+        counts += has[:left] @ has[right:].T
+    return counts
+
+
+def lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists, and the lists' lengths."""
+    return column.flatten().to_numpy(), column.value_lengths().to_numpy()
+
+
+def met_before(members: pa.RecordBatch, left: int, right: int) -> np.ndarray:
+    """Which pairs also meet in another group, one with a smaller name, and are compared there."""
+    values, lengths = lists(members.column("groups"))
+    smaller = values < members.column("group")[0].as_py()
+    names = np.unique(values[smaller], return_inverse=True)[1]
+    return in_common(names, np.bincount(np.repeat(np.arange(len(lengths)), lengths)[smaller], minlength=len(lengths)), left, right) > 0
+
+
+def comparable(members: pa.RecordBatch, left: int, right: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Both sizes of each pair added up, and whether the sizes alone allow the similarity; each pair counts once."""
+    n = members.column("n").to_numpy()
+    x, y = n[:left, None], n[None, right:]
+    return x + y, (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (np.arange(left)[:, None] < np.arange(right, len(n)))
+
+
+def with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``members`` (with ``spread``) that may link within their group: sets differ by at least what the
+    numbers of their tokens in each class do."""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, left, right in whole_blocks(batches):
+            sums, near = comparable(block, left, right, percent)
+            spread = block.column("spread").flatten().to_numpy().reshape(-1, CLASSES)
+            step = max(1, (1 << 21) // (near.shape[1] * CLASSES))
+            for i in range(0, left, step):
+                apart = np.abs(spread[i:min(i + step, left), None] - spread[None, right:]).sum(axis=2, dtype=np.int64)
+                near[i:i + step] &= (100 + percent) * apart <= (100 - percent) * sums[i:i + step]
+            if near.any():
+                near &= ~met_before(block, left, right)
+            found = np.zeros(block.num_rows, dtype=bool)
+            found[:left] |= near.any(axis=1)
+            found[right:] |= near.any(axis=0)
+            if found.any():
+                yield block.select(["group", "node", "n", "groups"]).filter(pa.array(found))
+
+    return members.mapInArrow(choose, MEMBERS)
+
+
+def joined(linked: np.ndarray, right: int, size: int) -> np.ndarray:
+    """For each of ``size`` sets the first one that links reach from it. ``linked`` has the sets from 0 on as rows
+    and those from ``right`` on as columns."""
+    left, first = len(linked), np.full(size, -1)
+    for i in range(size):
+        if first[i] < 0:
+            new = np.array([i])
+            while len(new):
+                first[new] = i
+                reached = np.zeros(size, dtype=bool)
+                reached[right:] |= linked[new[new < left]].any(axis=0)
+                reached[:left] |= linked[:, new[new >= right] - right].any(axis=1)
+                new = np.flatnonzero(reached & (first < 0))
+    return first
+
+
+def links_within(members: DataFrame, percent: int) -> DataFrame:
+    """``members`` (with ``tokens``) to (node, root, n_links) of those that link: how many others, and one of the
+    sets that links reach."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, left, right in whole_blocks(batches):
+            sums, linked = comparable(block, left, right, percent)
+            tokens, lengths = lists(block.column("tokens"))
+            linked &= (100 + percent) * in_common(tokens.view(np.uint32), lengths, left, right) >= percent * sums
+            if linked.any():
+                linked &= ~met_before(block, left, right)
+            counts = np.zeros(block.num_rows, dtype=np.int64)
+            counts[:left] += linked.sum(axis=1)
+            counts[right:] += linked.sum(axis=0)
+            found = np.flatnonzero(counts)
+            if len(found):
+                nodes = block.column("node").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(x[found]) for x in (nodes, nodes[joined(linked, right, len(nodes))], counts)], names=["node", "root", "n_links"])
+
+    return members.mapInArrow(compare, "node long, root long, n_links long")
+
+
+def all_links(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, root, n_links) of all sets that link, in one or more rows each: numbers of links to add up, and
+    enough pairs to join each component."""
+    grouped = settled(groups_of(prefix_postings(sets)))
     release(sets.sparkSession)
-    x, y = (found.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]) for side in "ab")
-    return pairs.join(x, "a").join(y, "b")
-
-
-def few_apart(tokens_apart: Column, percent: int) -> Column:
-    """True unless so many tokens that only one of two sets has rule out the similarity."""
-    return (100 + percent) * tokens_apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-
-
-def alike(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) among ``candidates`` (a, b, n_a, n_b) whose sets reach the similarity."""
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return with_both(candidates, sets, "tokens").filter(few_apart(F.col("n_a") + F.col("n_b") - 2 * common, percent)).select("a", "b")
-
-
-def prefix_tokens(order: int) -> Column:
-    """The tokens of a set's prefix under one order, as whole numbers of 32 bits."""
-    own = F.filter("keys", lambda k: F.shiftright(k, 32) == order)
-    return F.transform(own, lambda k: (k.bitwiseAND((1 << 32) - 1) - (1 << 31)).cast("int"))
-
-
-def similar(sets: DataFrame, percent: int = PERCENT):
-    """A check of candidate pairs: sizes, tokens in each class, prefix tokens shared under every order, then
-    the sets themselves."""
-    def verify(pairs: DataFrame) -> DataFrame:
-        close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        candidates = settled(pairs.filter(close).select("a", "b", "n_a", "n_b").distinct())
-        # Sets differ by at least what their classes do.
-        apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x.cast("int") - y)), F.lit(0), lambda total, x: total + x)
-        near = settled(with_both(candidates, sets, "spread").filter(few_apart(apart, percent)).select("a", "b", "n_a", "n_b"))
-        release(sets.sparkSession)
-        # Pairs come from a key that both have under the first order. What they share under the others is seen
-        # from both sets' own prefixes, cut to 32 bits.
-        shared, names = F.lit(True), [f"prefix{order}" for order in range(1, len(ORDERS))]
-        prefixes = sets.select("node", *[prefix_tokens(order).alias(f"prefix{order}") for order in range(1, len(ORDERS))])
-        for name in names:
-            shared = shared & F.arrays_overlap(f"{name}_a", f"{name}_b")
-        return alike(settled(with_both(near, prefixes, *names).filter(shared).select("a", "b", "n_a", "n_b")), sets, percent)
-
-    return verify
-
 
-def differences(members: DataFrame, shared: Broadcast, percent: int) -> DataFrame:
-    """``members`` (centre, node, root, n, tokens, of_centre) to ``DIFFERENCES``: the first tokens that only
-    one of node and centre has, with their ``place`` among all ``size`` of them.
+    def compared(members: DataFrame, column: str, compare: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        found = of_nodes(sets, members.select("node").distinct(), column)
+        return settled(compare(in_blocks(members, lambda rows: rows.join(found, "node")), percent))
 
-    Tokens that the centre lacks come first, rare ones before common ones. Sets that link differ in at
-    most (100 - percent) / percent of either's size, so one place more than that is enough.
-    """
-    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = above_mean(shared.value[1])
-        for batch in batches:
-            found, sizes = [], []
-            tokens, of_centre, n = batch.column("tokens"), batch.column("of_centre"), batch.column("n").to_numpy()
-            for i in range(batch.num_rows):
-                own, other = (c[i].values.to_numpy(zero_copy_only=False).view(np.uint32) for c in (tokens, of_centre))
-                apart = np.setxor1d(own, other)
-                ranks = (np.isin(apart, other).astype(np.uint64) << np.uint64(40)) + (common[apart >> np.uint32(12)].astype(np.uint64) << np.uint64(32))
-                order = np.argsort(ranks + apart * np.uint32(ORDERS[0]))
-                found.append(apart[order][:(100 - percent) * int(n[i]) // percent + 1])
-                sizes.append(len(apart))
-            lengths = np.array([len(f) for f in found], dtype=np.int64)
-            of_row = np.repeat(np.arange(len(found)), lengths)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("centre").take(pa.array(of_row)), pa.array(np.concatenate([*found, np.empty(0, np.uint32)]).astype(np.uint32).view(np.int32)),
-                 *[batch.column(c).take(pa.array(of_row)) for c in ("node", "root", "n")],
-                 pa.array(np.array(sizes, dtype=np.int64)[of_row]), pa.array(np.arange(len(of_row)) - np.repeat(np.cumsum(lengths) - lengths, lengths))],
-                names=["centre", "token", "node", "root", "n", "size", "place"])
-
-    return members.mapInArrow(differ, DIFFERENCES)
-
-
-def similar_apart(sets: DataFrame, shared: Broadcast, percent: int = PERCENT):
-    """A check for links between the components that a key's nodes still lie in.
-
-    A key with few nodes has few open pairs. For one with many, nodes meet by their differences from its
-    centre instead.
-
-    With d_a and d_b differences from the centre and s of them in common, a and b differ in
-    d_a + d_b - 2 s tokens. When they link and one of them doesn't link with the centre, s is at least
-    1, and the first common token's places bound s from above; pairs that this bound rules out are
-    dropped in the join itself.
-    """
-    def verify_many(apart: DataFrame) -> DataFrame:
-        members = settled(apart.select("centre", "node", "root", "n").distinct())
-        of_node = of_nodes(sets, members.select("node").distinct(), "tokens")
-        of_centre = of_nodes(sets, members.select(F.col("centre").alias("node")).distinct(), "tokens").select(F.col("node").alias("centre"), F.col("tokens").alias("of_centre"))
-        found = settled(differences(members.join(of_node, "node").join(of_centre, "centre"), shared, percent))
-        release(sets.sparkSession)
-        x, y = (found.select("centre", "token", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "n", "size", "place")]) for side in "ab")
-        most_common = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
-        pairs = x.join(y, ["centre", "token"]).filter(
-            (F.col("node_a") > F.col("node_b")) & (F.col("root_a") != F.col("root_b"))
-            & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            & few_apart(F.col("size_a") + F.col("size_b") - 2 * most_common, percent))
-        return alike(settled(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").distinct()), sets, percent)
-
-    def verify(apart: DataFrame) -> DataFrame:
-        apart = settled(apart)
-        many = apart.groupBy("key").count().filter(F.col("count") > FEW).select("key")
-        release(sets.sparkSession)
-        few = settled(similar(sets, percent)(open_pairs(apart.join(many, "key", "left_anti"))))
-        release(sets.sparkSession)
-        return few.union(verify_many(apart.join(many, "key", "left_semi"))).distinct()
-
-    return verify
+    near = compared(grouped.select(F.explode("groups").alias("group"), "node", "n", "groups"), "spread", with_partners)
+    release(sets.sparkSession)
+    return compared(near.dropDuplicates(["group", "node"]), "tokens", links_within)
 
 
 def linked(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text) to (doc_id, node, n, n_links, root), where ``root`` names the component."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies(docs, words))
     sets = settled(shingle_sets(docs, shared, words, percent))
-    postings = prefix_postings(sets)
+    links = all_links(sets, percent)
     release(docs.sparkSession)
-    roots, links = link(postings, similar(sets, percent), similar_apart(sets, shared, percent))
-    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     rows = sets.select("doc_id", "node", "n").join(roots, "node", "left").join(counted, "node", "left")
     return rows.withColumn("root", F.coalesce("root", "node"))
 
@@ -285,8 +299,8 @@ def linked(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataF
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text) to (doc_id, node, n_shingles, component_id, n_links), one row per input row.
 
-    ``component_id`` is the smallest doc_id that links reach and ``n_links`` counts the links found to
-    other texts. Documents without words link with nothing. Null ids are passed over in the smallest.
+    ``component_id`` is the smallest doc_id that links reach and ``n_links`` counts the other
+    sets of shingles that link with the document's own. Documents without words link with nothing. Null ids are passed over in the smallest.
     """
     rows = linked(docs, words, percent)
     least = rows.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("first"))

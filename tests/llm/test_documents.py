@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from claimflow.llm import decontamination, language, lines, mixing, quality, shards, similarity
+from claimflow.llm import decontamination, language, lines, linking, mixing, quality, shards, similarity
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, kept string"
 WORDS = "the of and river stone light green morning window garden paper market winter summer bridge".split()
@@ -87,6 +87,21 @@ def test_short_copies_and_excerpts_link_as_all_pairs_do(spark):
     assert {i: (got[i], c) for i, c in expected.items() if got[i] != c} == {}
 
 
+def test_every_link_counts_in_groups_of_any_size(spark, monkeypatch):
+    r, made = random.Random(3), []
+    for _ in range(4):
+        words = [f"{r.choice(WORDS)}{r.randrange(10 ** 6)}" for _ in range(90)]
+        made += [[f"x{r.randrange(10 ** 6)}" if i in changed else w for i, w in enumerate(words)]
+                 for changed in ({r.randrange(90) for _ in range(r.randrange(3))} for _ in range(25))]
+    texts = [" ".join(words) for words in made]
+    sets = {frozenset(_shingles(t)) for t in texts}
+    expected = [sum(100 * len(a & b) >= 90 * len(a | b) for b in sets) - 1 for a in map(_shingles, texts)]
+    for nodes in (2048, 7):
+        monkeypatch.setattr(linking, "BLOCK_NODES", nodes)
+        got = {r.doc_id: r.n_links for r in similarity.near_duplicates(_docs(spark, texts)).collect()}
+        assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_benchmark_items_are_found_with_edits_and_clean_texts_stay(spark, texts):
     item = "Which bridge crosses the winter river near the old market garden, and who built it first?"
     edited = item.replace("winter", "wInter").replace("market", "markot").replace(" ", "  ", 3)
