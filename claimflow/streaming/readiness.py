@@ -35,8 +35,11 @@ def pending_by_date(decisions: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def run_readiness_stream(spark: SparkSession, adjudications_path: str, payments: DataFrame, output_path: str,
-                         checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Count everything available now, then stop; returns the per-date counts."""
+                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count everything available now, then stop; returns the per-date counts.
+
+    Each micro-batch compares its decisions with all payments, so a backlog is taken as one;
+    ``max_files_per_trigger`` bounds a very large one."""
     stream = read_stream(spark, adjudications_path, schemas.ADJUDICATIONS, max_files_per_trigger)
 
     def write_changed(counts: DataFrame, micro_batch: int) -> None:

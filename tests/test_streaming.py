@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -101,6 +102,15 @@ def test_readiness_counts_resume_without_double_counting(spark, scratch):
     assert got == batch
 
 
+def test_readiness_compares_a_backlog_of_files_with_payments_once(spark, scratch):
+    paid = payments(spark, [("C9", "P1", 1, D, B, "SETTLED")])
+    for i in range(3):
+        _land(decisions(spark, [(f"C{i}", "P1", 1, "APPROVED", ts(2025, 11, 27, 9))]), f"{scratch}/decisions")
+    out = run_readiness_stream(spark, f"{scratch}/decisions", paid, f"{scratch}/pending", f"{scratch}/ckpt")
+    assert [r.pending_count for r in out.collect()] == [3]
+    assert [p.name for p in Path(f"{scratch}/ckpt/commits").glob("[0-9]*")] == ["0"]
+
+
 def _landing_sets(spark):
     conf = [(CONF.format(0), ts(2025, 11, 28, 9), [("C1", dt.date(2025, 11, 28)), ("C2", None)]),
             (CONF.format(1), ts(2025, 11, 28, 12), [("C1", dt.date(2025, 11, 29)), (None, None)]),
