@@ -20,18 +20,18 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimflow.llm.bits import marked, perhaps_among
 from claimflow.llm.linking import components, in_blocks, whole_blocks
-from claimflow.llm.texts import read, release, settled
+from claimflow.llm.texts import read, release, settled, slices
 
 WORDS = 3
 PERCENT = 90
-ORDER = 2654435769  # an odd multiplier puts tokens of one rank in an order
+ORDER_BITS = 48  # of a shingle's hash, which put shingles of one rank in an order
 PLACES = 1 << 20  # of a count sketch: a hash's leading bits say which count it adds to
-SETS = "doc_id long, node long, n long, rare long, spread array<short>, tokens array<int>, keys array<int>"
+SETS = "doc_id long, node long, n long, rare long, spread array<short>, keys array<long>"
 CLASSES = 64  # of tokens, by their leading bits; how many of each a set has tells most unlike sets apart
 FEW = 16  # sets up to which those that have a token are paired one by one
 COLUMNS = 4096  # tokens that more sets have, looked at together
@@ -68,98 +68,124 @@ def place(hashes: np.ndarray) -> np.ndarray:
 
 
 def frequencies(docs: DataFrame, words: int = WORDS) -> np.ndarray:
-    """How often words (row 0) and shingles (row 1) occur in all of ``docs``, as powers of two, in
-    sketches of fixed size. Counts that stay below 4 in a task are left out."""
+    """How often words (row 0) and shingles (row 1) occur in all of ``docs``, as powers of two, in sketches of
+    fixed size. For shingles, it is how far that stands out of an even spread, and 0 for rare ones.
+
+    A task leaves out counts below twice its mean, most of which tell only how many texts it has read.
+    What stands out in all texts does so in some task.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * PLACES, dtype=np.int64)
-        for batch in batches:
+        counts = np.zeros((2, PLACES), dtype=np.int64)
+        for batch in slices(batches):
             hashes = [word_hashes(t.as_py()) for t in batch.column(0)]
-            both = [place(h) for h in hashes] + [place(shingle_hashes(h, words)) + PLACES for h in hashes]
-            np.add(counts, np.bincount(np.concatenate(both), minlength=len(counts)), out=counts)
-        often = np.flatnonzero(counts >= 4)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(counts[often])], names=["place", "n"])
-
-    sums = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    powers = np.zeros(2 * PLACES, dtype=np.uint8)
-    rows = sums.select("place", F.floor(F.log2("n")).cast("int").alias("power")).toArrow()  # at most 2 * PLACES rows
+            for row, found in zip(counts, (hashes, [shingle_hashes(h, words) for h in hashes])):
+                np.add.at(row, place(np.concatenate(found)), 1)
+        often = np.flatnonzero(counts >= np.maximum(4, 2 * counts.mean(axis=1, keepdims=True)))
+        places, n = np.append(often, 2 * PLACES), np.append(counts.ravel()[often], counts[1].sum())  # all shingles come last
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(n)], names=["place", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).filter("n > 0")
+    powers = np.zeros(2 * PLACES + 1, dtype=np.float32)
+    rows = sums.select("place", F.log2("n").cast("float").alias("power")).toArrow()  # at most 2 * PLACES + 1 rows
     powers[rows["place"].to_numpy()] = rows["power"].to_numpy()
-    return powers.reshape(2, PLACES)
+    standing_out = int(np.log2(1 + np.exp2(powers[-1], dtype=np.float64) / PLACES)) + 1
+    found = powers[:-1].astype(np.uint8).reshape(2, PLACES)
+    found[1] = np.maximum(found[1], standing_out) - np.uint8(standing_out)
+    return found
+
+
+def prefix_keys(found: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The prefix of a set of shingle hashes: lowest rank first, then by the hashes' last bits."""
+    size = len(found) - -(-percent * len(found) // 100) + 1
+    last = found & np.uint64((1 << ORDER_BITS) - 1)
+    return found[np.argpartition((ranks << np.uint64(ORDER_BITS)) | last, size - 1)[:size]].view(np.int64)
 
 
-def prefix_keys(tokens: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
-    """The prefix of a set: lowest rank first, then by the tokens' own hash."""
-    size = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    return tokens[np.argpartition((ranks << np.uint64(32)) | (tokens * np.uint32(ORDER)), size - 1)[:size]].view(np.int32)
+def tokens_of(found: np.ndarray) -> np.ndarray:
+    """Shingle hashes cut to 32 bits, which are enough to compare two sets."""
+    return (found >> np.uint64(32)).astype(np.uint32)
 
 
-def above_mean(powers: np.ndarray) -> np.ndarray:
-    """A sketch's counts, as powers of two, less what an even spread would give; 0 for rare tokens."""
-    standing_out = int(np.log2(1 + np.exp2(powers[powers > 0], dtype=np.float64).sum() / PLACES)) + 1
-    return np.maximum(powers, standing_out) - np.uint8(standing_out)
+def list_array(parts: list[np.ndarray], kind: type) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, parts)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.empty(0, dtype=kind)])))
 
 
 def shingle_sets(docs: DataFrame, shared: Broadcast, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text) to ``SETS``: ``node``, a hash of the set that stands for equal sets, its
-    size, how many of its tokens are rare and how many are in each class, its tokens cut to 32 bits, and its
-    prefix keys. ``shared`` holds the ``frequencies`` of the same documents.
+    size, how many of its tokens are rare and how many are in each class, and its prefix keys. ``shared`` holds
+    the ``frequencies`` of the same documents.
 
-    A token ranks by how often its shingle occurs where that stands out of the sketch's mean, and
-    then by how common its words are, so that rare tokens come first.
+    A shingle ranks by how often it occurs where that stands out, and then by how common its words are, so
+    that rare ones come first.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_words, common = shared.value
-        common = above_mean(common)
-        for batch in batches:
-            nodes, sizes, rare, spread, tokens, keys = [], [], [], [], [], []
+        for batch in slices(batches):
+            nodes, sizes, rare, spread, keys = [], [], [], [], []
             for text in batch.column(1):
                 h = word_hashes(text.as_py())
                 found, first = np.unique(shingle_hashes(h, words), return_index=True)
-                t = (found >> np.uint64(32)).astype(np.uint32)
                 nodes.append(set_node(found))
                 sizes.append(len(found))
                 rare.append(int((common[place(found)] == 0).sum()))
-                spread.append(np.minimum(np.bincount(t >> np.uint32(26), minlength=CLASSES), 32767).astype(np.int16))
-                tokens.append(t)
+                spread.append(np.minimum(np.bincount(tokens_of(found) >> np.uint32(26), minlength=CLASSES), 32767).astype(np.int16))
                 if len(found):
                     powers = common_words[place(h)].astype(np.uint64)
                     of_words = sum(powers[i:len(h) - min(words, len(h)) + 1 + i] for i in range(min(words, len(h))))
                     ranks = (common[place(found)].astype(np.uint64) << np.uint64(8)) + (of_words[first] >> np.uint64(1))
-                    keys.append(prefix_keys(t, ranks, percent))
+                    keys.append(prefix_keys(found, ranks, percent))
                 else:
-                    keys.append(np.empty(0, dtype=np.int32))
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(x) for x in parts])]), pa.int32()), pa.array(np.concatenate([*parts, empty])))
-                     for parts, empty in ((spread, np.empty(0, dtype=np.int16)), ([t.view(np.int32) for t in tokens], np.empty(0, dtype=np.int32)), (keys, np.empty(0, dtype=np.int32)))]
+                    keys.append(np.empty(0, dtype=np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()), *lists],
-                names=["doc_id", "node", "n", "rare", "spread", "tokens", "keys"])
+                [batch.column(0).cast(pa.int64()), pa.array(np.array(nodes, dtype=np.uint64).view(np.int64)), pa.array(sizes, pa.int64()), pa.array(rare, pa.int64()),
+                 list_array(spread, np.int16), list_array(keys, np.int64)],
+                names=["doc_id", "node", "n", "rare", "spread", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(build, SETS)
 
 
-def prefix_postings(sets: DataFrame) -> DataFrame:
-    """(key, node, n, rank) for each distinct set and each of its prefix keys, of which sets that link share one. The set with the fewest rare tokens ranks first: among near
-    copies, that is the text the others were made from.
+def distinct_sets(sets: DataFrame) -> DataFrame:
+    """(node, n, rare, keys) of each distinct set with words; only sets that have copies are moved."""
+    rows = sets.filter("n > 0").select("node", "n", "rare", "keys")
+    copied = rows.groupBy("node").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    dealt = marked(rows, "node", copied, "copied")
+    return dealt.filter("not copied").union(dealt.filter("copied").dropDuplicates(["node"])).drop("copied")
 
-    Most keys belong to one set only. They are found from keys and nodes alone, and nothing else of
-    them is moved.
+
+def groups_of(sets: DataFrame) -> DataFrame:
+    """``SETS`` to (node, n, groups) of the distinct sets that share a prefix key with another, as sets that link do.
+
+    Nodes that share a key share a group, named after the key's node with the fewest rare tokens: among near
+    copies, that is the text the others were made from. The many keys that near copies have in common so make
+    one group. Keys are whole hashes, as shorter ones would bring more unlike sets together the more sets there
+    are, and they are moved once.
     """
-    postings = sets.filter("n > 0").select(F.explode("keys").alias("key"), "node", "n", F.col("rare").alias("rank"))
-    shared = postings.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    return settled(perhaps_among(postings, "key", shared).distinct())
+    of_key = Window.partitionBy("key")
+    postings = distinct_sets(sets).select(F.explode("keys").alias("key"), "node", "n", "rare")
+    named = postings.select("node", "n", F.min(F.struct("rare", "node")).over(of_key)["node"].alias("group"), F.count(F.lit(1)).over(of_key).alias("size"))
+    return named.filter("size > 1").groupBy("node").agg(F.first("n").alias("n"), F.collect_set("group").alias("groups"))
 
 
-def of_nodes(sets: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    """(node, ``columns``) of the given distinct nodes; few other sets are moved. A semi join would be done
+def spreads(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, spread) of the given distinct nodes; few other sets are moved. A semi join would be done
     before the others are dropped."""
-    return perhaps_among(sets.select("node", *columns), "node", nodes).join(nodes, "node").dropDuplicates(["node"])
+    return perhaps_among(sets.select("node", "spread"), "node", nodes).join(nodes, "node").dropDuplicates(["node"])
 
 
-def groups_of(postings: DataFrame) -> DataFrame:
-    """``postings`` to (node, n, groups). Nodes that share a key share a group, named after the key's node of the
-    lowest rank; the many keys that near copies have in common so make one group."""
-    named = postings.groupBy("key").agg(F.min(F.struct("rank", "node")).alias("first"), F.max("node").alias("most"), F.min("node").alias("least"))
-    shared = named.filter("least < most").select("key", F.col("first.node").alias("group"))
-    return postings.join(shared, "key").groupBy("node").agg(F.first("n").alias("n"), F.collect_set("group").alias("groups"))
+def tokens(docs: DataFrame, sets: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """(node, tokens) of the given distinct nodes, made again from one text of each: few sets are ever compared
+    by their tokens, and those of all texts would take as much disk as the texts."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [np.unique(shingle_hashes(word_hashes(t.as_py()), words)) for t in batch.column(0)]
+            made = np.array([set_node(x) for x in found], dtype=np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(made), list_array([tokens_of(x).view(np.int32) for x in found], np.int32)], names=["node", "tokens"])
+
+    place_of = F.xxhash64("doc_id").alias("id")
+    chosen = perhaps_among(sets.select("node", place_of), "node", nodes).groupBy("node").agg(F.min("id").alias("id"))
+    texts = perhaps_among(docs.select("text", place_of), "id", chosen).select("text")
+    return texts.mapInArrow(build, "node long, tokens array<int>").join(nodes, "node").dropDuplicates(["node"])
 
 
 def in_common(values: np.ndarray, lengths: np.ndarray, left: int, right: int) -> np.ndarray:
@@ -269,26 +295,26 @@ def links_within(members: DataFrame, percent: int) -> DataFrame:
     return members.mapInArrow(compare, "node long, root long, n_links long")
 
 
-def all_links(sets: DataFrame, percent: int) -> DataFrame:
+def all_links(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, root, n_links) of all sets that link, in one or more rows each: numbers of links to add up, and
-    enough pairs to join each component."""
-    grouped = settled(groups_of(prefix_postings(sets)))
+    enough pairs to join each component. ``sets`` holds the ``shingle_sets`` of ``docs``."""
+    grouped = settled(groups_of(sets))
     release(sets.sparkSession)
 
-    def compared(members: DataFrame, column: str, compare: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-        found = of_nodes(sets, members.select("node").distinct(), column)
+    def compared(members: DataFrame, found: DataFrame, compare: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
         return settled(compare(in_blocks(members, lambda rows: rows.join(found, "node")), percent))
 
-    near = compared(grouped.select(F.explode("groups").alias("group"), "node", "n", "groups"), "spread", with_partners)
+    near = compared(grouped.select(F.explode("groups").alias("group"), "node", "n", "groups"), spreads(sets, grouped.select("node")), with_partners)
     release(sets.sparkSession)
-    return compared(near.dropDuplicates(["group", "node"]), "tokens", links_within)
+    near = near.dropDuplicates(["group", "node"])
+    return compared(near, tokens(docs, sets, near.select("node").distinct(), words), links_within)
 
 
 def linked(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` (doc_id, text) to (doc_id, node, n, n_links, root), where ``root`` names the component."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies(docs, words))
     sets = settled(shingle_sets(docs, shared, words, percent))
-    links = all_links(sets, percent)
+    links = all_links(docs, sets, words, percent)
     release(docs.sparkSession)
     roots = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))

@@ -87,6 +87,17 @@ def test_short_copies_and_excerpts_link_as_all_pairs_do(spark):
     assert {i: (got[i], c) for i, c in expected.items() if got[i] != c} == {}
 
 
+def test_texts_with_alike_hashes_do_not_link(spark):
+    seen, alike = {}, []
+    for i in range(400_000):  # one-word texts, made up so that some of their hashes begin alike
+        start = int(similarity.shingle_hashes(similarity.word_hashes(f"w{i}"), 3)[0]) >> 32
+        if start in seen:
+            alike += [seen[start], f"w{i}"]
+        seen[start] = f"w{i}"
+    got = similarity.near_duplicates(_docs(spark, alike)).collect()
+    assert len(alike) >= 2 and all(r.n_links == 0 and r.component_id == r.doc_id for r in got)
+
+
 def test_every_link_counts_in_groups_of_any_size(spark, monkeypatch):
     r, made = random.Random(3), []
     for _ in range(4):
