@@ -24,25 +24,30 @@ GL_COLUMNS = ["gl_reconciliation_status", "gl_posting_date", "variance_amount_us
 
 
 def fact_base(adjudications: DataFrame, payments: DataFrame, latest_only: bool = False) -> DataFrame:
-    """Decisions joined to their claim's payment record (inner join on claim_id)."""
+    """Decisions joined to their claim's payment record (inner join on claim_id), with its ledger status if it has one."""
     decisions = newest_decision_per_claim(adjudications) if latest_only else adjudications
+    ledger = [c for c in GL_COLUMNS if c in payments.columns]
     records = payments.select("claim_id", "payment_batch_date", "ach_batch_id", "payment_status",
-                              "settlement_date", "rejection_reason")
+                              "settlement_date", "rejection_reason", *ledger)
     return (decisions.select("claim_id", "member_id", "provider_npi", "final_payment_amount_usd",
                              "adjudication_decision")
-            .join(records, "claim_id", "inner").select(*BASE_COLUMNS))
+            .join(records, "claim_id", "inner").select(*BASE_COLUMNS, *ledger))
 
 
 def with_gl_status(base: DataFrame, gl_reconciliation: DataFrame) -> DataFrame:
-    """Add ledger status, posting date and variance; rows without a status row keep three nulls."""
+    """Add ledger status, posting date and variance to payments, or to their decisions; rows without a status row
+    keep three nulls."""
     gl = gl_reconciliation.select("ach_batch_id", "claim_id", *GL_COLUMNS)
-    return base.join(gl, ["ach_batch_id", "claim_id"], "left").select(*BASE_COLUMNS, *GL_COLUMNS)
+    return base.join(gl, ["ach_batch_id", "claim_id"], "left").select(*base.columns, *GL_COLUMNS)
 
 
 def payment_fact(adjudications: DataFrame, payments: DataFrame, gl_reconciliation: DataFrame,
                  loaded_at: dt.datetime | None = None, latest_only: bool = False) -> DataFrame:
-    """The 15-column fact, stamped with one load time (the query time when ``loaded_at`` is None)."""
-    rows = with_gl_status(fact_base(adjudications, payments, latest_only), gl_reconciliation)
+    """The 15-column fact, stamped with one load time (the query time when ``loaded_at`` is None).
+
+    Payments get their ledger status before their decisions, which are more and wider rows to move.
+    """
+    rows = fact_base(adjudications, with_gl_status(payments, gl_reconciliation), latest_only)
     keyed = rows.select(payment_id(F.col("claim_id"), F.col("payment_batch_date")).alias("payment_id"),
                         *BASE_COLUMNS, *GL_COLUMNS)
     return stamp(keyed, "_loaded_at", loaded_at).select(*PAYMENT_FACT_COLUMNS)
@@ -67,13 +72,16 @@ def upsert(target: DataFrame, new_rows: DataFrame, key: str = "payment_id") -> D
 def changed_payments(before: DataFrame, after: DataFrame) -> DataFrame:
     """(payment_id, payment_batch_date, rows_after) of the payments whose rows differ between two facts.
 
-    Nulls equal nulls, repeated rows count and ``_loaded_at`` is not compared. Both sides are added up
-    per distinct row, so equal rows cancel out before anything is compared by payment.
+    Nulls equal nulls, repeated rows count and ``_loaded_at`` is not compared. Only a hash of each row is moved,
+    once, to the other rows of its payment.
     """
-    compared = [c for c in PAYMENT_FACT_COLUMNS if c != "_loaded_at"]
-    both = (before.select(*compared, F.lit(-1).alias("_sign"), F.lit(0).alias("_after"))
-            .unionByName(after.select(*compared, F.lit(1).alias("_sign"), F.lit(1).alias("_after"))))
-    per_row = both.groupBy(*compared).agg(F.sum("_sign").alias("_more"), F.sum("_after").alias("_after"))
+    compared = [c for c in PAYMENT_FACT_COLUMNS if c not in ("_loaded_at", "payment_id", "payment_batch_date")]
+    # A hash passes over nulls, so which columns are null counts too.
+    row = F.xxhash64(*compared, *[F.col(c).isNull() for c in compared]).alias("_row")
+    both = (before.select("payment_id", "payment_batch_date", row, F.lit(0).alias("_after"))
+            .unionByName(after.select("payment_id", "payment_batch_date", row, F.lit(1).alias("_after"))))
+    per_row = (both.repartition("payment_id").groupBy("payment_id", "payment_batch_date", "_row")
+               .agg(F.sum(2 * F.col("_after") - 1).alias("_more"), F.sum("_after").alias("_after")))
     return (per_row.groupBy("payment_id", "payment_batch_date")
             .agg(F.max(F.abs("_more")).alias("_differs"), F.sum("_after").alias("rows_after"))
             .filter("_differs > 0").select("payment_id", "payment_batch_date", "rows_after"))

@@ -60,6 +60,16 @@ def test_changed_payments_count_repeats_and_treat_nulls_as_equal(spark):
     assert got == {("twice", 1), ("gone", 0), ("new", 1), ("status", 1)}
 
 
+def test_comparing_facts_moves_each_row_once_and_sees_values_change_columns(spark):
+    def fact_of(rejection, status):  # made up: the same text in another column
+        row = ("p", "C", None, "P", Decimal(1), "APPROVED", D, "B", "SETTLED", None, rejection, status, None, None, EARLIER)
+        return spark.createDataFrame([row], schemas.PAYMENT_FACT)
+
+    changed = fact_ops.changed_payments(fact_of("A", None), fact_of(None, "A"))
+    assert changed._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(r) for r in changed.collect()] == [("p", D, 1)]
+
+
 def test_a_refresh_that_would_empty_a_date_fails_before_writing(spark, sf0001, scratch):
     full = fact.build_fact(spark, sf0001, EARLIER)
     write_table(full, f"{scratch}/fact", ["payment_batch_date"])
