@@ -33,6 +33,7 @@ ORDER_BITS = 48  # of a shingle's hash, which put shingles of one rank in an ord
 PLACES = 1 << 20  # of a count sketch: a hash's leading bits say which count it adds to
 SETS = "doc_id long, node long, n long, rare long, spread array<short>, keys array<long>"
 CLASSES = 64  # of tokens, by their leading bits; how many of each a set has tells most unlike sets apart
+IN_CLASS = 16  # tokens at most on average: with more, chance differences of large unlike sets are too small to tell
 FEW = 16  # sets up to which those that have a token are paired one by one
 COLUMNS = 4096  # tokens that more sets have, looked at together
 MEMBERS = "group long, node long, n long, groups array<long>"
@@ -106,6 +107,12 @@ def tokens_of(found: np.ndarray) -> np.ndarray:
     return (found >> np.uint64(32)).astype(np.uint32)
 
 
+def spread_of(found: np.ndarray) -> np.ndarray:
+    """How many tokens of a set are in each class; a large set has a power of two times as many classes."""
+    bits = (max(CLASSES, -(-len(found) // IN_CLASS)) - 1).bit_length()
+    return np.minimum(np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 32767).astype(np.int16)
+
+
 def list_array(parts: list[np.ndarray], kind: type) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, parts)])
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*parts, np.empty(0, dtype=kind)])))
@@ -129,7 +136,7 @@ def shingle_sets(docs: DataFrame, shared: Broadcast, words: int = WORDS, percent
                 nodes.append(set_node(found))
                 sizes.append(len(found))
                 rare.append(int((common[place(found)] == 0).sum()))
-                spread.append(np.minimum(np.bincount(tokens_of(found) >> np.uint32(26), minlength=CLASSES), 32767).astype(np.int16))
+                spread.append(spread_of(found))
                 if len(found):
                     powers = common_words[place(h)].astype(np.uint64)
                     of_words = sum(powers[i:len(h) - min(words, len(h)) + 1 + i] for i in range(min(words, len(h))))
@@ -236,17 +243,31 @@ def comparable(members: pa.RecordBatch, left: int, right: int, percent: int) ->
     return x + y, (100 * np.minimum(x, y) >= percent * np.maximum(x, y)) & (np.arange(left)[:, None] < np.arange(right, len(n)))
 
 
+def far_apart(spread: np.ndarray, lengths: np.ndarray, near: np.ndarray, right: int, sums: np.ndarray, percent: int) -> None:
+    """Clear the pairs in ``near`` whose numbers of tokens in each class differ by more than the similarity
+    allows. Of two sets, the one with more classes is added up to those of the other."""
+    left, starts = len(near), np.cumsum(lengths) - lengths
+    for classes in np.unique(lengths):
+        of = np.flatnonzero(lengths >= classes)
+        counts = np.stack([spread[starts[i]:starts[i] + lengths[i]].reshape(classes, -1).sum(axis=1, dtype=np.int32) for i in of])
+        columns = of >= right
+        others, of_others = of[columns], counts[columns]
+        for i, own in zip(of, counts):
+            if i >= left:
+                break
+            open_ = near[i, others - right] & ((lengths[i] == classes) | (lengths[others] == classes))
+            j = others[open_] - right
+            if len(j):
+                near[i, j] = (100 + percent) * np.abs(of_others[open_] - own).sum(axis=1, dtype=np.int64) <= (100 - percent) * sums[i, j]
+
+
 def with_partners(members: DataFrame, percent: int) -> DataFrame:
     """The rows of ``members`` (with ``spread``) that may link within their group: sets differ by at least what the
     numbers of their tokens in each class do."""
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, left, right in whole_blocks(batches):
             sums, near = comparable(block, left, right, percent)
-            spread = block.column("spread").flatten().to_numpy().reshape(-1, CLASSES)
-            step = max(1, (1 << 21) // (near.shape[1] * CLASSES))
-            for i in range(0, left, step):
-                apart = np.abs(spread[i:min(i + step, left), None] - spread[None, right:]).sum(axis=2, dtype=np.int64)
-                near[i:i + step] &= (100 + percent) * apart <= (100 - percent) * sums[i:i + step]
+            far_apart(*lists(block.column("spread")), near, right, sums, percent)
             if near.any():
                 near &= ~met_before(block, left, right)
             found = np.zeros(block.num_rows, dtype=bool)

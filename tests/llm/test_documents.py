@@ -98,6 +98,20 @@ def test_texts_with_alike_hashes_do_not_link(spark):
     assert len(alike) >= 2 and all(r.n_links == 0 and r.component_id == r.doc_id for r in got)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_class_counts_tell_large_unlike_sets_apart_and_keep_links(percent):
+    r, sets = np.random.default_rng(6), []
+    for size in (30, 1000, 1030, 2040, 9000):  # made up; like sets of about 1024 and 2048 differ in their number of classes
+        made = r.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        sets += [np.sort(x) for x in (made, made[size // 50:], np.append(made, r.integers(0, 1 << 63, size // 50, dtype=np.uint64) * np.uint64(2)))]
+    spread, n = [similarity.spread_of(x) for x in sets], np.array([len(x) for x in sets])
+    links = np.array([[100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) for b in sets] for a in sets])
+    for left, right in ((len(sets), 0), (7, 7)):
+        near = np.ones((left, len(sets) - right), dtype=bool)
+        similarity.far_apart(np.concatenate(spread), np.array([len(x) for x in spread]), near, right, n[:left, None] + n[None, right:], percent)
+        assert (near == links[:left, right:]).all()
+
+
 def test_every_link_counts_in_groups_of_any_size(spark, monkeypatch):
     r, made = random.Random(3), []
     for _ in range(4):
